@@ -473,3 +473,69 @@ def published_decade_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def published_region_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Published buildings per region text."""
     return reports.count_by(published_registry(spark, data_dir), "region", name="building_count")
+
+
+# ---------------------------------------------------------------- streaming
+
+
+def _feed_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    from building_analytics.streaming.feed import read_feed
+
+    return read_feed(spark, data_dir, glob="house_deliveries.parquet")
+
+
+def streaming_delivery_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream the change feed into the published change table; return the table."""
+    from building_analytics.streaming.feed import ingest_deliveries
+
+    root = tables.work_path(spark, "streaming_delivery_ingest")
+    ingest_deliveries(_feed_stream(spark, data_dir), f"{root}/table", f"{root}/checkpoint").awaitTermination()
+    return spark.read.parquet(f"{root}/table")
+
+
+def _streaming_counts(spark: SparkSession, data_dir: str, by: str) -> DataFrame:
+    from building_analytics.streaming.feed import running_counts
+
+    root = tables.work_path(spark, f"streaming_{by}_counts")
+    running_counts(_feed_stream(spark, data_dir), by, f"{root}/table", f"{root}/checkpoint").awaitTermination()
+    return tables.read_table(spark, f"{root}/table")
+
+
+def streaming_region_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Running count of published changes per region, after the whole stream."""
+    return _streaming_counts(spark, data_dir, "region")
+
+
+def streaming_decade_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Running count of published changes per decade, after the whole stream."""
+    return _streaming_counts(spark, data_dir, "decade")
+
+
+def streaming_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge the change feed into the registry continuously; return the registry at the end."""
+    from building_analytics.plans.registry_store import RegistryStore
+    from building_analytics.streaming.feed import upsert_stream
+
+    root = tables.work_path(spark, "streaming_upsert")
+    store = RegistryStore(spark, f"{root}/registry", house_records(spark, data_dir))
+    upsert_stream(_feed_stream(spark, data_dir), store, f"{root}/checkpoint").awaitTermination()
+    return store.read()
+
+
+def streaming_windowed_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hourly change counts by change time, windows closed by a watermark."""
+    from building_analytics.streaming.feed import windowed_changes
+
+    root = tables.work_path(spark, "streaming_windowed_changes")
+    windowed_changes(_feed_stream(spark, data_dir), f"{root}/table", f"{root}/checkpoint").awaitTermination()
+    return spark.read.parquet(f"{root}/table")
+
+
+def streaming_file_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream the delivered CSV files into the published table; return the table."""
+    from building_analytics.streaming.files import ingest_files, read_file_records
+
+    root = tables.work_path(spark, "streaming_file_ingest")
+    files = read_file_records(spark, data_dir, glob="source_files.parquet")
+    ingest_files(files, f"{root}/table", f"{root}/checkpoint").awaitTermination()
+    return spark.read.parquet(f"{root}/table")

@@ -11,36 +11,27 @@ such incomplete loads.
 Layout under the table root::
 
     versions/<version>/part-*.parquet   rows of one load, sorted by the key
-    started/<version>/                  marker written before the rows
-    committed/<version>/                marker written after the rows
+    started/<version>.json              marker written before the rows
+    committed/<version>.json            marker written after the rows
 
-Everything is written and read with the DataFrame API, so the root may be any
-Hadoop path shared by the cluster (HDFS, object store, NFS).
+Rows are written and read with the DataFrame API; the small markers are
+written through the Hadoop file system of the root (a hidden file renamed
+into place), so the root may be any Hadoop path shared by the cluster.
 """
 
 from __future__ import annotations
 
 import datetime as _dt
+import json
 import logging
 import tempfile
 import uuid
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 log = logging.getLogger(__name__)
 
-_MARKER_SCHEMA = T.StructType(
-    [
-        T.StructField("version", T.StringType(), False),
-        T.StructField("rows", T.LongType(), True),
-        T.StructField("written_at", T.StringType(), False),
-    ]
-)
-
-
 def shared_dir(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
@@ -63,56 +54,78 @@ def work_path(spark: SparkSession, name: str) -> str:
     return f"{shared_dir(spark)}/building_analytics/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def _fs(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists, asked of the Hadoop file system that serves it."""
+    fs, hpath = _fs(spark, path)
+    return bool(fs.exists(hpath))
+
+
 def _new_version() -> str:
     now = _dt.datetime.now(_dt.timezone.utc).strftime("%Y%m%dT%H%M%S%fZ")
     return f"{now}-{uuid.uuid4().hex[:8]}"
 
 
-def _write_marker(spark: SparkSession, path: str, version: str, rows: int | None) -> None:
-    stamp = _dt.datetime.now(_dt.timezone.utc).isoformat()
-    marker = spark.createDataFrame([(version, rows, stamp)], _MARKER_SCHEMA)
-    marker.coalesce(1).write.mode("errorifexists").json(path)
+def _write_marker(spark: SparkSession, folder: str, version: str, rows: int | None) -> None:
+    """Write a small JSON marker file atomically: write a hidden file, then rename it."""
+    body = json.dumps({"version": version, "rows": rows, "written_at": _dt.datetime.now(_dt.timezone.utc).isoformat()})
+    fs, final = _fs(spark, f"{folder}/{version}.json")
+    _, hidden = _fs(spark, f"{folder}/.{version}.json.{uuid.uuid4().hex[:8]}")
+    out = fs.create(hidden, False)
+    out.write(bytearray(body.encode("utf-8")))
+    out.close()
+    if not fs.rename(hidden, final):
+        raise OSError(f"could not commit marker {folder}/{version}.json")
 
 
-def path_exists(spark: SparkSession, path: str) -> bool:
-    """Whether ``path`` exists, asked of the Hadoop file system that serves it."""
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
+def _marker_names(spark: SparkSession, folder: str) -> list[str]:
+    fs, hpath = _fs(spark, folder)
+    if not fs.exists(hpath):
+        return []
+    names = [st.getPath().getName() for st in fs.listStatus(hpath)]
+    return sorted(n[: -len(".json")] for n in names if n.endswith(".json") and not n.startswith("."))
 
 
-def _read_markers(spark: SparkSession, path: str) -> DataFrame | None:
-    if not path_exists(spark, path):
-        return None
+def _marker_rows(spark: SparkSession, folder: str, version: str) -> int | None:
+    fs, hpath = _fs(spark, f"{folder}/{version}.json")
+    stream = fs.open(hpath)
     try:
-        return spark.read.schema(_MARKER_SCHEMA).json(path + "/*")
-    except AnalysisException:
-        return None
+        reader = spark.sparkContext._jvm.java.io.BufferedReader(
+            spark.sparkContext._jvm.java.io.InputStreamReader(stream, "UTF-8")
+        )
+        return json.loads(reader.readLine())["rows"]
+    finally:
+        stream.close()
 
 
-def committed_versions(spark: SparkSession, root: str) -> list[tuple[str, int]]:
-    """Committed versions of a stored table, oldest first, with their row counts."""
-    markers = _read_markers(spark, f"{root}/committed")
-    if markers is None:
-        return []
-    return sorted((r["version"], r["rows"]) for r in markers.collect())
+def committed_versions(spark: SparkSession, root: str) -> list[str]:
+    """Committed versions of a stored table, oldest first."""
+    return _marker_names(spark, f"{root}/committed")
 
 
 def incomplete_loads(spark: SparkSession, root: str) -> list[str]:
     """Versions whose load started but never committed (stopped or failed runs)."""
-    started = _read_markers(spark, f"{root}/started")
-    if started is None:
-        return []
-    done = {v for v, _ in committed_versions(spark, root)}
-    return sorted(r["version"] for r in started.select("version").collect() if r["version"] not in done)
+    done = set(committed_versions(spark, root))
+    return [v for v in _marker_names(spark, f"{root}/started") if v not in done]
 
 
-def current_version(spark: SparkSession, root: str) -> tuple[str, int] | None:
-    """The newest committed version and its row count, or None for a new table."""
+def current_version(spark: SparkSession, root: str) -> str | None:
+    """The newest committed version, or None for a new table."""
     versions = committed_versions(spark, root)
     return versions[-1] if versions else None
 
 
+def committed_rows(spark: SparkSession, root: str, version: str | None = None) -> int | None:
+    """Row count recorded when ``version`` (default: the current one) was committed."""
+    version = version or current_version(spark, root)
+    return None if version is None else _marker_rows(spark, f"{root}/committed", version)
+
+
 def replace_table(
     df: DataFrame,
     root: str,
@@ -137,14 +150,14 @@ def replace_table(
         log.warning("stored table %s has incomplete loads %s; replacing it as a whole", root, previous_incomplete)
     version = _new_version()
     path = f"{root}/versions/{version}"
-    _write_marker(spark, f"{root}/started/{version}", version, None)
+    _write_marker(spark, f"{root}/started", version, None)
     cols = tiebreak or df.columns
     ordered = df.withColumn("_tiebreak", F.xxhash64(*cols)).orderBy(order_by, "_tiebreak").drop("_tiebreak")
     observation = Observation(f"load_{uuid.uuid4().hex[:8]}")
     observed = ordered.observe(observation, F.count(F.lit(1)).alias("rows"))
     observed.write.mode("errorifexists").parquet(path)
     rows = observation.get["rows"]
-    _write_marker(spark, f"{root}/committed/{version}", version, rows)
+    _write_marker(spark, f"{root}/committed", version, rows)
     log.info("stored table %s: version %s with %d rows", root, version, rows)
     return {"version": version, "path": path, "rows": rows, "previous_incomplete": previous_incomplete}
 
@@ -154,7 +167,7 @@ def read_table(spark: SparkSession, root: str) -> DataFrame:
     cur = current_version(spark, root)
     if cur is None:
         raise FileNotFoundError(f"no committed version of stored table {root}")
-    return spark.read.parquet(f"{root}/versions/{cur[0]}")
+    return spark.read.parquet(f"{root}/versions/{cur}")
 
 
 def stored_row_count(spark: SparkSession, root: str) -> int:
