@@ -539,3 +539,27 @@ def streaming_file_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     files = read_file_records(spark, data_dir, glob="source_files.parquet")
     ingest_files(files, f"{root}/table", f"{root}/checkpoint").awaitTermination()
     return spark.read.parquet(f"{root}/table")
+
+
+# ---------------------------------------------------------------- models and clusters
+
+
+def year_imputation_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Predicted construction year for every clean building, learned from valid years."""
+    from building_analytics.operators.modeling import year_imputation
+
+    return year_imputation(clean_registry(spark, data_dir))
+
+
+def area_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Robust score of how implausible each clean building's area is for its town."""
+    from building_analytics.operators.modeling import area_anomaly_scores as scores
+
+    return scores(clean_registry(spark, data_dir))
+
+
+def coordinate_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Grid density clusters of building coordinates, with misplaced records flagged."""
+    from building_analytics.operators.geo import coordinate_clusters as clusters
+
+    return clusters(clean_registry(spark, data_dir))

@@ -55,9 +55,10 @@ def distinct_messages(feed: DataFrame, delay: str = "2 days") -> DataFrame:
     return arrived.withWatermark("_arrived", delay).dropDuplicatesWithinWatermark(["delivery_id"]).drop("_arrived")
 
 
-def _start(writer, checkpoint: str, available_now: bool, path: str | None = None) -> StreamingQuery:
+def _start(writer, checkpoint: str, interval: str | None, path: str | None = None) -> StreamingQuery:
+    """Start with a checkpoint; without ``interval`` process what is available, then stop."""
     writer = writer.option("checkpointLocation", checkpoint)
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
+    writer = writer.trigger(availableNow=True) if interval is None else writer.trigger(processingTime=interval)
     return writer.start(path) if path else writer.start()
 
 
@@ -65,12 +66,12 @@ def ingest_deliveries(
     feed: DataFrame,
     sink: str,
     checkpoint: str,
-    available_now: bool = True,
+    interval: str | None = None,
 ) -> StreamingQuery:
     """Clean and publish every upsert message, appending it once to the Parquet table at ``sink``."""
     published = published_changes(distinct_messages(feed))
     writer = published.writeStream.format("parquet").outputMode("append")
-    return _start(writer, checkpoint, available_now, sink)
+    return _start(writer, checkpoint, interval, sink)
 
 
 def running_counts(
@@ -78,7 +79,7 @@ def running_counts(
     by: str,
     table_root: str,
     checkpoint: str,
-    available_now: bool = True,
+    interval: str | None = None,
 ) -> StreamingQuery:
     """Running count of published changes per ``by`` (``region`` or ``decade``).
 
@@ -94,14 +95,14 @@ def running_counts(
         tables.replace_table(batch, table_root, order_by=by)
 
     writer = counts.writeStream.outputMode("complete").foreachBatch(store)
-    return _start(writer, checkpoint, available_now)
+    return _start(writer, checkpoint, interval)
 
 
 def upsert_stream(
     feed: DataFrame,
     store: RegistryStore,
     checkpoint: str,
-    available_now: bool = True,
+    interval: str | None = None,
 ) -> StreamingQuery:
     """Merge the feed into ``store`` batch by batch, late messages included."""
 
@@ -109,7 +110,7 @@ def upsert_stream(
         store.merge(batch, batch_id)
 
     writer = feed.writeStream.foreachBatch(merge)
-    return _start(writer, checkpoint, available_now)
+    return _start(writer, checkpoint, interval)
 
 
 def windowed_changes(
@@ -118,7 +119,7 @@ def windowed_changes(
     checkpoint: str,
     window: str = "1 hour",
     delay: str = "6 hours",
-    available_now: bool = True,
+    interval: str | None = None,
 ) -> StreamingQuery:
     """Changes per ``window`` of change time; the watermark closes windows and drops late messages."""
     timed = feed.withColumn("_changed", F.col("changed_at").cast("timestamp")).withWatermark("_changed", delay)
@@ -130,4 +131,4 @@ def windowed_changes(
         "changes",
     )
     writer = out.writeStream.format("parquet").outputMode("append")
-    return _start(writer, checkpoint, available_now, sink)
+    return _start(writer, checkpoint, interval, sink)

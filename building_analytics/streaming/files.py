@@ -56,7 +56,7 @@ def ingest_files(
     sink: str,
     checkpoint: str,
     key: str = "file_id",
-    available_now: bool = True,
+    interval: str | None = None,
 ) -> StreamingQuery:
     """Append the published rows of every arriving file to the Parquet table at ``sink``."""
     writer = (
@@ -65,5 +65,5 @@ def ingest_files(
         .outputMode("append")
         .option("checkpointLocation", checkpoint)
     )
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
+    writer = writer.trigger(availableNow=True) if interval is None else writer.trigger(processingTime=interval)
     return writer.start(sink)
