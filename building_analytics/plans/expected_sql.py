@@ -231,6 +231,148 @@ SELECT CAST(changed_at AS DATE) AS change_date, lower(op) AS op, CAST(count(*) A
        CAST(count(DISTINCT TRY_CAST(regexp_extract(regexp_replace(house_id, '^\\s+|\\s+$', '', 'g'), '^([+-]?[0-9]+)(\\.[0-9]*)?$', 1) AS INTEGER)) AS BIGINT) AS houses
 FROM d GROUP BY 1, 2"""
 
+
+# Integer reading of a house id, as SQL.
+_ID = r"TRY_CAST(regexp_extract(regexp_replace({c}, '^\s+|\s+$', '', 'g'), '^([+-]?[0-9]+)(\.[0-9]*)?$', 1) AS INTEGER)"
+
+_VALID_YEAR = r"""(regexp_full_match({c}, '[0-9]{{4}}\n?') AND TRY_CAST(substr({c}, 1, 4) AS INTEGER) BETWEEN 1800 AND 2025)"""
+
+_DECIMAL = r"""(regexp_full_match({c}, '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?') OR {c} = 'NaN')"""
+
+_INTEGER = r"""TRY_CAST(regexp_extract({c}, '^([+-]?[0-9]+)(\.[0-9]*)?$', 1) AS INTEGER)"""
+
+_TRIM = r"regexp_replace({c}, '^\s+|\s+$', '', 'g')"
+
+# Distinct applicable messages of the change feed with their house and lower-cased operation.
+_MESSAGES = (
+    "msgs AS (SELECT *, " + _ID.format(c="house_id") + " AS house, lower(op) AS op_kind "
+    "FROM (SELECT DISTINCT * FROM house_deliveries) d "
+    "WHERE " + _ID.format(c="house_id") + " IS NOT NULL AND lower(op) IN ('upsert', 'delete'))"
+)
+
+_FIELDS = "latitude, longitude, maintenance_year, square, population, region, locality_name, address, full_address, communal_service_id, description"
+
+
+def _upsert_sql(msg_filter: str = "TRUE") -> str:
+    return (
+        "WITH " + _MESSAGES + ",\n"
+        "ranked AS (SELECT *, row_number() OVER (PARTITION BY house ORDER BY changed_at DESC, delivery_id DESC) AS rn "
+        "FROM msgs WHERE " + msg_filter + "),\n"
+        "win AS (SELECT * FROM ranked WHERE rn = 1)\n"
+        "SELECT " + _ID.format(c="r.house_id") + " AS house_id, " + ", ".join(f"r.{c}" for c in _FIELDS.split(", "))
+        + ", CAST(NULL AS TIMESTAMP) AS last_changed_at FROM house_records r "
+        "WHERE " + _ID.format(c="r.house_id") + " IS NULL OR " + _ID.format(c="r.house_id") + " NOT IN (SELECT house FROM win)\n"
+        "UNION ALL SELECT house AS house_id, " + _FIELDS + ", changed_at AS last_changed_at FROM win WHERE op_kind = 'upsert'"
+    )
+
+
+REGISTRY_UPSERT_SQL = _upsert_sql()
+REGISTRY_AS_OF_SQL = _upsert_sql("delivered_at <= TIMESTAMP '2026-04-01 00:00:00'")
+
+SNAPSHOT_DIFF_SQL = (
+    "WITH s1 AS (" + _upsert_sql("delivered_at <= TIMESTAMP '2026-03-01 00:00:00'") + "),\n"
+    "s2 AS (" + _upsert_sql("delivered_at <= TIMESTAMP '2026-06-01 00:00:00'") + "),\n"
+    "c1 AS (SELECT house_id, " + _FIELDS + ", count(*) AS n FROM s1 WHERE house_id IS NOT NULL GROUP BY ALL),\n"
+    "c2 AS (SELECT house_id, " + _FIELDS + ", count(*) AS n FROM s2 WHERE house_id IS NOT NULL GROUP BY ALL),\n"
+    "d AS (SELECT coalesce(c1.house_id, c2.house_id) AS house_id, coalesce(c1.n, 0) AS n1, coalesce(c2.n, 0) AS n2 "
+    "FROM c1 FULL JOIN c2 ON c1.house_id = c2.house_id AND "
+    + " AND ".join(f"c1.{c} IS NOT DISTINCT FROM c2.{c}" for c in _FIELDS.split(", "))
+    + "),\n"
+    "h AS (SELECT house_id, sum(n1) AS r1, sum(n2) AS r2, count(*) FILTER (WHERE n1 <> n2) AS diff FROM d GROUP BY house_id)\n"
+    "SELECT house_id, CASE WHEN r1 = 0 THEN 'added' WHEN r2 = 0 THEN 'removed' ELSE 'changed' END AS change FROM h WHERE diff > 0"
+)
+
+HOUSE_HISTORY_SQL = (
+    "WITH " + _MESSAGES + "\n"
+    "SELECT house AS house_id, delivery_id, op_kind AS op, changed_at AS valid_from, "
+    "lead(changed_at) OVER (PARTITION BY house ORDER BY changed_at, delivery_id) AS valid_to, "
+    "lead(delivery_id) OVER (PARTITION BY house ORDER BY changed_at, delivery_id) IS NULL AS is_current FROM msgs"
+)
+
+REJECTED_DELIVERIES_SQL = (
+    "WITH d AS (SELECT DISTINCT * FROM house_deliveries),\n"
+    "r AS (SELECT delivery_id, house_id, op, changed_at, CASE "
+    "WHEN " + _ID.format(c="house_id") + " IS NULL THEN 'house_id' "
+    "WHEN lower(op) = 'upsert' AND (maintenance_year IS NULL OR square IS NULL OR region IS NULL OR full_address IS NULL) THEN 'missing' "
+    "WHEN lower(op) = 'upsert' AND NOT (CASE WHEN " + _VALID_YEAR.format(c="maintenance_year")
+    + " THEN CAST(substr(maintenance_year, 1, 4) AS INTEGER) ELSE 1900 END BETWEEN 1970 AND 2025) THEN 'year' END AS reason FROM d)\n"
+    "SELECT * FROM r WHERE reason IS NOT NULL"
+)
+
+PARSE_FAILURES_SQL = (
+    "WITH c AS (SELECT * FROM house_records WHERE maintenance_year IS NOT NULL AND square IS NOT NULL "
+    "AND region IS NOT NULL AND full_address IS NOT NULL),\n"
+    "f AS (\n"
+    "  SELECT 'house_id' AS column_name, house_id AS raw_value FROM c WHERE house_id IS NOT NULL AND " + _ID.format(c="house_id") + " IS NULL\n"
+    + "".join(
+        f"  UNION ALL SELECT '{col}', {col} FROM c WHERE {col} IS NOT NULL AND NOT "
+        + _DECIMAL.format(c=_TRIM.format(c=col))
+        + "\n"
+        for col in ("latitude", "longitude", "communal_service_id")
+    )
+    + "  UNION ALL SELECT 'square', square FROM c WHERE NOT coalesce(" + _DECIMAL.format(c="replace(square, ' ', '')") + ", FALSE)\n"
+    "  UNION ALL SELECT 'population', population FROM c WHERE population IS NOT NULL AND "
+    + _INTEGER.format(c="replace(population, ' ', '')") + " IS NULL\n"
+    "  UNION ALL SELECT 'maintenance_year', maintenance_year FROM c WHERE NOT coalesce(" + _VALID_YEAR.format(c="maintenance_year") + ", FALSE)\n"
+    ")\n"
+    "SELECT column_name, raw_value, CAST(count(*) AS BIGINT) AS occurrences FROM f GROUP BY ALL"
+)
+
+
+def _quality_row(col: str, invalid: str) -> str:
+    return (
+        f"SELECT '{col}' AS column_name, CAST(count(*) FILTER (WHERE {col} IS NULL) AS BIGINT) AS null_count, "
+        f"CAST(count(*) FILTER (WHERE {col} IS NOT NULL AND {invalid}) AS BIGINT) AS invalid_count FROM house_records"
+    )
+
+
+INPUT_QUALITY_SQL = "\nUNION ALL ".join(
+    [
+        _quality_row("house_id", _ID.format(c="house_id") + " IS NULL"),
+        _quality_row("latitude", "NOT " + _DECIMAL.format(c=_TRIM.format(c="latitude"))),
+        _quality_row("longitude", "NOT " + _DECIMAL.format(c=_TRIM.format(c="longitude"))),
+        _quality_row("maintenance_year", "NOT coalesce(" + _VALID_YEAR.format(c="maintenance_year") + ", FALSE)"),
+        _quality_row("square", "NOT coalesce(" + _DECIMAL.format(c="replace(square, ' ', '')") + ", FALSE)"),
+        _quality_row("population", _INTEGER.format(c="replace(population, ' ', '')") + " IS NULL"),
+        _quality_row("region", "FALSE"),
+        _quality_row("locality_name", "FALSE"),
+        _quality_row("address", "FALSE"),
+        _quality_row("full_address", "FALSE"),
+        _quality_row("communal_service_id", "NOT " + _DECIMAL.format(c=_TRIM.format(c="communal_service_id"))),
+        _quality_row("description", "FALSE"),
+    ]
+)
+
+# Region key: NFC form, edges trimmed, inner white space runs made one space, lower-cased.
+_REGION_KEY = r"lower(regexp_replace(regexp_replace(nfc_normalize(region), '^\s+|\s+$', '', 'g'), '\s+', ' ', 'g'))"
+
+REGION_NAME_VARIANTS_SQL = (
+    "WITH t AS (SELECT region, " + _REGION_KEY + " AS region_key, CAST(count(*) AS BIGINT) AS row_count "
+    "FROM house_records WHERE region IS NOT NULL GROUP BY region)\n"
+    "SELECT region, region_key, row_count, CAST(count(*) OVER (PARTITION BY region_key) AS BIGINT) AS spellings FROM t"
+)
+COUNT_BY_REGION_NORMALIZED_SQL = with_clean(
+    "SELECT " + _REGION_KEY + " AS region_key, CAST(count(*) AS BIGINT) AS building_count FROM clean_houses GROUP BY 1"
+)
+
+# Published upsert messages of the change feed.
+_FEED_AS_RECORDS = (
+    "WITH house_records AS (SELECT delivery_id, changed_at, house_id, " + _FIELDS + " FROM (SELECT DISTINCT * FROM house_deliveries) d "
+    "WHERE lower(op) = 'upsert'),\n"
+)
+_FEED_CLEAN = CLEAN_HOUSES_CTE.replace("  SELECT\n", "  SELECT delivery_id, changed_at,\n", 1)
+_FEED_PUBLISHED = PUBLISHED_HOUSES_CTE.replace("  SELECT\n", "  SELECT delivery_id, changed_at,\n", 1)
+STREAMING_DELIVERY_INGEST_SQL = _FEED_AS_RECORDS + _FEED_CLEAN + ",\n" + _FEED_PUBLISHED + "\nSELECT * FROM published_houses"
+STREAMING_REGION_COUNTS_SQL = (
+    _FEED_AS_RECORDS + _FEED_CLEAN + ",\n" + _FEED_PUBLISHED
+    + "\nSELECT region, CAST(count(*) AS BIGINT) AS changes FROM published_houses GROUP BY region"
+)
+STREAMING_DECADE_COUNTS_SQL = (
+    _FEED_AS_RECORDS + _FEED_CLEAN + ",\n" + _FEED_PUBLISHED
+    + "\nSELECT CAST(floor(CAST(maintenance_year AS INTEGER) / 10) * 10 AS INTEGER) AS decade, CAST(count(*) AS BIGINT) AS changes "
+    "FROM published_houses GROUP BY 1"
+)
+
 # Named job -> the reference SQL that states its result.
 QUERY_SQL = {
     "clean_houses": CLEAN_HOUSES_SQL,
@@ -276,4 +418,17 @@ QUERY_SQL = {
     "delivery_dedup": DELIVERY_DEDUP_SQL,
     "late_deliveries": LATE_DELIVERIES_SQL,
     "daily_change_counts": DAILY_CHANGE_COUNTS_SQL,
+    "registry_upsert": REGISTRY_UPSERT_SQL,
+    "streaming_upsert": REGISTRY_UPSERT_SQL,
+    "registry_as_of": REGISTRY_AS_OF_SQL,
+    "snapshot_diff": SNAPSHOT_DIFF_SQL,
+    "house_history": HOUSE_HISTORY_SQL,
+    "rejected_deliveries": REJECTED_DELIVERIES_SQL,
+    "parse_failures": PARSE_FAILURES_SQL,
+    "input_quality": INPUT_QUALITY_SQL,
+    "region_name_variants": REGION_NAME_VARIANTS_SQL,
+    "count_by_region_normalized": COUNT_BY_REGION_NORMALIZED_SQL,
+    "streaming_delivery_ingest": STREAMING_DELIVERY_INGEST_SQL,
+    "streaming_region_counts": STREAMING_REGION_COUNTS_SQL,
+    "streaming_decade_counts": STREAMING_DECADE_COUNTS_SQL,
 }
