@@ -122,16 +122,16 @@ def snapshot_diff(before: DataFrame, after: DataFrame) -> DataFrame:
     keys = ["house_id", *FIELD_COLUMNS]
     c1 = before.filter(F.col("house_id").isNotNull()).groupBy(*keys).agg(F.count(F.lit(1)).alias("n1"))
     c2 = after.filter(F.col("house_id").isNotNull()).groupBy(*keys).agg(F.count(F.lit(1)).alias("n2"))
+    c2 = c2.select(*[F.col(k).alias(f"_r_{k}") for k in keys], "n2")
     cond = None
     for k in keys:
-        e = c1[k].eqNullSafe(c2[k])
+        e = F.col(k).eqNullSafe(F.col(f"_r_{k}"))
         cond = e if cond is None else cond & e
     j = c1.join(c2, cond, "full")
-    house = F.coalesce(c1["house_id"], c2["house_id"]).alias("house_id")
     per_house = j.select(
-        house,
-        F.coalesce(c1["n1"], F.lit(0)).alias("n1"),
-        F.coalesce(c2["n2"], F.lit(0)).alias("n2"),
+        F.coalesce(F.col("house_id"), F.col("_r_house_id")).alias("house_id"),
+        F.coalesce(F.col("n1"), F.lit(0)).alias("n1"),
+        F.coalesce(F.col("n2"), F.lit(0)).alias("n2"),
     ).groupBy("house_id").agg(
         F.sum("n1").alias("rows1"),
         F.sum("n2").alias("rows2"),
