@@ -238,17 +238,29 @@ def rank_within(df: DataFrame, by: str = "region", value: str = "square") -> Dat
 
 
 def region_report(df: DataFrame, by: str = "region") -> DataFrame:
-    """One row per region: count, mean and lower-median year, area range, residents."""
-    main = df.groupBy(by).agg(
-        F.count(F.lit(1)).alias("building_count"),
-        F.avg(YEAR).alias("avg_year"),
-        F.min("square").alias("min_square"),
-        F.max("square").alias("max_square"),
-        F.coalesce(F.sum(F.col("population").cast("bigint")), F.lit(0)).cast("bigint").alias("total_population"),
+    """One row per region: count, mean and lower-median year, area range, residents.
+
+    A single scan: rows are aggregated per (region, year) first, with the
+    area bounds and resident sums of each pair; every statistic of a region,
+    the exact median included, then follows from its few year rows.
+    """
+    per_year = df.groupBy(by, YEAR).agg(
+        F.count(F.lit(1)).alias("_n"),
+        F.min("square").alias("_lo"),
+        F.max("square").alias("_hi"),
+        F.sum(F.col("population").cast("bigint")).alias("_pop"),
+    )
+    running = Window.partitionBy(by).orderBy(YEAR).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    per_year = per_year.withColumns(
+        {"_cum": F.sum("_n").over(running), "_total": F.sum("_n").over(Window.partitionBy(by))}
     )
-    med = median_year_by_region(df, by=by)
-    return main.join(med, by, "inner").select(
-        by, "building_count", "avg_year", "median_year", "min_square", "max_square", "total_population"
+    return per_year.groupBy(by).agg(
+        F.sum("_n").cast("bigint").alias("building_count"),
+        (F.sum(F.col(YEAR).cast("bigint") * F.col("_n")) / F.sum("_n")).alias("avg_year"),
+        F.min(F.when(F.col("_cum") * 2 >= F.col("_total"), F.col(YEAR))).alias("median_year"),
+        F.min("_lo").alias("min_square"),
+        F.max("_hi").alias("max_square"),
+        F.coalesce(F.sum("_pop"), F.lit(0)).cast("bigint").alias("total_population"),
     )
 
 

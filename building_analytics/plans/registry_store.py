@@ -39,10 +39,7 @@ class RegistryStore:
         if tables.current_version(spark, self.base_path) is None:
             if base is None:
                 raise ValueError(f"no registry stored at {root}; pass the base registry rows")
-            tables.replace_table(base.select(*RAW_SCHEMA.fieldNames()), self.base_path)
-        if tables.current_version(spark, self.winners_path) is None:
-            empty = changes.winners(changes.messages(spark.createDataFrame([], DELIVERY_SCHEMA)))
-            tables.replace_table(empty, self.winners_path, order_by="house")
+            tables.replace_table(base.select(*RAW_SCHEMA.fieldNames()), self.base_path, order_by=None)
 
     @property
     def base_path(self) -> str:
@@ -57,14 +54,16 @@ class RegistryStore:
         return f"{self.root}/applied"
 
     def winners(self) -> DataFrame:
-        """Current winning message per house."""
+        """Current winning message per house (none before the first merge)."""
+        if tables.current_version(self.spark, self.winners_path) is None:
+            return changes.winners(changes.messages(self.spark.createDataFrame([], DELIVERY_SCHEMA)))
         return tables.read_table(self.spark, self.winners_path)
 
     def merge(self, deliveries: DataFrame, batch_id: int | None = None) -> dict:
         """Merge change messages (raw feed rows) into the registry and commit."""
         msgs = changes.messages(deliveries)
         merged = changes.merge_winners(self.winners(), msgs)
-        load = tables.replace_table(merged, self.winners_path, order_by="house")
+        load = tables.replace_table(merged, self.winners_path, order_by=None)
         applied = msgs.select("delivery_id", F.lit(load["version"]).alias("version"), F.lit(batch_id).cast("bigint").alias("batch_id"))
         applied.write.mode("append").parquet(self.applied_path)
         log.info("registry %s: merged batch %s, %d houses with a winner", self.root, batch_id, load["rows"])

@@ -129,13 +129,14 @@ def committed_rows(spark: SparkSession, root: str, version: str | None = None) -
 def replace_table(
     df: DataFrame,
     root: str,
-    order_by: str = "house_id",
+    order_by: str | None = "house_id",
     tiebreak: list[str] | None = None,
 ) -> dict:
     """Replace the stored table at ``root`` with ``df`` as a whole, rows ordered by ``order_by``.
 
     The rows are globally sorted (range partitioning, then a sort inside each
-    partition) and written to a new version folder. The sort key is extended
+    partition) and written to a new version folder; ``order_by=None`` writes
+    them in their current partitioning, without the sort. The sort key is extended
     by a hash of the whole row so that a key shared by a large share of the
     rows (such as id 0 for missing ids) is split over several range
     partitions instead of one task. Published rows are counted while they
@@ -151,8 +152,11 @@ def replace_table(
     version = _new_version()
     path = f"{root}/versions/{version}"
     _write_marker(spark, f"{root}/started", version, None)
-    cols = tiebreak or df.columns
-    ordered = df.withColumn("_tiebreak", F.xxhash64(*cols)).orderBy(order_by, "_tiebreak").drop("_tiebreak")
+    if order_by is None:
+        ordered = df
+    else:
+        cols = tiebreak or df.columns
+        ordered = df.withColumn("_tiebreak", F.xxhash64(*cols)).orderBy(order_by, "_tiebreak").drop("_tiebreak")
     observation = Observation(f"load_{uuid.uuid4().hex[:8]}")
     observed = ordered.observe(observation, F.count(F.lit(1)).alias("rows"))
     observed.write.mode("errorifexists").parquet(path)
