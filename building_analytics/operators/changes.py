@@ -15,11 +15,12 @@ from __future__ import annotations
 
 import datetime as _dt
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from building_analytics.functions.parsing import read_house_id, valid_year
 from building_analytics.operators.cleaning import clean, has_keys, publish
+from building_analytics.operators.ordered import lead_in_group
 from building_analytics.schema import (
     FIELD_COLUMNS,
     KEY_COLUMNS,
@@ -150,21 +151,19 @@ def house_history(deliveries: DataFrame) -> DataFrame:
 
     Messages of a house are ordered by ``changed_at`` then ``delivery_id``;
     ``valid_to`` is the next message's ``changed_at`` (NULL for the last, which
-    is the current version). The window is partitioned by house, so a house's
-    messages are sorted together; a window partition spills to disk when one
-    house has very many messages.
+    is the current version). The next message is found with
+    ``ordered.lead_in_group``, which splits a house with very many messages
+    over several tasks instead of sorting it in one.
     """
-    msgs = messages(deliveries)
-    w = Window.partitionBy("house").orderBy("changed_at", "delivery_id")
-    nxt = F.lead("changed_at").over(w)
-    is_last = F.lead("delivery_id").over(w).isNull()
-    return msgs.select(
+    msgs = messages(deliveries).select("house", "delivery_id", "op_kind", "changed_at")
+    nxt = lead_in_group(msgs, "house", ["changed_at", "delivery_id"], ["changed_at", "delivery_id"])
+    return nxt.select(
         F.col("house").alias("house_id"),
         "delivery_id",
         F.col("op_kind").alias("op"),
         F.col("changed_at").alias("valid_from"),
-        nxt.alias("valid_to"),
-        is_last.alias("is_current"),
+        F.col("next_changed_at").alias("valid_to"),
+        F.col("next_delivery_id").isNull().alias("is_current"),
     )
 
 

@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from building_analytics.functions.parsing import decade, is_valid_year
 from building_analytics.functions.text import name_key
+from building_analytics.operators.ordered import count_before_in_group
 
 YEAR = "maintenance_year_int"
 
@@ -183,13 +184,17 @@ def rows_at_extreme(df: DataFrame, which: str, by: str = "region", value: str =
 def extremes_all_pairs(smallest: DataFrame, largest: DataFrame, by: str = "region") -> DataFrame:
     """Pair every smallest row of a group with every largest row of it (m x n rows).
 
+    Both sides hold exactly the groups with a non-NULL value, so an inner
+    join on the group gives the same rows as a full one, and adaptive
+    execution can split a skewed group of an inner join.
+
     This is the registry job's historical report. Its size is the product of
     the tie counts per region, so ``extremes_first`` is the bounded form for
     registries where many buildings share a placeholder area.
     """
     lo = smallest.select(F.col(by), "min_square", F.col("full_address").alias("min_square_address"))
     hi = largest.select(F.col(by), "max_square", F.col("full_address").alias("max_square_address"))
-    return lo.join(hi, by, "full").select(by, "min_square", "min_square_address", "max_square", "max_square_address")
+    return lo.join(hi, by, "inner").select(by, "min_square", "min_square_address", "max_square", "max_square_address")
 
 
 def extremes_first(df: DataFrame, by: str = "region", value: str = "square", label: str = "full_address") -> DataFrame:
@@ -225,15 +230,15 @@ def extremes_first(df: DataFrame, by: str = "region", value: str = "square", lab
 def rank_within(df: DataFrame, by: str = "region", value: str = "square") -> DataFrame:
     """``rank()`` of every row's value within its group, ascending, NULL values dropped.
 
-    The rank is computed on distinct (group, value) pairs: a running sum of
-    their counts gives the number of strictly smaller rows. The result joins
-    back to the rows on (group, value), so the window never holds raw rows,
-    only distinct values.
+    The rank is computed on distinct (group, value) pairs: 1 plus the number
+    of rows with a smaller value, a prefix sum of the pairs' counts taken with
+    ``ordered.count_before_in_group`` (balanced even for a group with most of
+    the rows). The ranks join back to the rows on (group, value).
     """
     rows = df.filter(F.col(value).isNotNull())
     counts = rows.groupBy(by, value).agg(F.count(F.lit(1)).alias("_n"))
-    before = Window.partitionBy(by).orderBy(value).rowsBetween(Window.unboundedPreceding, -1)
-    ranks = counts.select(by, value, (F.coalesce(F.sum("_n").over(before), F.lit(0)) + 1).alias("area_rank"))
+    before = count_before_in_group(counts, by, value, "_n")
+    ranks = before.select(by, value, (F.col("weight_before") + 1).alias("area_rank"))
     return rows.join(ranks, [by, value], "inner")
 
 
