@@ -85,13 +85,16 @@ def apply_winners(registry: DataFrame, win: DataFrame) -> DataFrame:
     row with the winner's fields, or removed when the winner is a delete.
     Other rows, including rows whose id reads NULL, stay as they are, repeats
     included. The untouched rows come from a left anti join on the house id
-    (adaptive execution splits a skewed id); the replaced rows come from the
-    winners themselves.
+    (adaptive execution splits a skewed id); rows whose id reads NULL bypass
+    the join, so however many there are they never meet in one partition.
+    The replaced rows come from the winners themselves.
     """
     keyed = registry.select(read_house_id("house_id").alias("house"), *FIELD_COLUMNS)
     touched = win.select("house")
     stamp_type = win.schema["changed_at"].dataType
-    untouched = keyed.join(touched, "house", "left_anti").select(
+    kept = keyed.filter(F.col("house").isNotNull()).join(touched, "house", "left_anti")
+    unreadable = keyed.filter(F.col("house").isNull())
+    untouched = kept.unionByName(unreadable).select(
         F.col("house").alias("house_id"), *FIELD_COLUMNS, F.lit(None).cast(stamp_type).alias("last_changed_at")
     )
     replaced = win.filter(F.col("op_kind") == "upsert").select(
