@@ -26,7 +26,9 @@ from building_analytics.schema import (
     PUBLISH_YEAR_MAX,
     PUBLISH_YEAR_MIN,
     PUBLISHED_COLUMNS,
+    PUBLISHED_SCHEMA,
     REGISTRY_COLUMNS,
+    TEXT_COLUMNS,
 )
 
 # Readers of the numeric registry fields, by column.
@@ -74,23 +76,61 @@ def clean(raw: DataFrame, keep: list[str] | None = None) -> DataFrame:
     return parse_fields(drop_missing(raw), keep)
 
 
+NUMERIC_PUBLISHED = ("latitude", "longitude", "square", "communal_service_id")
+
+
+def select_published(clean_df: DataFrame, keep: list[str] | None = None) -> DataFrame:
+    """The twelve published columns in order, the validated year in place of the raw one."""
+    cols = [F.col("maintenance_year_int").alias(c) if c == "maintenance_year" else F.col(c) for c in PUBLISHED_COLUMNS]
+    return clean_df.select(*(keep or []), *cols)
+
+
+def keep_range(df: DataFrame, col: str, lo: int, hi: int) -> DataFrame:
+    """Rows whose ``col`` lies within lo..hi inclusive."""
+    return df.filter(F.col(col).between(lo, hi))
+
+
+def keep_above(df: DataFrame, col: str, threshold: float) -> DataFrame:
+    """Rows whose ``col`` is strictly greater than ``threshold``."""
+    return df.filter(F.col(col) > threshold)
+
+
+def fill_numeric_defaults(df: DataFrame) -> DataFrame:
+    """NULL (and NaN for doubles) becomes 0 in the six numeric published columns."""
+    exprs = {}
+    for c in ("house_id", "population", *NUMERIC_PUBLISHED):
+        e = F.nanvl(F.col(c), F.lit(None).cast("double")) if c in NUMERIC_PUBLISHED else F.col(c)
+        exprs[c] = F.coalesce(e, F.lit(PUBLISH_DEFAULTS[c]))
+    return df.withColumns(exprs)
+
+
+def fill_text_defaults(df: DataFrame) -> DataFrame:
+    """NULL becomes empty text in the five free-text columns; nothing is trimmed."""
+    return df.withColumns({c: F.coalesce(F.col(c), F.lit("")) for c in TEXT_COLUMNS})
+
+
+def conform_types(df: DataFrame, keep: list[str] | None = None) -> DataFrame:
+    """Cast to the stored types: ints, doubles, and the year as plain decimal text."""
+    exprs = []
+    for f in PUBLISHED_SCHEMA.fields:
+        e = F.col(f.name).cast(f.dataType)
+        if f.name == "maintenance_year":
+            e = F.coalesce(e, F.lit(""))
+        exprs.append(e.alias(f.name))
+    return df.select(*(keep or []), *exprs)
+
+
 def publish(clean_df: DataFrame, keep: list[str] | None = None) -> DataFrame:
     """The publishable table: years 1970..2025 only, year as text, no NULLs.
 
     Numeric NULL and NaN become 0, text NULL becomes empty text; nothing is
     trimmed or re-cased. Rows whose year fell back to 1900 are never kept.
+    The steps are separate operators; Catalyst collapses them into one
+    filter and one projection.
     """
-    kept = clean_df.filter(F.col("maintenance_year_int").between(PUBLISH_YEAR_MIN, PUBLISH_YEAR_MAX))
-    out = []
-    for c in PUBLISHED_COLUMNS:
-        if c == "maintenance_year":
-            e = F.coalesce(F.col("maintenance_year_int").cast("string"), F.lit(""))
-        elif c in ("latitude", "longitude", "square", "communal_service_id"):
-            e = F.coalesce(F.nanvl(F.col(c), F.lit(None).cast("double")), F.lit(PUBLISH_DEFAULTS[c]))
-        else:
-            e = F.coalesce(F.col(c), F.lit(PUBLISH_DEFAULTS[c]))
-        out.append(e.alias(c))
-    return kept.select(*(keep or []), *out)
+    projected = select_published(clean_df, keep)
+    kept = keep_range(projected, "maintenance_year", PUBLISH_YEAR_MIN, PUBLISH_YEAR_MAX)
+    return conform_types(fill_text_defaults(fill_numeric_defaults(kept)), keep)
 
 
 def missing_fields(cols: list[str] = KEY_COLUMNS) -> Column:

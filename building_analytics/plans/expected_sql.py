@@ -373,6 +373,21 @@ STREAMING_DECADE_COUNTS_SQL = (
     "FROM published_houses GROUP BY 1"
 )
 
+DROP_MISSING_KEYS_SQL = """SELECT * FROM house_records
+WHERE maintenance_year IS NOT NULL AND square IS NOT NULL AND region IS NOT NULL AND full_address IS NOT NULL"""
+VALIDATE_YEAR_SQL = with_clean(
+    "SELECT r.house_id, r.maintenance_year, CASE WHEN " + _VALID_YEAR.format(c="r.maintenance_year")
+    + " THEN CAST(substr(r.maintenance_year, 1, 4) AS INTEGER) ELSE 1900 END AS maintenance_year_int "
+    "FROM house_records r WHERE r.maintenance_year IS NOT NULL AND r.square IS NOT NULL AND r.region IS NOT NULL AND r.full_address IS NOT NULL"
+)
+PUBLISH_YEAR_FILTER_SQL = with_clean(
+    "SELECT house_id, latitude, longitude, maintenance_year_int AS maintenance_year, square, population, region, locality_name, "
+    "address, full_address, communal_service_id, description FROM clean_houses WHERE maintenance_year_int BETWEEN 1970 AND 2025"
+)
+AREA_FILTER_SQL = HOUSES_OVER_60_SQL
+CONFORM_TYPES_SQL = PUBLISHED_HOUSES_SQL
+
+
 # Named job -> the reference SQL that states its result.
 QUERY_SQL = {
     "clean_houses": CLEAN_HOUSES_SQL,
@@ -431,4 +446,9 @@ QUERY_SQL = {
     "streaming_delivery_ingest": STREAMING_DELIVERY_INGEST_SQL,
     "streaming_region_counts": STREAMING_REGION_COUNTS_SQL,
     "streaming_decade_counts": STREAMING_DECADE_COUNTS_SQL,
+    "drop_missing_keys": DROP_MISSING_KEYS_SQL,
+    "validate_year": VALIDATE_YEAR_SQL,
+    "publish_year_filter": PUBLISH_YEAR_FILTER_SQL,
+    "area_filter": AREA_FILTER_SQL,
+    "conform_types": CONFORM_TYPES_SQL,
 }

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from building_analytics.functions import parsing
 from building_analytics.operators import changes, cleaning, duplicates, reports
 from building_analytics.plans import full_refresh as refresh
 from building_analytics.schema import (
@@ -563,3 +564,79 @@ def coordinate_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     from building_analytics.operators.geo import coordinate_clusters as clusters
 
     return clusters(clean_registry(spark, data_dir))
+
+
+# ---------------------------------------------------------------- single cleaning and publishing steps
+
+
+def drop_missing_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw rows that carry all four key fields (empty text counts as present)."""
+    return cleaning.drop_missing(house_records(spark, data_dir))
+
+
+def validate_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each kept row's raw year with its validated reading (1900 when unusable)."""
+    kept = cleaning.drop_missing(house_records(spark, data_dir))
+    return kept.select("house_id", "maintenance_year", parsing.valid_year("maintenance_year").alias("maintenance_year_int"))
+
+
+def _reading(spark: SparkSession, data_dir: str, col: str, reader) -> DataFrame:
+    kept = cleaning.drop_missing(house_records(spark, data_dir))
+    return kept.select(F.col(col).alias(f"{col}_text"), reader(F.col(col)).alias(col))
+
+
+def parse_area(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each kept row's area text with its reading as a double."""
+    return _reading(spark, data_dir, "square", parsing.read_square)
+
+
+def parse_population(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each kept row's residents text with its reading as an int."""
+    return _reading(spark, data_dir, "population", parsing.read_population)
+
+
+def cast_service_id(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each kept row's utility account text with its reading as a double."""
+    return _reading(spark, data_dir, "communal_service_id", parsing.read_coordinate)
+
+
+def cast_house_id(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each kept row's id text with its integer reading."""
+    return _reading(spark, data_dir, "house_id", parsing.read_house_id)
+
+
+def decade_bucket(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each clean row's validated year with its decade."""
+    c = clean_registry(spark, data_dir)
+    return c.select("house_id", "maintenance_year_int", parsing.decade("maintenance_year_int").alias("decade"))
+
+
+def publish_projection(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean rows as the twelve published columns, the validated year replacing the raw one."""
+    return cleaning.select_published(clean_registry(spark, data_dir))
+
+
+def publish_year_filter(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Projected rows from the years 1970..2025."""
+    projected = cleaning.select_published(clean_registry(spark, data_dir))
+    return cleaning.keep_range(projected, "maintenance_year", 1970, 2025)
+
+
+def fill_numeric_defaults(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Year-filtered rows with NULL and NaN numbers replaced by 0."""
+    return cleaning.fill_numeric_defaults(publish_year_filter(spark, data_dir))
+
+
+def fill_text_defaults(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Year-filtered rows with NULL numbers and texts replaced by 0 and empty text."""
+    return cleaning.fill_text_defaults(fill_numeric_defaults(spark, data_dir))
+
+
+def conform_types(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Filled rows cast to the stored types (the published table)."""
+    return cleaning.conform_types(fill_text_defaults(spark, data_dir))
+
+
+def area_filter(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Published rows with area strictly above 60 m²."""
+    return cleaning.keep_above(published_registry(spark, data_dir), "square", 60)
