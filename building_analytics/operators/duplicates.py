@@ -73,15 +73,15 @@ def connected_components(
     for round_no in range(1, max_rounds + 1):
         nbr = both.join(labels.withColumnRenamed("id", "dst"), "dst").groupBy("src").agg(F.min("label").alias("nbr"))
         stepped = labels.join(nbr.withColumnRenamed("src", "id"), "id", "left").select(
-            "id", F.least("label", F.coalesce("nbr", "label")).alias("label")
+            "id", F.col("label").alias("old"), F.least("label", F.coalesce("nbr", "label")).alias("label")
         )
         parent = stepped.select(F.col("id").alias("label"), F.col("label").alias("grand"))
         jumped = stepped.join(parent, "label", "left").select(
-            "id", F.least("label", F.coalesce("grand", "label")).alias("label")
+            "id", "old", F.least("label", F.coalesce("grand", "label")).alias("label")
         )
         jumped = jumped.checkpoint(eager=True)
-        changed = jumped.join(labels.withColumnRenamed("label", "old"), "id").filter(F.col("label") != F.col("old")).count()
-        labels = jumped
+        changed = jumped.filter(F.col("label") != F.col("old")).count()
+        labels = jumped.select("id", "label")
         log.info("connected components: round %d changed %d labels", round_no, changed)
         if changed == 0:
             return labels
