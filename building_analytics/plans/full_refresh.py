@@ -10,7 +10,8 @@ Design for large inputs:
   shared checkpoint folder; every later step reads that Parquet copy, so the
   CSV files are decoded once and a lost executor recomputes from the staged
   files rather than from the CSV parse;
-* raw and clean row counts come from a single aggregation;
+* raw and clean row counts come from a single aggregation, and the rows that
+  cleaning drops are kept in a quarantine table beside the stored one;
 * every report is an aggregation or a top-k; only small results (ten top
   groups, a few decades, one row of year statistics) are brought to the
   Spark driver for the log;
@@ -27,7 +28,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from building_analytics.operators import reports
-from building_analytics.operators.cleaning import clean, has_keys, publish
+from building_analytics.operators.cleaning import clean, has_keys, publish, rejected_rows
 from building_analytics.schema import REGISTRY_COLUMNS
 from building_analytics.sources.csv_files import read_registry_folder, scan_registry_files
 from building_analytics.sources.tables import read_table, replace_table, work_path
@@ -76,6 +77,11 @@ def stored_queries(stored: DataFrame) -> dict[str, DataFrame]:
     }
 
 
+def quarantine_path(target: str) -> str:
+    """Where the run keeps the rows that cleaning drops, beside the stored table."""
+    return target.rstrip("/") + "_rejected"
+
+
 def _log_small(name: str, df: DataFrame) -> None:
     rows = df.collect()
     log.info("%s: %s", name, [r.asDict() for r in rows])
@@ -102,6 +108,8 @@ def run(
     raw_rows, clean_rows = stage_counts(raw)
     log.info("registry rows read: %d; after dropping rows missing key fields: %d", raw_rows, clean_rows)
 
+    quarantine = quarantine_path(target)
+    replace_table(rejected_rows(raw), quarantine, order_by=None)
     clean_df = clean(raw)
     report = registry_reports(clean_df)
     if log_reports:
@@ -109,6 +117,7 @@ def run(
         log.info("mean construction year %s, median %s", stats["avg_year"], stats["median_year"])
         for name in ("top_regions", "top_localities", "buildings_by_decade"):
             _log_small(name, report[name])
+        log.info("region area extremes: %d rows", report["region_area_extremes"].count())
 
     published = publish(clean_df)
     load = replace_table(published, target)
@@ -134,4 +143,5 @@ def run(
         "reports": report,
         "checks": checks,
         "stored": stored,
+        "rejected": read_table(spark, quarantine),
     }

@@ -83,8 +83,10 @@ def published_houses(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rejected_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rows that cleaning drops, with their missing key fields."""
-    return cleaning.rejected_rows(house_records(spark, data_dir))
+    """Rows that cleaning drops, with their missing key fields, written to a quarantine table."""
+    root = tables.work_path(spark, "rejected_rows")
+    tables.replace_table(cleaning.rejected_rows(house_records(spark, data_dir)), root, order_by=None)
+    return tables.read_table(spark, root)
 
 
 def parse_failures(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -430,8 +432,10 @@ def daily_change_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rejected_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Messages that cannot be applied or published, with a reason."""
-    return changes.rejected_deliveries(house_deliveries(spark, data_dir))
+    """Messages that cannot be applied or published, with a reason, written to a quarantine table."""
+    root = tables.work_path(spark, "rejected_deliveries")
+    tables.replace_table(changes.rejected_deliveries(house_deliveries(spark, data_dir)), root, order_by=None)
+    return tables.read_table(spark, root)
 
 
 def house_history(spark: SparkSession, data_dir: str) -> DataFrame:
