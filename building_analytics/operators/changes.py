@@ -158,7 +158,8 @@ def house_history(deliveries: DataFrame) -> DataFrame:
     ``ordered.lead_in_group``, which splits a house with very many messages
     over several tasks instead of sorting it in one.
     """
-    msgs = messages(deliveries).select("house", "delivery_id", "op_kind", "changed_at")
+    narrow = deliveries.select("delivery_id", "house_id", "op", "changed_at")
+    msgs = messages(narrow).select("house", "delivery_id", "op_kind", "changed_at")
     nxt = lead_in_group(msgs, "house", ["changed_at", "delivery_id"], ["changed_at", "delivery_id"])
     return nxt.select(
         F.col("house").alias("house_id"),
