@@ -23,8 +23,9 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from building_analytics.schema import REGISTRY_COLUMNS
+from building_analytics.schema import RAW_SCHEMA, REGISTRY_COLUMNS
 
 # One record: a run of quoted fields (which may span lines) and unquoted text
 # without line breaks. Possessive quantifiers keep the regex engine from
@@ -185,3 +186,35 @@ def infer_column_types(text_df: DataFrame, columns: list[str] | None = None) ->
 def apply_types(text_df: DataFrame, types: dict[str, str]) -> DataFrame:
     """Cast each column to its inferred type (unreadable values become NULL)."""
     return text_df.select(*[F.col(c).try_cast(types.get(c, "string")).alias(c) for c in text_df.columns])
+
+
+def read_csv(
+    spark: SparkSession,
+    path: str,
+    schema: T.StructType | None = RAW_SCHEMA,
+    encoding: str = "UTF-16",
+    sep: str = ",",
+    escape: str = '"',
+) -> DataFrame:
+    """Spark's own CSV reader for a folder whose files all share one header layout.
+
+    Multi-line records need ``multiLine`` (the reader then takes each file in
+    one task, as it cannot split a file in the middle of a quoted field).
+    With ``schema=None`` the column types are inferred from the data, which
+    costs an extra pass; with a declared schema the columns bind by position,
+    so ``enforceSchema=False`` makes a header that disagrees fail the read
+    instead of silently swapping columns. Files with varying header order
+    need ``read_registry_folder``.
+    """
+    reader = (
+        spark.read.option("header", True)
+        .option("encoding", encoding)
+        .option("sep", sep)
+        .option("multiLine", True)
+        .option("escape", escape)
+    )
+    if schema is None:
+        reader = reader.option("inferSchema", True)
+    else:
+        reader = reader.schema(schema).option("enforceSchema", False)
+    return reader.csv(path)

@@ -115,3 +115,20 @@ def test_folder_round_trip(spark, sf01):
 def test_infer_types(spark):
     df = spark.createDataFrame([("1", "1.5", "x", "3000000000"), ("2", "2", None, "1")], "a string, b string, c string, d string")
     assert csv_files.infer_column_types(df) == {"a": "int", "b": "double", "c": "string", "d": "bigint"}
+
+
+def test_spark_reader_agrees_for_one_layout(spark, sf01):
+    raw = jobs.house_records(spark, sf01)
+    folder = tempfile.mkdtemp(prefix="csv-native-")
+    buf = io.StringIO(newline="")
+    writer = csv.writer(buf, lineterminator="\n")
+    writer.writerow(REGISTRY_COLUMNS)
+    for r in raw.collect():
+        writer.writerow(["" if v is None else v for v in r])
+    with open(os.path.join(folder, "one.csv"), "wb") as fh:
+        fh.write(utf16(buf.getvalue(), "le"))
+    native = csv_files.read_csv(spark, folder)
+    ours = csv_files.read_registry_folder(spark, folder).select(*REGISTRY_COLUMNS)
+    assert Counter(tuple(r) for r in native.collect()) == Counter(tuple(r) for r in ours.collect())
+    inferred = csv_files.read_csv(spark, folder, schema=None)
+    assert inferred.columns == REGISTRY_COLUMNS
