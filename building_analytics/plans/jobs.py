@@ -186,8 +186,8 @@ def region_decade_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def buildings_by_decade(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Clean buildings per decade of construction."""
-    return reports.decade_counts(clean_registry(spark, data_dir))
+    """Clean buildings per decade of construction, in decade order."""
+    return reports.decade_counts(clean_registry(spark, data_dir)).orderBy("decade")
 
 
 def top_regions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -263,13 +263,13 @@ def region_max_area(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def region_smallest_buildings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Buildings at their region's smallest area, all ties kept."""
-    return reports.rows_at_extreme(clean_registry(spark, data_dir), "min")
+    """Buildings at their region's smallest area, all ties kept, smallest areas first."""
+    return reports.rows_at_extreme(clean_registry(spark, data_dir), "min").orderBy("min_square", "region", "full_address")
 
 
 def region_largest_buildings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Buildings at their region's largest area, all ties kept."""
-    return reports.rows_at_extreme(clean_registry(spark, data_dir), "max")
+    """Buildings at their region's largest area, all ties kept, ascending by area."""
+    return reports.rows_at_extreme(clean_registry(spark, data_dir), "max").orderBy("max_square", "region", "full_address")
 
 
 def region_area_extremes(spark: SparkSession, data_dir: str) -> DataFrame:
