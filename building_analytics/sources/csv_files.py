@@ -40,16 +40,23 @@ def decode_utf16(content: Column, declared: Column | None = None) -> Column:
     """Decode UTF-16 bytes: a byte-order mark sets the byte order, else the declared one.
 
     Without a mark the text is little-endian unless ``declared`` says
-    ``UTF-16BE``. The mark itself is not part of the text.
+    ``UTF-16BE``. The mark itself is not part of the text. Only complete
+    two-byte code units are decoded, so a file cut off after an odd number of
+    bytes still reads up to its last whole character.
     """
+
+    def whole_units(b: Column) -> Column:
+        return F.substring(b, 1, F.length(b) - F.length(b) % 2)
+
     mark = F.hex(F.substring(content, 1, 2))
-    body = F.substring(content, 3, 2147483645)
+    body = whole_units(F.substring(content, 3, 2147483645))
+    whole = whole_units(content)
     big_declared = F.upper(declared) == F.lit("UTF-16BE") if declared is not None else F.lit(False)
     return (
         F.when(mark == "FFFE", F.decode(body, "UTF-16LE"))
         .when(mark == "FEFF", F.decode(body, "UTF-16BE"))
-        .when(big_declared, F.decode(content, "UTF-16BE"))
-        .otherwise(F.decode(content, "UTF-16LE"))
+        .when(big_declared, F.decode(whole, "UTF-16BE"))
+        .otherwise(F.decode(whole, "UTF-16LE"))
     )
 
 

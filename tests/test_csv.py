@@ -132,3 +132,9 @@ def test_spark_reader_agrees_for_one_layout(spark, sf01):
     assert Counter(tuple(r) for r in native.collect()) == Counter(tuple(r) for r in ours.collect())
     inferred = csv_files.read_csv(spark, folder, schema=None)
     assert inferred.columns == REGISTRY_COLUMNS
+
+
+def test_truncated_file_reads_whole_characters(spark):
+    data = utf16(HEADER + "\n" + "1,,,1975,,,,,,,,abc\n", "le")[:-1]
+    row = csv_files.scan_registry_files(files_df(spark, [(data, "le")])).first()
+    assert row["house_id"] == "1" and row["description"] == "abc"
