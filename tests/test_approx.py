@@ -13,7 +13,9 @@ YEAR = "maintenance_year_int"
 
 @pytest.fixture(scope="module", params=["sf0.01", "odd"])
 def clean(spark, data_root, request):
-    return jobs.clean_registry(spark, f"{data_root}/{request.param}").cache()
+    df = jobs.clean_registry(spark, f"{data_root}/{request.param}").cache()
+    yield df
+    df.unpersist()
 
 
 def rank_bounds(years, y):
