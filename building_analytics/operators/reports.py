@@ -197,6 +197,13 @@ def extremes_all_pairs(smallest: DataFrame, largest: DataFrame, by: str = "regio
     return lo.join(hi, by, "inner").select(by, "min_square", "min_square_address", "max_square", "max_square_address")
 
 
+def extremes_pair_count(smallest: DataFrame, largest: DataFrame, by: str = "region") -> DataFrame:
+    """Number of rows ``extremes_all_pairs`` gives, from per-group tie counts, without forming pairs."""
+    m = smallest.groupBy(by).agg(F.count(F.lit(1)).alias("_m"))
+    n = largest.groupBy(by).agg(F.count(F.lit(1)).alias("_n"))
+    return m.join(n, by).agg(F.coalesce(F.sum(F.col("_m") * F.col("_n")), F.lit(0)).cast("bigint").alias("pairs"))
+
+
 def extremes_first(df: DataFrame, by: str = "region", value: str = "square", label: str = "full_address") -> DataFrame:
     """One row per group: smallest and largest value, each with the smallest label among its ties.
 

@@ -62,6 +62,7 @@ def registry_reports(clean_df: DataFrame) -> dict[str, DataFrame]:
         "top_regions": reports.top_groups(reports.count_by(clean_df, "region"), "region"),
         "top_localities": reports.top_groups(reports.count_by(clean_df, "locality_name"), "locality_name"),
         "region_area_extremes": reports.extremes_all_pairs(smallest, largest),
+        "region_area_extremes_rows": reports.extremes_pair_count(smallest, largest),
         "region_area_extremes_first": reports.extremes_first(clean_df),
         "buildings_by_decade": reports.decade_counts(clean_df).orderBy("decade"),
     }
@@ -117,7 +118,7 @@ def run(
         log.info("mean construction year %s, median %s", stats["avg_year"], stats["median_year"])
         for name in ("top_regions", "top_localities", "buildings_by_decade"):
             _log_small(name, report[name])
-        log.info("region area extremes: %d rows", report["region_area_extremes"].count())
+        log.info("region area extremes: %d rows", report["region_area_extremes_rows"].first()["pairs"])
 
     published = publish(clean_df)
     load = replace_table(published, target)

@@ -138,3 +138,12 @@ def test_truncated_file_reads_whole_characters(spark):
     data = utf16(HEADER + "\n" + "1,,,1975,,,,,,,,abc\n", "le")[:-1]
     row = csv_files.scan_registry_files(files_df(spark, [(data, "le")])).first()
     assert row["house_id"] == "1" and row["description"] == "abc"
+
+
+def test_spark_reader_refuses_a_disagreeing_header(spark):
+    folder = tempfile.mkdtemp(prefix="csv-swapped-")
+    cols = [REGISTRY_COLUMNS[1], REGISTRY_COLUMNS[0], *REGISTRY_COLUMNS[2:]]
+    with open(os.path.join(folder, "swapped.csv"), "wb") as fh:
+        fh.write(utf16(",".join(cols) + "\n" + ",".join(["1"] * 12) + "\n", "le"))
+    with pytest.raises(Exception):
+        csv_files.read_csv(spark, folder).collect()

@@ -91,6 +91,12 @@ def test_extremes_pairs_every_tie(clean):
     assert {r["region"] for r in pairs} == {"A", "B", "D"}
 
 
+def test_pair_count_without_pairs(clean):
+    lo = reports.rows_at_extreme(clean, "min")
+    hi = reports.rows_at_extreme(clean, "max")
+    assert reports.extremes_pair_count(lo, hi).first()["pairs"] == reports.extremes_all_pairs(lo, hi).count() == 6
+
+
 def test_extremes_first_one_row_per_region(clean):
     rows = {r["region"]: r for r in reports.extremes_first(clean).collect()}
     assert set(rows) == {"A", "B", "D"}
