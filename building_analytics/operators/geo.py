@@ -6,9 +6,12 @@ neighbours) form one cluster, found with the connected-components routine.
 Each dense cell emits its eight neighbour keys, so the edge list grows
 linearly with the number of dense cells and never pairs buildings.
 
-Buildings outside dense cells are noise. A building whose region differs
-from the dominant region of its cluster, or whose coordinates are missing or
-zero, is flagged as possibly misplaced.
+Buildings outside dense cells are noise. Independently of the grid, each
+town's robust centre (median latitude and longitude) and radius (median
+distance from the centre) are computed; a building far outside its town's
+radius, or one with missing or zero coordinates, is flagged as possibly
+misplaced. This flag does not depend on how far the grid clusters spread as
+the registry grows.
 """
 
 from __future__ import annotations
@@ -28,8 +31,36 @@ def cell_key(lat: F.Column, lon: F.Column, size: float) -> F.Column:
     return li * _SPAN + lo
 
 
-def coordinate_clusters(clean_df: DataFrame, cell_size: float = 0.25, min_points: int = 3) -> DataFrame:
-    """Cluster id, cluster size and misplacement flag for every clean building."""
+def town_centres(located: DataFrame, min_rows: int = 5) -> DataFrame:
+    """Median position and median distance from it for every town with ``min_rows`` located buildings."""
+    rows = located.filter("_has_xy")
+    centre = rows.groupBy("region", "locality_name").agg(
+        F.percentile_approx("latitude", 0.5, 1000).alias("_lat0"),
+        F.percentile_approx("longitude", 0.5, 1000).alias("_lon0"),
+        F.count(F.lit(1)).alias("_rows"),
+    ).filter(F.col("_rows") >= min_rows)
+    with_centre = rows.join(centre, ["region", "locality_name"])
+    dx = (F.col("longitude") - F.col("_lon0")) * F.cos(F.radians("_lat0"))
+    dy = F.col("latitude") - F.col("_lat0")
+    radius = with_centre.groupBy("region", "locality_name").agg(
+        F.percentile_approx(F.sqrt(dx * dx + dy * dy), 0.5, 1000).alias("_radius")
+    )
+    return centre.join(radius, ["region", "locality_name"]).select("region", "locality_name", "_lat0", "_lon0", "_radius")
+
+
+def coordinate_clusters(
+    clean_df: DataFrame,
+    cell_size: float = 0.25,
+    min_points: int = 3,
+    far_factor: float = 5.0,
+    min_radius: float = 0.05,
+) -> DataFrame:
+    """Cluster id, cluster size and misplacement flag for every clean building.
+
+    ``far_factor`` times a town's radius (but at least ``min_radius`` degrees)
+    is how far from its town's centre a building may lie before it counts as
+    misplaced.
+    """
     located = clean_df.withColumn(
         "_has_xy",
         F.col("latitude").isNotNull()
@@ -57,8 +88,12 @@ def coordinate_clusters(clean_df: DataFrame, cell_size: float = 0.25, min_points
         F.sum("_n").cast("bigint").alias("cluster_size"),
         F.max(F.struct("_n", "region")).getField("region").alias("cluster_region"),
     )
-    out = clustered.join(dominant, "cluster_id", "left")
-    misplaced = ~F.col("_has_xy") | (F.col("cluster_id").isNotNull() & (F.col("region") != F.col("cluster_region")))
+    out = clustered.join(dominant, "cluster_id", "left").join(town_centres(located), ["region", "locality_name"], "left")
+    lat0 = F.col("_lat0")
+    dx = (F.col("longitude") - F.col("_lon0")) * F.cos(F.radians(lat0))
+    dy = F.col("latitude") - lat0
+    far = F.sqrt(dx * dx + dy * dy) > F.greatest(F.col("_radius") * F.lit(far_factor), F.lit(min_radius))
+    misplaced = ~F.col("_has_xy") | (F.col("_has_xy") & F.col("_radius").isNotNull() & far)
     return out.select(
         "house_id",
         "region",

@@ -83,11 +83,12 @@ def test_area_anomalies_flag_placeholders(spark):
 
 
 def test_clusters_two_towns_and_noise(spark):
-    # Made-up coordinates: two dense towns, one stray building, one misplaced record.
-    rows = [(i, "A", 55.0 + i * 0.001, 37.0) for i in range(10)] + [(100 + i, "B", 60.0, 30.0 + i * 0.001) for i in range(10)]
-    rows += [(200, "A", 45.0, 45.0), (201, "B", 55.002, 37.0), (202, "A", 0.0, 0.0)]
-    df = spark.createDataFrame(rows, "house_id int, region string, latitude double, longitude double")
+    # Made-up coordinates: two dense towns, a building of town T placed far away, one with zero coordinates.
+    rows = [(i, "A", "T", 55.0 + i * 0.001, 37.0) for i in range(10)]
+    rows += [(100 + i, "B", "U", 60.0, 30.0 + i * 0.001) for i in range(10)]
+    rows += [(200, "A", "T", 45.0, 45.0), (202, "A", "T", 0.0, 0.0)]
+    df = spark.createDataFrame(rows, "house_id int, region string, locality_name string, latitude double, longitude double")
     out = {r["house_id"]: r for r in geo.coordinate_clusters(df).collect()}
     assert out[0]["cluster_id"] == out[9]["cluster_id"] != out[100]["cluster_id"]
-    assert out[200]["is_noise"] and out[202]["misplaced"]
-    assert out[201]["misplaced"] and not out[0]["misplaced"]
+    assert out[200]["is_noise"] and out[200]["misplaced"] and out[202]["misplaced"]
+    assert not any(out[i]["misplaced"] for i in list(range(10)) + list(range(100, 110)))
