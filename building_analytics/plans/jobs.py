@@ -13,16 +13,13 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from building_analytics.functions import parsing
 from building_analytics.operators import changes, cleaning, duplicates, reports
 from building_analytics.plans import full_refresh as refresh
 from building_analytics.schema import (
-    CLEAN_SCHEMA,
     DELIVERY_SCHEMA,
     JDBC_COLUMN_TYPES,
-    PUBLISHED_COLUMNS,
     PUBLISHED_SCHEMA,
     RAW_SCHEMA,
     SOURCE_FILE_SCHEMA,

@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from building_analytics.functions.text import normalise_name
 from building_analytics.operators import cleaning, reports
 from building_analytics.schema import RAW_SCHEMA
 
@@ -138,6 +139,7 @@ def test_normalised_region_key(spark):
     assert variants[names[0]] == ("ёлкинская область", 3)
     assert variants[names[2]] == ("ёлкинская область", 3)
     assert variants["Другая"] == ("другая", 1)
+    assert all(key == normalise_name(name) for name, (key, _) in variants.items())
 
 
 def test_top_k_plan_is_take_ordered(clean):
