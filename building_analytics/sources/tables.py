@@ -35,11 +35,17 @@ log = logging.getLogger(__name__)
 def shared_dir(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
-    When the setting is absent and Spark runs with a local master (a single
-    machine, as in tests), a fresh temporary folder is created and registered
-    as the checkpoint directory. On a cluster the setting is required.
+    The folder also becomes the SparkContext's checkpoint directory if none is
+    set yet, so ``DataFrame.checkpoint`` writes there. When the setting is
+    absent and Spark runs with a local master (a single machine, as in
+    tests), a fresh temporary folder is created and registered instead. On a
+    cluster the setting is required.
     """
-    base = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    sc = spark.sparkContext
+    configured = spark.conf.get("spark.checkpoint.dir", None)
+    if configured and not sc.getCheckpointDir():
+        sc.setCheckpointDir(configured)
+    base = configured or sc.getCheckpointDir()
     if base:
         return base.rstrip("/")
     if spark.sparkContext.master.startswith("local"):
