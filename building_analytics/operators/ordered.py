@@ -17,10 +17,19 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from building_analytics.sources.tables import shared_dir
+
 
 def _chunked(df: DataFrame, by: str, order: list[str], partitions: int | None) -> DataFrame:
+    """Rows range-partitioned on (group, order) with their partition number as ``_chunk``.
+
+    The range bounds come from a sample, and a recomputation could sample
+    differently (shuffle blocks may arrive in another order), so the chunked
+    rows are checkpointed once: every later use sees the same chunk numbers.
+    """
+    shared_dir(df.sparkSession)
     n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return df.repartitionByRange(n, by, *order).withColumn("_chunk", F.spark_partition_id())
+    return df.repartitionByRange(n, by, *order).withColumn("_chunk", F.spark_partition_id()).checkpoint(eager=True)
 
 
 def lead_in_group(
