@@ -84,6 +84,7 @@ def parse_records(
     content: str = "content",
     encoding: str | None = "encoding",
     keep: list[str] | None = None,
+    partitions: int | None = None,
 ) -> DataFrame:
     """One row per data record of every file, with ``columns`` bound by header name.
 
@@ -91,9 +92,13 @@ def parse_records(
     after the header, blank lines not counted), ``field_count``,
     ``expected_count`` and the declared text columns. A record with too few
     fields gets NULL for the missing ones; extra fields and unknown header
-    columns are ignored.
+    columns are ignored. Files are parsed where they are read; ``partitions``
+    spreads them over that many tasks first, for file tables stored in a few
+    large row groups.
     """
     keep = keep if keep is not None else ["file_id"]
+    if partitions:
+        files = files.repartition(partitions)
     declared = F.col(encoding) if encoding else None
     text = F.regexp_replace(decode_utf16(F.col(content), declared), r"^\x{FEFF}", "")
     per_file = files.select(*keep, split_records(text).alias("_records"))
