@@ -63,7 +63,7 @@ def valid_year(
 
     A malformed year, a two-digit year, a range such as ``1965-1970``, a year
     with a suffix or full-width digits and a year outside lo..hi all give the
-    fallback (1900 by default, as the registry job has always done).
+    fallback (1900 by default, so such buildings still count in the statistics).
     """
     c = _col(c)
     year = F.substring(c, 1, 4).try_cast("int")

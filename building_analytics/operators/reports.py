@@ -188,7 +188,7 @@ def extremes_all_pairs(smallest: DataFrame, largest: DataFrame, by: str = "regio
     join on the group gives the same rows as a full one, and adaptive
     execution can split a skewed group of an inner join.
 
-    This is the registry job's historical report. Its size is the product of
+    Every tie is paired with every tie, so the output size is the product of
     the tie counts per region, so ``extremes_first`` is the bounded form for
     registries where many buildings share a placeholder area.
     """

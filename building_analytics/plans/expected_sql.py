@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) stating what the named jobs return.
+"""Expected-result SQL (DuckDB dialect) stating what the named jobs return.
 
 Each constant is a self-contained query over the registry tables registered
 as views under their own names (``house_records``, ``house_deliveries``).
@@ -388,7 +388,7 @@ AREA_FILTER_SQL = HOUSES_OVER_60_SQL
 CONFORM_TYPES_SQL = PUBLISHED_HOUSES_SQL
 
 
-# Named job -> the reference SQL that states its result.
+# Named job -> the SQL that states its expected result.
 QUERY_SQL = {
     "clean_houses": CLEAN_HOUSES_SQL,
     "published_houses": PUBLISHED_HOUSES_SQL,

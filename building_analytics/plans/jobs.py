@@ -133,7 +133,7 @@ def median_year(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_median_year(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One-pass approximate median year, as the original job computed it."""
+    """One-pass approximate median year (rank error at most 1/10000 of the rows)."""
     return reports.approx_median_year(clean_registry(spark, data_dir))
 
 

@@ -163,7 +163,7 @@ def infer_column_types(text_df: DataFrame, columns: list[str] | None = None) ->
     bits, ``bigint`` when it fits 64 bits, ``double`` when every value reads as
     a number, ``boolean`` for true/false, else ``string``. One aggregation
     checks every column and candidate type in a single scan; only the small
-    result row reaches the driver.
+    result row reaches the Spark driver.
     """
     columns = columns or text_df.columns
     checks = []

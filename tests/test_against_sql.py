@@ -1,4 +1,4 @@
-"""Each named job equals the reference SQL that states its result, on two data sets."""
+"""Each named job equals the SQL that states its expected result, on two data sets."""
 
 import pytest
 
