@@ -189,7 +189,7 @@ def extremes_all_pairs(smallest: DataFrame, largest: DataFrame, by: str = "regio
     execution can split a skewed group of an inner join.
 
     Every tie is paired with every tie, so the output size is the product of
-    the tie counts per region, so ``extremes_first`` is the bounded form for
+    the tie counts per region; ``extremes_first`` is the bounded form for
     registries where many buildings share a placeholder area.
     """
     lo = smallest.select(F.col(by), "min_square", F.col("full_address").alias("min_square_address"))
