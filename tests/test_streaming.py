@@ -67,3 +67,37 @@ def test_watermark_drops_late_changes(spark):
     out = {r["window_start"].hour + 24 * (r["window_start"].day - 1): r["changes"] for r in spark.read.parquet(f"{root}/out").collect()}
     assert out.get(0) == 1 and out.get(1) == 1
     assert out.get(100) == 1
+
+
+def test_landing_folder_of_csv_files(spark, sf01):
+    import codecs
+    import csv
+    import io
+    import os
+
+    from building_analytics.operators import cleaning
+    from building_analytics.schema import REGISTRY_COLUMNS
+    from building_analytics.sources import csv_files
+    from building_analytics.streaming import files as file_stream
+
+    root = tables.work_path(spark, "test_landing")
+    landing = f"{root}/landing"
+    os.makedirs(landing)
+    raw = jobs.house_records(spark, sf01)
+    for i, part in enumerate(raw.randomSplit([1.0, 1.0], seed=2)):
+        buf = io.StringIO(newline="")
+        w = csv.writer(buf, lineterminator="\r\n")
+        w.writerow(list(reversed(REGISTRY_COLUMNS)))
+        for r in part.collect():
+            w.writerow(["" if v is None else v for v in reversed(r)])
+        with open(os.path.join(landing, f"batch{i}.csv"), "wb") as fh:
+            fh.write(codecs.BOM_UTF16_LE + buf.getvalue().encode("utf-16-le"))
+    q = file_stream.ingest_files(
+        file_stream.read_landing_folder(spark, landing, max_files_per_trigger=1), f"{root}/out", f"{root}/cp", key="file_name"
+    )
+    q.awaitTermination()
+    batch = csv_files.read_registry_folder(spark, landing)
+    want = cleaning.publish(cleaning.clean(batch, keep=["file_name"]), keep=["file_name"])
+    assert rows(spark.read.parquet(f"{root}/out")) == rows(want)
+    as_written = raw.select([F.when(F.col(c) != "", F.col(c)).alias(c) for c in REGISTRY_COLUMNS])
+    assert spark.read.parquet(f"{root}/out").count() == cleaning.publish(cleaning.clean(as_written)).count()
