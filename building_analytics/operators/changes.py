@@ -64,20 +64,14 @@ def winners(msgs: DataFrame) -> DataFrame:
     """The winning message per house: latest ``changed_at``, then largest ``delivery_id``.
 
     Output columns: ``house``, ``changed_at``, ``delivery_id``, ``op_kind`` and
-    the eleven fields. Accepts the output of ``messages`` or an earlier
-    ``winners`` result, so winners can be merged incrementally.
+    the eleven fields. Accepts the output of ``messages`` or earlier
+    ``winners`` results (or a union of them), so winners can be merged
+    incrementally.
     """
     best = msgs.groupBy("house").agg(F.max(_winner_struct()).alias("w"))
     return best.select("house", "w.*")
 
 
-def merge_winners(current: DataFrame | None, new_msgs: DataFrame) -> DataFrame:
-    """Winners after adding ``new_msgs`` to the ``current`` winners (None for none yet)."""
-    fresh = new_msgs.select("house", "changed_at", "delivery_id", "op_kind", *FIELD_COLUMNS)
-    combined = fresh if current is None else current.unionByName(fresh)
-    return winners(combined)
-
-
 def apply_winners(registry: DataFrame, win: DataFrame) -> DataFrame:
     """The registry after its houses' winning messages are applied.
 

@@ -7,13 +7,17 @@ The store keeps two stored tables (see ``sources.tables``):
   far, deletes included, so a late message older than a house's current
   winner can never overwrite it.
 
-A merge combines the current winners with the new messages (one grouped
-``max`` per house), writes the result as a new version and commits it
-atomically; the ids of the applied messages are appended to an ``applied``
-log for audit. Because the per-house maximum is commutative and idempotent,
-re-merging messages after a stop, in any order or batching, leaves the same
-registry. Reading the registry applies the winners to the base rows
-(merge on read), so a merge rewrites only the winners, never the registry.
+A merge commits only the winners among the new messages, as a delta
+version of the winners table; the current winners are the per-house maximum
+over the latest full version and the deltas after it. A merge therefore
+costs in proportion to its batch, not to the registry, and every
+``compact_every`` deltas the layers are folded into a new full version. The
+ids of the applied messages are appended to an ``applied`` log for audit.
+Because the per-house maximum is commutative and idempotent, re-merging
+messages after a stop, in any order or batching, leaves the same registry,
+and a delta committed twice changes nothing. Reading the registry applies
+the winners to the base rows (merge on read), so a merge never rewrites the
+registry itself.
 """
 
 from __future__ import annotations
@@ -33,9 +37,10 @@ log = logging.getLogger(__name__)
 class RegistryStore:
     """Registry table at ``root`` that accepts merges of change messages."""
 
-    def __init__(self, spark: SparkSession, root: str, base: DataFrame | None = None):
+    def __init__(self, spark: SparkSession, root: str, base: DataFrame | None = None, compact_every: int = 16):
         self.spark = spark
         self.root = root
+        self.compact_every = compact_every
         if tables.current_version(spark, self.base_path) is None:
             if base is None:
                 raise ValueError(f"no registry stored at {root}; pass the base registry rows")
@@ -55,20 +60,26 @@ class RegistryStore:
 
     def winners(self) -> DataFrame:
         """Current winning message per house (none before the first merge)."""
-        if tables.current_version(self.spark, self.winners_path) is None:
+        layered = tables.read_layers(self.spark, self.winners_path)
+        if layered is None:
             return changes.winners(changes.messages(self.spark.createDataFrame([], DELIVERY_SCHEMA)))
-        return tables.read_table(self.spark, self.winners_path)
+        return changes.winners(layered)
 
     def merge(self, deliveries: DataFrame, batch_id: int | None = None) -> dict:
-        """Merge change messages (raw feed rows) into the registry and commit."""
+        """Merge change messages (raw feed rows) into the registry and commit them as a delta."""
         msgs = changes.messages(deliveries)
-        merged = changes.merge_winners(self.winners(), msgs)
-        load = tables.replace_table(merged, self.winners_path, order_by=None)
+        load = tables.replace_table(changes.winners(msgs), self.winners_path, order_by=None, kind="delta")
         applied = msgs.select("delivery_id", F.lit(load["version"]).alias("version"), F.lit(batch_id).cast("bigint").alias("batch_id"))
         applied.write.mode("append").parquet(self.applied_path)
-        log.info("registry %s: merged batch %s, %d houses with a winner", self.root, batch_id, load["rows"])
+        log.info("registry %s: merged batch %s, %d houses changed", self.root, batch_id, load["rows"])
+        if len(tables.layers(self.spark, self.winners_path)) > self.compact_every:
+            self.compact()
         return load
 
+    def compact(self) -> dict:
+        """Fold the full version and its deltas into one new full version of the winners."""
+        return tables.replace_table(self.winners(), self.winners_path, order_by=None, kind="full")
+
     def read(self) -> DataFrame:
         """The registry now: base rows with every house's winner applied."""
         base = tables.read_table(self.spark, self.base_path)

@@ -72,9 +72,14 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
-def _new_version() -> str:
+def _new_version(kind: str = "full") -> str:
     now = _dt.datetime.now(_dt.timezone.utc).strftime("%Y%m%dT%H%M%S%fZ")
-    return f"{now}-{uuid.uuid4().hex[:8]}"
+    return f"{now}-{uuid.uuid4().hex[:8]}-{kind}"
+
+
+def version_kind(version: str) -> str:
+    """``full`` for a version holding the whole table, ``delta`` for one holding changes only."""
+    return version.rsplit("-", 1)[-1]
 
 
 def _write_marker(spark: SparkSession, folder: str, version: str, rows: int | None) -> None:
@@ -137,6 +142,7 @@ def replace_table(
     root: str,
     order_by: str | None = "house_id",
     tiebreak: list[str] | None = None,
+    kind: str = "full",
 ) -> dict:
     """Replace the stored table at ``root`` with ``df`` as a whole, rows ordered by ``order_by``.
 
@@ -149,13 +155,16 @@ def replace_table(
     are written (``observe``), with no second pass. The new version becomes
     current only when its commit marker is written.
 
+    With ``kind="delta"`` the version holds changes to be layered on the
+    latest full version (see ``read_layers``) instead of the whole table.
+
     Returns ``{"version", "path", "rows", "previous_incomplete"}``.
     """
     spark = df.sparkSession
     previous_incomplete = incomplete_loads(spark, root)
     if previous_incomplete:
         log.warning("stored table %s has incomplete loads %s; replacing it as a whole", root, previous_incomplete)
-    version = _new_version()
+    version = _new_version(kind)
     path = f"{root}/versions/{version}"
     _write_marker(spark, f"{root}/started", version, None)
     if order_by is None:
@@ -180,6 +189,21 @@ def read_table(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.parquet(f"{root}/versions/{cur}")
 
 
+def layers(spark: SparkSession, root: str) -> list[str]:
+    """Committed versions from the newest full one on, oldest first."""
+    versions = committed_versions(spark, root)
+    fulls = [i for i, v in enumerate(versions) if version_kind(v) == "full"]
+    return versions[fulls[-1]:] if fulls else versions
+
+
+def read_layers(spark: SparkSession, root: str) -> DataFrame | None:
+    """Rows of the newest full version and of every delta committed after it; None if none."""
+    names = layers(spark, root)
+    if not names:
+        return None
+    return spark.read.parquet(*[f"{root}/versions/{v}" for v in names])
+
+
 def stored_row_count(spark: SparkSession, root: str) -> int:
     """Rows in the current version, counted from storage (Parquet footers)."""
     return read_table(spark, root).count()

@@ -73,10 +73,12 @@ def test_batching_and_reruns_do_not_matter(spark, sf01):
     reg, f = jobs.house_records(spark, sf01), jobs.house_deliveries(spark, sf01)
     whole = rows(changes.upsert_registry(reg, f))
     root = tables.work_path(spark, "test_batches")
-    store = RegistryStore(spark, root, reg)
-    for k in (2, 0, 1, 1):
+    store = RegistryStore(spark, root, reg, compact_every=2)
+    for k in (2, 0, 1, 1, 0):
         store.merge(f.filter(F.col("delivery_id") % 3 == k))
+        assert len(tables.layers(spark, store.winners_path)) <= 3
     assert rows(store.read()) == whole
+    assert any(tables.version_kind(v) == "full" for v in tables.committed_versions(spark, store.winners_path))
 
 
 def test_as_of_end_equals_upsert(spark, sf01):
