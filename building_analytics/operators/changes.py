@@ -182,6 +182,33 @@ def late_deliveries(deliveries: DataFrame, threshold_hours: float = 24.0) -> Dat
     )
 
 
+def delivery_lag_by_region(deliveries: DataFrame, late_hours: float = 24.0, accuracy: int = 1000) -> DataFrame:
+    """Delivery delay per region of the changed house, for monitoring the feed.
+
+    One row per region text of the distinct messages (deletes, which carry no
+    fields, form the NULL region): messages, those later than ``late_hours``,
+    the mean delay and approximate median and 90th-percentile delays in hours.
+    Every statistic is a partial aggregation, so a region with most of the
+    feed is reduced inside each task first.
+    """
+    d = dedup_deliveries(deliveries).select("region", delay_hours().alias("_delay"))
+    q = F.percentile_approx("_delay", [0.5, 0.9], accuracy)
+    agg = d.groupBy("region").agg(
+        F.count(F.lit(1)).alias("messages"),
+        F.count_if(F.col("_delay") > late_hours).alias("late_messages"),
+        F.avg("_delay").alias("avg_delay_hours"),
+        q.alias("_q"),
+    )
+    return agg.select(
+        "region",
+        "messages",
+        "late_messages",
+        "avg_delay_hours",
+        F.col("_q")[0].alias("p50_delay_hours"),
+        F.col("_q")[1].alias("p90_delay_hours"),
+    )
+
+
 def daily_change_counts(deliveries: DataFrame) -> DataFrame:
     """Messages and distinct changed houses per calendar day of change and operation."""
     d = dedup_deliveries(deliveries).select(

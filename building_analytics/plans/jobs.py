@@ -423,6 +423,11 @@ def late_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     return changes.late_deliveries(house_deliveries(spark, data_dir))
 
 
+def delivery_lag_by_region(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Delivery delay statistics per region of the changed house."""
+    return changes.delivery_lag_by_region(house_deliveries(spark, data_dir))
+
+
 def daily_change_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Messages and changed houses per day and operation."""
     return changes.daily_change_counts(house_deliveries(spark, data_dir))

@@ -98,3 +98,14 @@ def test_snapshot_diff_of_equal_snapshots_is_empty(spark, sf01):
     reg = jobs.house_records(spark, sf01)
     s = changes.registry_as_of(reg, jobs.house_deliveries(spark, sf01), "2026-03-01 00:00:00")
     assert changes.snapshot_diff(s, s).count() == 0
+
+
+def test_delivery_lag_by_region(spark, sf01):
+    f = jobs.house_deliveries(spark, sf01)
+    lag = changes.delivery_lag_by_region(f).collect()
+    d = changes.dedup_deliveries(f)
+    assert sum(r["messages"] for r in lag) == d.count()
+    assert sum(r["late_messages"] for r in lag) == changes.late_deliveries(f).count()
+    for r in lag:
+        assert r["p50_delay_hours"] <= r["p90_delay_hours"]
+        assert 0 <= r["late_messages"] <= r["messages"]
