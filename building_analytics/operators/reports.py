@@ -101,6 +101,17 @@ def median_year_by_region(df: DataFrame, col: str = YEAR, by: str = "region") ->
     return lower_quantiles(df, [0.5], col, by=[by], names=["median_year"])
 
 
+def year_statistics(df: DataFrame, col: str = YEAR) -> DataFrame:
+    """Mean and exact lower median of the year in one aggregation over year counts; one row."""
+    counts = df.groupBy(col).agg(F.count(F.lit(1)).alias("_n"))
+    running = Window.orderBy(col).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    counts = counts.select(col, "_n", F.sum("_n").over(running).alias("_cum"), F.sum("_n").over(Window.partitionBy()).alias("_total"))
+    return counts.agg(
+        (F.sum(F.col(col).cast("bigint") * F.col("_n")) / F.sum("_n")).alias("avg_year"),
+        F.min(F.when(F.col("_cum") * 2 >= F.col("_total"), F.col(col))).alias("median_year"),
+    )
+
+
 def year_quantiles(df: DataFrame, col: str = YEAR, fractions: list[float] | None = None) -> DataFrame:
     """Exact deciles of the construction year: rows (quantile, year); none for empty input."""
     fractions = fractions or [round(0.1 * k, 1) for k in range(1, 10)]

@@ -59,6 +59,7 @@ def registry_reports(clean_df: DataFrame) -> dict[str, DataFrame]:
     return {
         "avg_year": reports.avg_year(clean_df),
         "median_year": reports.median_year(clean_df),
+        "year_statistics": reports.year_statistics(clean_df),
         "top_regions": reports.top_groups(reports.count_by(clean_df, "region"), "region"),
         "top_localities": reports.top_groups(reports.count_by(clean_df, "locality_name"), "locality_name"),
         "region_area_extremes": reports.extremes_all_pairs(smallest, largest),
@@ -114,7 +115,7 @@ def run(
     clean_df = clean(raw)
     report = registry_reports(clean_df)
     if log_reports:
-        stats = report["avg_year"].crossJoin(report["median_year"]).first()
+        stats = report["year_statistics"].first()
         log.info("mean construction year %s, median %s", stats["avg_year"], stats["median_year"])
         for name in ("top_regions", "top_localities", "buildings_by_decade"):
             _log_small(name, report[name])

@@ -53,6 +53,13 @@ def test_year_statistics(clean):
     assert reports.approx_median_year(clean).first()[0] == 1969
 
 
+def test_year_statistics_in_one_pass(clean):
+    row = reports.year_statistics(clean).first()
+    assert row["avg_year"] == pytest.approx(1943.9) and row["median_year"] == 1969
+    empty = reports.year_statistics(clean.limit(0)).first()
+    assert empty["avg_year"] is None and empty["median_year"] is None
+
+
 def test_lower_median_of_even_count(spark):
     df = spark.createDataFrame([(y,) for y in (1950, 1960, 1970, 1980)], "maintenance_year_int int")
     assert reports.median_year(df).first()[0] == 1960
