@@ -143,6 +143,26 @@ def snapshot_diff(before: DataFrame, after: DataFrame) -> DataFrame:
     return per_house.filter(F.col("differing") > 0).select("house_id", change.alias("change"))
 
 
+def diff_between(
+    registry: DataFrame,
+    deliveries: DataFrame,
+    t1: _dt.datetime | str,
+    t2: _dt.datetime | str,
+) -> DataFrame:
+    """Houses added, removed or changed between the registry as known at ``t1`` and at a later ``t2``.
+
+    A house can only differ if a message for it was delivered in (t1, t2];
+    both snapshots are first narrowed to those houses with semi joins, so the
+    comparison covers the houses that changed, not the whole registry.
+    """
+    stamp = deliveries.schema["delivered_at"].dataType
+    window = (F.col("delivered_at") > F.lit(t1).cast(stamp)) & (F.col("delivered_at") <= F.lit(t2).cast(stamp))
+    candidates = messages(deliveries.filter(window).select("delivery_id", "house_id", "op")).select("house").distinct()
+    reg = registry.withColumn("house", read_house_id("house_id")).join(candidates, "house", "left_semi").drop("house")
+    feed = deliveries.withColumn("house", read_house_id("house_id")).join(candidates, "house", "left_semi").drop("house")
+    return snapshot_diff(registry_as_of(reg, feed, t1), registry_as_of(reg, feed, t2))
+
+
 def house_history(deliveries: DataFrame) -> DataFrame:
     """Validity interval of every house version: from its change to the house's next change.
 

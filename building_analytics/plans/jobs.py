@@ -464,8 +464,7 @@ def snapshot_diff(
     spark: SparkSession, data_dir: str, t1: str = DIFF_FROM_DEFAULT, t2: str = DIFF_TO_DEFAULT
 ) -> DataFrame:
     """Houses added, removed or changed between two instants."""
-    reg, feed = house_records(spark, data_dir), house_deliveries(spark, data_dir)
-    return changes.snapshot_diff(changes.registry_as_of(reg, feed, t1), changes.registry_as_of(reg, feed, t2))
+    return changes.diff_between(house_records(spark, data_dir), house_deliveries(spark, data_dir), t1, t2)
 
 
 # ---------------------------------------------------------------- published table reports

@@ -109,3 +109,10 @@ def test_delivery_lag_by_region(spark, sf01):
     for r in lag:
         assert r["p50_delay_hours"] <= r["p90_delay_hours"]
         assert 0 <= r["late_messages"] <= r["messages"]
+
+
+def test_diff_between_equals_full_comparison(spark, odd):
+    reg, f = jobs.house_records(spark, odd), jobs.house_deliveries(spark, odd)
+    t1, t2 = "2026-02-01 00:00:00", "2026-05-01 00:00:00"
+    full = changes.snapshot_diff(changes.registry_as_of(reg, f, t1), changes.registry_as_of(reg, f, t2))
+    assert rows(changes.diff_between(reg, f, t1, t2)) == rows(full)
