@@ -203,3 +203,27 @@ def input_quality(raw: DataFrame) -> DataFrame:
         )
     )
     return wide.select(stacked).select("column_name", "null_count", "invalid_count")
+
+
+def region_quality(raw_clean: DataFrame, by: str = "region") -> DataFrame:
+    """Per region of the kept rows: how many buildings lack a usable year, area, residents or position.
+
+    ``raw_clean`` is the raw registry after ``drop_missing`` (text columns), so
+    a value that is present but unreadable can be told from a missing one.
+    One grouped aggregation; every count is a partial aggregate.
+    """
+    lat, lon = read_coordinate_pair()
+    unusable_position = lat.isNull() | lon.isNull() | (lat == 0) | (lon == 0)
+    return raw_clean.groupBy(by).agg(
+        F.count(F.lit(1)).alias("buildings"),
+        F.count_if(~is_valid_year("maintenance_year")).alias("fallback_years"),
+        F.count_if(read_square(F.col("square")).isNull()).alias("unreadable_areas"),
+        F.count_if(F.col("population").isNull()).alias("missing_residents"),
+        F.count_if(F.col("population").isNotNull() & read_population(F.col("population")).isNull()).alias("unreadable_residents"),
+        F.count_if(unusable_position).alias("unusable_positions"),
+    )
+
+
+def read_coordinate_pair() -> tuple[Column, Column]:
+    """The parsed latitude and longitude of a raw row."""
+    return read_coordinate(F.col("latitude")), read_coordinate(F.col("longitude"))

@@ -388,6 +388,23 @@ AREA_FILTER_SQL = HOUSES_OVER_60_SQL
 CONFORM_TYPES_SQL = PUBLISHED_HOUSES_SQL
 
 
+REGION_QUALITY_SQL = (
+    "WITH c AS (SELECT * FROM house_records WHERE maintenance_year IS NOT NULL AND square IS NOT NULL "
+    "AND region IS NOT NULL AND full_address IS NOT NULL),\n"
+    "p AS (SELECT *, CASE WHEN " + _DECIMAL.format(c=_TRIM.format(c="latitude")) + " THEN TRY_CAST(" + _TRIM.format(c="latitude")
+    + " AS DOUBLE) END AS lat, CASE WHEN " + _DECIMAL.format(c=_TRIM.format(c="longitude")) + " THEN TRY_CAST("
+    + _TRIM.format(c="longitude") + " AS DOUBLE) END AS lon FROM c)\n"
+    "SELECT region, CAST(count(*) AS BIGINT) AS buildings, "
+    "CAST(count(*) FILTER (WHERE NOT coalesce(" + _VALID_YEAR.format(c="maintenance_year") + ", FALSE)) AS BIGINT) AS fallback_years, "
+    "CAST(count(*) FILTER (WHERE NOT coalesce(" + _DECIMAL.format(c="replace(square, ' ', '')") + ", FALSE)) AS BIGINT) AS unreadable_areas, "
+    "CAST(count(*) FILTER (WHERE population IS NULL) AS BIGINT) AS missing_residents, "
+    "CAST(count(*) FILTER (WHERE population IS NOT NULL AND " + _INTEGER.format(c="replace(population, ' ', '')")
+    + " IS NULL) AS BIGINT) AS unreadable_residents, "
+    "CAST(count(*) FILTER (WHERE lat IS NULL OR lon IS NULL OR lat = 0 OR lon = 0) AS BIGINT) AS unusable_positions "
+    "FROM p GROUP BY region"
+)
+
+
 # Named job -> the SQL that states its expected result.
 QUERY_SQL = {
     "clean_houses": CLEAN_HOUSES_SQL,
@@ -451,4 +468,5 @@ QUERY_SQL = {
     "publish_year_filter": PUBLISH_YEAR_FILTER_SQL,
     "area_filter": AREA_FILTER_SQL,
     "conform_types": CONFORM_TYPES_SQL,
+    "region_quality": REGION_QUALITY_SQL,
 }

@@ -91,6 +91,11 @@ def parse_failures(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaning.parse_failures(cleaning.drop_missing(house_records(spark, data_dir)))
 
 
+def region_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per region: buildings and how many lack a usable year, area, residents or position."""
+    return cleaning.region_quality(cleaning.drop_missing(house_records(spark, data_dir)))
+
+
 def input_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """NULL and unreadable values per raw column."""
     return cleaning.input_quality(house_records(spark, data_dir))
