@@ -14,6 +14,10 @@ Layout under the table root::
     started/<version>.json              marker written before the rows
     committed/<version>.json            marker written after the rows
 
+Version names start with their UTC time, so they sort in commit order, and
+end with their kind: ``full`` holds the whole table, ``delta`` holds changes
+to layer on the latest full version (``read_layers``).
+
 Rows are written and read with the DataFrame API; the small markers are
 written through the Hadoop file system of the root (a hidden file renamed
 into place), so the root may be any Hadoop path shared by the cluster.
@@ -32,6 +36,7 @@ from pyspark.sql import functions as F
 
 log = logging.getLogger(__name__)
 
+
 def shared_dir(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
