@@ -101,3 +101,21 @@ def test_landing_folder_of_csv_files(spark, sf01):
     assert rows(spark.read.parquet(f"{root}/out")) == rows(want)
     as_written = raw.select([F.when(F.col(c) != "", F.col(c)).alias(c) for c in REGISTRY_COLUMNS])
     assert spark.read.parquet(f"{root}/out").count() == cleaning.publish(cleaning.clean(as_written)).count()
+
+
+def test_ingest_restart_from_checkpoint(spark, sf01):
+    import time
+
+    root = tables.work_path(spark, "test_stream_restart")
+    batch = land(spark, sf01, root, slices=4)
+    def source():
+        return stream.read_feed(spark, f"{root}/landing", max_files_per_trigger=1)
+
+    q = stream.ingest_deliveries(source(), f"{root}/out", f"{root}/cp", interval="0 seconds")
+    deadline = time.monotonic() + 120
+    while q.isActive and not q.recentProgress and time.monotonic() < deadline:
+        time.sleep(0.05)
+    q.stop()
+    stream.ingest_deliveries(source(), f"{root}/out", f"{root}/cp").awaitTermination()
+    want = changes.published_changes(changes.dedup_deliveries(batch))
+    assert rows(spark.read.parquet(f"{root}/out")) == rows(want)
