@@ -108,6 +108,7 @@ def test_ingest_restart_from_checkpoint(spark, sf01):
 
     root = tables.work_path(spark, "test_stream_restart")
     batch = land(spark, sf01, root, slices=4)
+
     def source():
         return stream.read_feed(spark, f"{root}/landing", max_files_per_trigger=1)
 
