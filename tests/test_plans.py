@@ -35,3 +35,8 @@ def test_scan_reads_only_needed_columns(spark, sf01):
 def test_top_k_is_per_task(spark, sf01):
     for name in ("top_regions", "top_localities", "top_houses_over_60", "largest_houses_over_60"):
         assert "TakeOrderedAndProject" in plan(getattr(jobs, name)(spark, sf01)), name
+
+
+def test_per_region_top_k_limits_before_the_shuffle(spark, sf01):
+    p = plan(jobs.top_localities_per_region(spark, sf01))
+    assert "WindowGroupLimit" in p
