@@ -215,6 +215,13 @@ def extremes_pair_count(smallest: DataFrame, largest: DataFrame, by: str = "regi
     return m.join(n, by).agg(F.coalesce(F.sum(F.col("_m") * F.col("_n")), F.lit(0)).cast("bigint").alias("pairs"))
 
 
+def extremes_tie_counts(smallest: DataFrame, largest: DataFrame, by: str = "region") -> DataFrame:
+    """Per group: the extreme values, how many rows tie at each, and the pairs they make."""
+    m = smallest.groupBy(by).agg(F.first("min_square").alias("min_square"), F.count(F.lit(1)).alias("min_ties"))
+    n = largest.groupBy(by).agg(F.first("max_square").alias("max_square"), F.count(F.lit(1)).alias("max_ties"))
+    return m.join(n, by).withColumn("pairs", F.col("min_ties") * F.col("max_ties"))
+
+
 def extremes_first(df: DataFrame, by: str = "region", value: str = "square", label: str = "full_address") -> DataFrame:
     """One row per group: smallest and largest value, each with the smallest label among its ties.
 

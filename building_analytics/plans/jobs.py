@@ -280,6 +280,12 @@ def region_area_extremes(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.extremes_all_pairs(reports.rows_at_extreme(c, "min"), reports.rows_at_extreme(c, "max"))
 
 
+def region_area_extremes_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per region: smallest and largest area, their tie counts and the pairs the full report holds."""
+    c = clean_registry(spark, data_dir)
+    return reports.extremes_tie_counts(reports.rows_at_extreme(c, "min"), reports.rows_at_extreme(c, "max"))
+
+
 def region_area_extremes_first(spark: SparkSession, data_dir: str) -> DataFrame:
     """One smallest and one largest building per region, ties by address."""
     return reports.extremes_first(clean_registry(spark, data_dir))

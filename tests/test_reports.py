@@ -105,6 +105,14 @@ def test_pair_count_without_pairs(clean):
     assert reports.extremes_pair_count(lo, hi).first()["pairs"] == reports.extremes_all_pairs(lo, hi).count() == 6
 
 
+def test_tie_counts_match_pairs(clean):
+    lo = reports.rows_at_extreme(clean, "min")
+    hi = reports.rows_at_extreme(clean, "max")
+    counts = {r["region"]: r for r in reports.extremes_tie_counts(lo, hi).collect()}
+    assert (counts["A"]["min_ties"], counts["A"]["max_ties"], counts["A"]["pairs"]) == (2, 2, 4)
+    assert sum(r["pairs"] for r in counts.values()) == reports.extremes_all_pairs(lo, hi).count()
+
+
 def test_extremes_first_one_row_per_region(clean):
     rows = {r["region"]: r for r in reports.extremes_first(clean).collect()}
     assert set(rows) == {"A", "B", "D"}
