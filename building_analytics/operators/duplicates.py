@@ -6,22 +6,17 @@ aggregate of each task, so a row repeated a huge number of times costs one
 row per task in the shuffle.
 
 Records of one building are linked when they share an id or a full address;
-the groups are the connected components of that relation, computed with
-iterative min-label propagation on DataFrames.
+the groups are the connected components of that relation.
 """
 
 from __future__ import annotations
 
-import logging
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from building_analytics.functions.parsing import read_house_id
+from building_analytics.operators.components import connected_components
 from building_analytics.schema import REGISTRY_COLUMNS
-from building_analytics.sources.tables import shared_dir
-
-log = logging.getLogger(__name__)
 
 
 def distinct_rows(raw: DataFrame) -> DataFrame:
@@ -51,43 +46,6 @@ def duplicate_ids(raw: DataFrame) -> DataFrame:
     return per_id.filter(F.col("row_count") >= 2).select(F.col("_id").alias("house_id"), "row_count", "distinct_rows")
 
 
-def connected_components(
-    vertices: DataFrame,
-    edges: DataFrame,
-    max_rounds: int = 100,
-) -> DataFrame:
-    """Connected components of an undirected graph; each vertex is labelled by its smallest member.
-
-    ``vertices`` has a column ``id``; ``edges`` has ``src`` and ``dst`` (ids
-    of the same type, comparable). Each round every vertex takes the smallest
-    label among itself and its neighbours, then jumps to its label's label
-    (pointer jumping), which shortens long chains quickly. Rounds end when no
-    label changes. Each round's labels are checkpointed to the shared
-    checkpoint folder, so the plan stays short and a lost executor only
-    recomputes the current round.
-    """
-    shared_dir(vertices.sparkSession)
-    both = edges.select("src", "dst").unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-    both = both.filter(F.col("src") != F.col("dst")).distinct().checkpoint(eager=True)
-    labels = vertices.select("id").distinct().select("id", F.col("id").alias("label")).checkpoint(eager=True)
-    for round_no in range(1, max_rounds + 1):
-        nbr = both.join(labels.withColumnRenamed("id", "dst"), "dst").groupBy("src").agg(F.min("label").alias("nbr"))
-        stepped = labels.join(nbr.withColumnRenamed("src", "id"), "id", "left").select(
-            "id", F.col("label").alias("old"), F.least("label", F.coalesce("nbr", "label")).alias("label")
-        )
-        parent = stepped.select(F.col("id").alias("label"), F.col("label").alias("grand"))
-        jumped = stepped.join(parent, "label", "left").select(
-            "id", "old", F.least("label", F.coalesce("grand", "label")).alias("label")
-        )
-        jumped = jumped.checkpoint(eager=True)
-        changed = jumped.filter(F.col("label") != F.col("old")).count()
-        labels = jumped.select("id", "label")
-        log.info("connected components: round %d changed %d labels", round_no, changed)
-        if changed == 0:
-            return labels
-    raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")
-
-
 def same_building_groups(raw: DataFrame) -> DataFrame:
     """Group ids that share a full address, transitively; ``group_id`` is the group's smallest id.
 

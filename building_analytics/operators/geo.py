@@ -19,7 +19,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from building_analytics.operators.duplicates import connected_components
+from building_analytics.operators.components import connected_components
 
 _SPAN = 10_000_000  # cell keys: lat_index * _SPAN + lon_index
 

@@ -1,8 +1,11 @@
 """Connected components against a brute-force union-find; models and clusters by their purpose."""
 
+import logging
+import random
+
 from pyspark.sql import functions as F
 
-from building_analytics.operators import duplicates, geo, modeling, reports
+from building_analytics.operators import components, duplicates, geo, modeling, reports
 from building_analytics.plans import jobs
 
 
@@ -25,12 +28,22 @@ def union_find_groups(pairs):
 def test_connected_components_chain_and_star(spark):
     edges = spark.createDataFrame([(i, i + 1) for i in range(1, 40)] + [(100, 101), (102, 100)], "src long, dst long")
     vertices = spark.createDataFrame([(i,) for i in list(range(1, 41)) + [100, 101, 102, 500]], "id long")
-    got = {r["id"]: r["label"] for r in duplicates.connected_components(vertices, edges).collect()}
+    got = {r["id"]: r["label"] for r in components.connected_components(vertices, edges).collect()}
     assert all(got[i] == 1 for i in range(1, 41))
     assert got[101] == got[102] == 100
     assert got[500] == 500
 
 
+def test_connected_components_long_chain_of_shuffled_ids(spark, caplog):
+    ids = list(range(2000))
+    random.Random(5).shuffle(ids)
+    edges = spark.createDataFrame(list(zip(ids, ids[1:])), "src long, dst long")
+    with caplog.at_level(logging.INFO, logger=components.__name__):
+        got = components.star_components(edges).collect()
+    assert len(got) == 2000 and {r["component"] for r in got} == {0}
+    assert len(caplog.records) <= 20
+
+
 def test_same_building_groups_brute_force(spark, odd):
     raw = jobs.house_records(spark, odd)
     got = {r["house_id"]: r["group_id"] for r in duplicates.same_building_groups(raw).collect()}
