@@ -91,6 +91,8 @@ def mark_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     maybe = flagged.filter("_maybe")
     best = F.struct("_length", F.col("_id").isNotNull(), F.bitwise_not("_id"), F.bitwise_not("_row").alias("row"), "_id")
     groups = maybe.groupBy("digest").agg(F.max(best).alias("best"), F.count(F.lit(1)).alias("group_size"))
+    # Checkpointed, both sides of the join are plain shuffles, of which adaptive execution splits a hot text.
+    groups = groups.checkpoint()
     compared = maybe.join(groups, "digest").select(
         "_id",
         F.col("best._id").alias("keep_id"),

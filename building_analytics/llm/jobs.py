@@ -13,7 +13,18 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from building_analytics.llm import exact_dedup, language_id, packing, secret_scan, simhash
+from building_analytics.llm import (
+    exact_dedup,
+    language_id,
+    packing,
+    page_text,
+    repeated_passages,
+    secret_scan,
+    sentencepiece_codec,
+    simhash,
+    url_rules,
+    vector_search,
+)
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -25,6 +36,22 @@ def tokenizer_file(name: str, tokenizer_dir: str | None = None) -> str:
     return os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], name)
 
 
+#: Urls to take and to leave: host (with its subdomains), start of the path, verdict.
+URL_RULES = [
+    ("org", "/", "allow"),
+    ("example.org", "/es/", "block"),
+    ("example.org", "/en/1", "block"),
+    ("com", "/fr/", "allow"),
+    ("com", "/de/", "block"),
+]
+
+
+def sentencepiece_ids(spark: SparkSession, folder: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """SentencePiece ids of every document, whether the original library agrees, and whether they decode to the text."""
+    encoded = sentencepiece_codec.encode(_table(spark, folder, "documents"), tokenizer_file("piece_bpe_32k.model", tokenizer_dir))
+    return encoded.select("doc_id", "token_ids", F.size("token_ids").alias("n_tokens"), "same_ids", "restored")
+
+
 def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Fingerprint and near-duplicate group of every document."""
     return simhash.near_duplicate_groups(_table(spark, folder, "documents"), shingle_words=4, max_bits=4)
@@ -35,6 +62,30 @@ def exact_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     return exact_dedup.mark_duplicates(_table(spark, folder, "documents"))
 
 
+def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Verdict of the url rules on every page."""
+    rules = spark.createDataFrame(URL_RULES, "host string, path string, verdict string")
+    return url_rules.judge_urls(_table(spark, folder, "pages"), rules)
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Main text of every page, and its number of characters."""
+    return page_text.extract(_table(spark, folder, "pages")).withColumn("n_chars", F.length("text").cast("bigint"))
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The five nearest other vectors of every fiftieth vector, by cosine."""
+    index = vector_search.build_index(_table(spark, folder, "embeddings"))
+    found = vector_search.nearest(index, index.filter(F.col("id") % 50 == 0), k=5)
+    return found.withColumnRenamed("id", "vec_id")
+
+
+def repeats_removed(spark: SparkSession, folder: str) -> DataFrame:
+    """For every document, words in all and removed as repeated passages, and a digest of the words that stay."""
+    cleaned = repeated_passages.remove_repeats(_table(spark, folder, "documents"), window=50)
+    return cleaned.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
+
+
 def packed_sequences(spark: SparkSession, folder: str, tokenizer_dir: str | None = None) -> DataFrame:
     """All documents as pieces of training sequences of at most 2048 tokens, with a checksum of each piece's ids."""
     pieces = packing.pack(_table(spark, folder, "documents"), tokenizer_file("word_bpe_49k.json", tokenizer_dir), capacity=2048)

@@ -36,7 +36,7 @@ from building_analytics.sources.tables import shared_dir
 
 SEED = 42
 #: Fingerprints of one trie node, or chunk of a node, that a task takes at most on average.
-CHUNK = 16384
+CHUNK = 65536
 #: Node pairs or leaf pairs that a task holds at once.
 FRONTIER = 1 << 18
 _LOWER = bytes(range(65)) + bytes(range(97, 123)) + bytes(range(91, 256))
@@ -259,7 +259,8 @@ def near_duplicate_groups(
     """
     shared_dir(docs.sparkSession)
     marked = fingerprints(docs, id_col, text_col, shingle_words).checkpoint()
-    named = _groups(marked, max_bits).select("_print", F.col("first._id").alias("component_id"))
+    # Checkpointed, both sides of the join are plain shuffles, of which adaptive execution splits a hot fingerprint.
+    named = _groups(marked, max_bits).select("_print", F.col("first._id").alias("component_id")).checkpoint()
     return marked.join(named, "_print").select(
         F.col("_id").alias(id_col), F.lpad(F.lower(F.hex("_print")), 16, "0").alias("fingerprint"), "component_id"
     )
