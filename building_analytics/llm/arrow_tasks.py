@@ -27,12 +27,19 @@ def slices(batch: pa.RecordBatch, text: str, rows: int = SLICE_ROWS, size: int =
         start = stop
 
 
-def map_slices(df: DataFrame, step: Callable[[pa.RecordBatch], pa.RecordBatch], schema: str | StructType, text: str = "text") -> DataFrame:
-    """Apply ``step`` to bounded slices of every partition of ``df``."""
+def map_slices(
+    df: DataFrame,
+    step: Callable[[pa.RecordBatch], pa.RecordBatch],
+    schema: str | StructType,
+    text: str = "text",
+    rows: int = SLICE_ROWS,
+    size: int = SLICE_BYTES,
+) -> DataFrame:
+    """Apply ``step`` to slices of every partition of ``df``, each of bounded rows and text bytes."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in slices(batch, text):
+            for part in slices(batch, text, rows, size):
                 yield step(part)
 
     return df.mapInArrow(run, schema)

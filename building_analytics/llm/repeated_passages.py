@@ -28,6 +28,8 @@ from building_analytics.sources.tables import work_path
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _INVERSE = np.uint64(pow(int(_BASE), -1, 1 << 64))
 _MIX = np.uint64(0xFF51AFD7ED558CCD)
+#: Every word takes about a hundred bytes while its windows are hashed.
+SLICE = {"rows": 2048, "size": 8 << 20}
 #: Stands for a missing id; such documents yield to all others and are no reason to remove anything.
 _LAST = (1 << 63) - 1
 
@@ -99,7 +101,7 @@ def _find_runs(source: DataFrame, window: int) -> DataFrame:
         columns += [pa.array(x.view(np.int64)) for x in (half, words)]
         return pa.RecordBatch.from_arrays(columns, ["id", "key", "start", "count", "half", "words"])
 
-    return map_slices(source, step, "id bigint, key bigint, start int, count int, half bigint, words bigint")
+    return map_slices(source, step, "id bigint, key bigint, start int, count int, half bigint, words bigint", **SLICE)
 
 
 def _single_windows(texts: DataFrame, window: int) -> DataFrame:
@@ -128,7 +130,7 @@ def _single_windows(texts: DataFrame, window: int) -> DataFrame:
         columns = [batch.column("id").take(taken), batch.column("key").take(taken), pa.array(place.astype(np.int32)), pa.array(hashes.view(np.int64))]
         return pa.RecordBatch.from_arrays(columns, ["id", "key", "start", "hash"])
 
-    return map_slices(texts, step, "id bigint, key bigint, start int, hash bigint")
+    return map_slices(texts, step, "id bigint, key bigint, start int, hash bigint", **SLICE)
 
 
 def _seen_before(rows: DataFrame, by: str) -> DataFrame:

@@ -27,7 +27,9 @@ MARK = "▁"
 #: Kinds of pieces in the protobuf.
 NORMAL, UNKNOWN, CONTROL, USER_DEFINED, UNUSED, BYTE = 1, 2, 3, 4, 5, 6
 #: Words encoded as one text; they are told apart again by their markers.
-WORDS_PER_CALL = 64
+WORDS_PER_TEXT = 64
+#: Texts handed to a library at once; their results are Python lists, many times the size of the ids.
+TEXTS_PER_CALL = 256
 COLUMNS = "token_ids array<int>, same_ids boolean, restored boolean"
 
 
@@ -87,9 +89,12 @@ class Codec:
     def _encode_words(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all words in a row, and the number of ids of each word."""
         marked = pc.binary_join_element_wise(MARK, words, "").to_pylist()
-        lines = ["".join(marked[i : i + WORDS_PER_CALL]) for i in range(0, len(marked), WORDS_PER_CALL)]
-        parts = [np.array(e.ids, np.int32) for e in self.words.encode_batch_fast(lines, add_special_tokens=False)]
-        ids = np.concatenate([np.empty(0, np.int32), *parts])
+        lines = ["".join(marked[i : i + WORDS_PER_TEXT]) for i in range(0, len(marked), WORDS_PER_TEXT)]
+        ids = [np.empty(0, np.int32)]
+        for at in range(0, len(lines), TEXTS_PER_CALL):
+            encoded = self.words.encode_batch_fast(lines[at : at + TEXTS_PER_CALL], add_special_tokens=False)
+            ids += [np.array(e.ids, np.int32) for e in encoded]
+        ids = np.concatenate(ids)
         return ids, np.diff(np.append(np.flatnonzero(self.begins[ids]), len(ids)))
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
@@ -114,8 +119,8 @@ class Codec:
         """The text of every list of ids; bytes that are not valid UTF-8 become replacement characters."""
         spelled = pa.ListArray.from_arrays(ids.offsets, self.spelled.take(ids.values))
         joined = pc.binary_join(spelled, b"")
-        texts = [t.decode(errors="replace") for t in joined.to_pylist()]
-        return pa.array([t[1:] if self.prefixed and t.startswith(" ") else t for t in texts], pa.string())
+        texts = (t.as_py().decode(errors="replace") for t in joined)
+        return pa.array((t[1:] if self.prefixed and t.startswith(" ") else t for t in texts), pa.string())
 
 
 def encode(docs: DataFrame, model_file: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -136,11 +141,14 @@ def encode(docs: DataFrame, model_file: str, id_col: str = "doc_id", text_col: s
         codec = Codec(shared.value)
         original = sentencepiece.SentencePieceProcessor(model_proto=shared.value)
         for batch in batches:
-            for part in slices(batch, "text", rows=8192, size=24 << 20):
+            for part in slices(batch, "text"):
                 texts = part.column("text")
                 ids = codec.encode(texts)
-                wanted = original.encode(pc.fill_null(texts, "").to_pylist(), num_threads=threads)
-                same = [np.array_equal(a.values, b) for a, b in zip(ids, wanted)]
+                same = []
+                for at in range(0, len(texts), TEXTS_PER_CALL):
+                    few = pc.fill_null(texts[at : at + TEXTS_PER_CALL], "").to_pylist()
+                    wanted = original.encode(few, num_threads=threads)
+                    same += [np.array_equal(a.values, b) for a, b in zip(ids[at : at + TEXTS_PER_CALL], wanted)]
                 restored = pc.equal(codec.decode(ids), pc.fill_null(texts, ""))
                 columns = [part.column("id"), ids, pa.array(same, pa.bool_()), restored]
                 yield pa.RecordBatch.from_arrays(columns, ["id", "token_ids", "same_ids", "restored"])
