@@ -33,23 +33,44 @@ END = 1
 #: Documents packed together.
 GROUP_ROWS = 1024
 #: Distinct words encoded in one call.
-WORDS_AT_ONCE = 20_000
+WORDS_AT_ONCE = 16_384
+#: Control character put between words that are encoded together.
+SEPARATOR = "\x01"
 PIECES = "doc_id {id}, start bigint, length bigint, token_ids binary, doc_tokens bigint, sequence_id bigint, offset bigint"
 
 
-def token_ids(texts: pa.Array, tokenizer: Tokenizer) -> list[np.ndarray]:
+def _encode_words(words: list[str], tokenizer: Tokenizer) -> list[list[int]]:
+    """Ids of each word. Many words are encoded as one text, between separators that are told apart by their id."""
+    mark = tokenizer.encode(SEPARATOR, add_special_tokens=False).ids
+    out = []
+    for at in range(0, len(words), WORDS_AT_ONCE):
+        group = words[at : at + WORDS_AT_ONCE]
+        lines = [f" {SEPARATOR} ".join([*group[i : i + 64], ""]) for i in range(0, len(group), 64)]
+        ids = np.array([x for e in tokenizer.encode_batch_fast(lines, add_special_tokens=False) for x in e.ids])
+        ends = np.flatnonzero(ids == mark[0]).tolist() if len(mark) == 1 else []
+        if len(ends) == len(group):
+            ids = ids.tolist()
+            out += [ids[a + 1 : b] for a, b in zip([-1, *ends], ends)]
+        else:  # a word holds the separator, or the tokenizer has no id for it
+            out += [e.ids for e in tokenizer.encode_batch_fast(group, add_special_tokens=False)]
+    return out
+
+
+def token_ids(texts: pa.Array, tokenizer: Tokenizer, tails: str = "") -> list[np.ndarray]:
     """Ids of every text (NULL: none), without special tokens.
 
     For tokenizers that never join characters across white space: distinct words
-    are encoded once and their ids put together.
+    are encoded once and their ids put together. ``tails`` names characters that the
+    tokenizer always cuts from the letters before them; with one of these at its
+    end, a word shares the ids of the word without it.
     """
     counts, codes, words = distinct_words(texts)
-    sizes, parts = np.zeros(len(words), np.int64), [np.empty(0, "<u4")]
-    for at in range(0, len(words), WORDS_AT_ONCE):
-        ids = [e.ids for e in tokenizer.encode_batch_fast(words[at : at + WORDS_AT_ONCE].to_pylist(), add_special_tokens=False)]
-        sizes[at : at + len(ids)] = [len(i) for i in ids]
-        parts.append(np.array([x for i in ids for x in i], dtype="<u4"))
-    flat = np.concatenate(parts)
+    cut = [(w[:-1], w[-1]) if w[-1] in tails and w[-2:-1].isalpha() else (w, "") for w in words.to_pylist()]
+    stems = list({stem: None for stem, _ in cut})
+    known = dict(zip(stems, _encode_words(stems, tokenizer)))
+    ends = {t: tokenizer.encode(t, add_special_tokens=False).ids for t in ["", *tails]}
+    sizes = np.array([len(known[stem]) + len(ends[tail]) for stem, tail in cut], dtype=np.int64)
+    flat = np.fromiter((x for stem, tail in cut for x in (*known[stem], *ends[tail])), "<u4", int(sizes.sum()))
     first = np.cumsum(sizes) - sizes
     lengths = sizes[codes]
     ends = np.cumsum(lengths)
@@ -116,7 +137,7 @@ def fill_windows(sizes: list[int], capacity: int) -> list[list[tuple[int, int, i
 
 
 def pack(
-    docs: DataFrame, tokenizer_file: str, capacity: int = 2048, id_col: str = "doc_id", text_col: str = "text"
+    docs: DataFrame, tokenizer_file: str, capacity: int = 2048, tails: str = "", id_col: str = "doc_id", text_col: str = "text"
 ) -> DataFrame:
     """Cut and pack all documents; one row per piece.
 
@@ -124,7 +145,7 @@ def pack(
     ``length``, ``token_ids`` (little-endian unsigned 32-bit), ``doc_tokens``,
     ``sequence_id`` and ``offset`` (place in the sequence, without gaps). A NULL or
     empty text is one piece with the end token alone. Repeated rows are packed as
-    often as they occur. Other columns are not read.
+    often as they occur. Other columns are not read. ``tails``: see ``token_ids``.
     """
     shared = docs.sparkSession.sparkContext.broadcast(_tokenizer_text(tokenizer_file))
     source = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text"))
@@ -136,7 +157,7 @@ def pack(
         sequence = TaskContext.get().partitionId() << 40
         for batch in batches:
             for part in slices(batch, "text"):
-                ids = token_ids(part.column("text"), tokenizer)
+                ids = token_ids(part.column("text"), tokenizer, tails)
                 for at in range(0, len(ids), GROUP_ROWS):
                     group = [np.append(x, np.uint32(END)) for x in ids[at : at + GROUP_ROWS]]
                     rows, used = _packed(group, capacity, sequence)

@@ -16,9 +16,10 @@ def tokenizer_file(tokenizer_dir):
     return f"{tokenizer_dir}/word_bpe_49k.json"
 
 
-def test_pieces_restore_the_documents(spark, tokenizer_file):
+@pytest.mark.parametrize("tails", ["", ".,"])
+def test_pieces_restore_the_documents(spark, tokenizer_file, tails):
     texts = [*odd_texts(), "<|endoftext|> a<|startoftext|>b", "it's  we'lĺ é", *[prose(i, 50 + i * 13) for i in range(120)]]
-    rows = packing.pack(documents(spark, texts, extra=("id", "start")), tokenizer_file, capacity=256).collect()
+    rows = packing.pack(documents(spark, texts, extra=("id", "start")), tokenizer_file, capacity=256, tails=tails).collect()
     tokenizer = Tokenizer.from_file(tokenizer_file)
     pieces, sequences = defaultdict(list), defaultdict(list)
     for r in rows:
