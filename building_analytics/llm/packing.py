@@ -18,6 +18,7 @@ from __future__ import annotations
 import heapq
 import os
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -56,6 +57,15 @@ def _encode_words(words: list[str], tokenizer: Tokenizer) -> list[list[int]]:
     return out
 
 
+def _letters_pass(tokenizer: Tokenizer) -> bool:
+    """Whether words of a-z reach the tokenizer's model unchanged, and A-Z in lower case."""
+    low = "abcdefghijklmnopqrstuvwxyz"
+    if not (tokenizer.normalizer and tokenizer.pre_tokenizer):
+        return False
+    same = {tokenizer.normalizer.normalize_str(x) for x in (low, low.upper())} == {low}
+    return same and [part for part, _ in tokenizer.pre_tokenizer.pre_tokenize_str(low)] == [low]
+
+
 def token_ids(texts: pa.Array, tokenizer: Tokenizer, tails: str = "") -> list[np.ndarray]:
     """Ids of every text (NULL: none), without special tokens.
 
@@ -66,11 +76,16 @@ def token_ids(texts: pa.Array, tokenizer: Tokenizer, tails: str = "") -> list[np
     """
     counts, codes, words = distinct_words(texts)
     cut = [(w[:-1], w[-1]) if w[-1] in tails and w[-2:-1].isalpha() else (w, "") for w in words.to_pylist()]
-    stems = list({stem: None for stem, _ in cut})
-    known = dict(zip(stems, _encode_words(stems, tokenizer)))
+    stems = dict.fromkeys(stem for stem, _ in cut)
+    if _letters_pass(tokenizer):
+        tokenize = tokenizer.model.tokenize
+        stems |= {w: [t.id for t in tokenize(w.lower())] for w in stems if w.isascii() and w.isalpha()}
+    rest = [w for w, ids in stems.items() if ids is None]
+    stems |= zip(rest, _encode_words(rest, tokenizer))
     ends = {t: tokenizer.encode(t, add_special_tokens=False).ids for t in ["", *tails]}
-    sizes = np.array([len(known[stem]) + len(ends[tail]) for stem, tail in cut], dtype=np.int64)
-    flat = np.fromiter((x for stem, tail in cut for x in (*known[stem], *ends[tail])), "<u4", int(sizes.sum()))
+    ids = [stems[stem] + ends[tail] if tail else stems[stem] for stem, tail in cut]
+    sizes = np.fromiter(map(len, ids), np.int64, len(ids))
+    flat = np.fromiter(chain.from_iterable(ids), "<u4", int(sizes.sum()))
     first = np.cumsum(sizes) - sizes
     lengths = sizes[codes]
     ends = np.cumsum(lengths)
