@@ -2,9 +2,8 @@
 
 The feed lands as Parquet files in a folder; ``read_feed`` turns the folder
 into a stream (optionally a few files per micro-batch). Redelivered copies
-are dropped with ``dropDuplicatesWithinWatermark``: copies are verbatim, so
-they share ``delivered_at``, and the watermark bounds the de-duplication
-state instead of keeping every id forever.
+are dropped by their delivery id, whose state is kept for the life of the query,
+so messages may arrive in any order and at any delay.
 
 Every query keeps its progress in a checkpoint folder and writes to a sink
 that is idempotent per micro-batch:
@@ -49,10 +48,14 @@ def read_feed(
     return reader.parquet(folder)
 
 
-def distinct_messages(feed: DataFrame, delay: str = "2 days") -> DataFrame:
-    """Messages with redelivered copies removed (state kept for ``delay`` of arrival time)."""
-    arrived = feed.withColumn("_arrived", F.col("delivered_at").cast("timestamp"))
-    return arrived.withWatermark("_arrived", delay).dropDuplicatesWithinWatermark(["delivery_id"]).drop("_arrived")
+def distinct_messages(feed: DataFrame) -> DataFrame:
+    """Messages with redelivered copies removed, however late a message arrives.
+
+    The query's state holds every delivery id seen, about a dozen bytes each, so no message is
+    taken for late and dropped. Long-running streams should keep it in the
+    RocksDB state store (``spark.sql.streaming.stateStore.providerClass``).
+    """
+    return feed.dropDuplicates(["delivery_id"])
 
 
 def _start(writer, checkpoint: str, interval: str | None, path: str | None = None) -> StreamingQuery:

@@ -44,6 +44,22 @@ def test_running_region_counts(spark, sf01):
     assert rows(tables.read_table(spark, f"{root}/t")) == rows(want)
 
 
+def test_messages_far_out_of_order_are_kept(spark, odd):
+    """Files in table order hold messages many days behind the newest one already seen."""
+    root = tables.work_path(spark, "test_stream_disorder")
+    feed = jobs.house_deliveries(spark, odd).withColumn("_row", F.monotonically_increasing_id())
+    total = feed.count()
+    for i in range(3):
+        part = feed.filter((F.col("_row") * 3 / total).cast("int") == i).drop("_row")
+        part.coalesce(1).write.mode("append").parquet(f"{root}/landing")
+    landed = lambda: stream.read_feed(spark, f"{root}/landing", max_files_per_trigger=1)
+    stream.ingest_deliveries(landed(), f"{root}/out", f"{root}/cp").awaitTermination()
+    want = changes.published_changes(changes.dedup_deliveries(jobs.house_deliveries(spark, odd)))
+    assert rows(spark.read.parquet(f"{root}/out")) == rows(want)
+    stream.running_counts(landed(), "region", f"{root}/counts", f"{root}/cp2").awaitTermination()
+    assert rows(tables.read_table(spark, f"{root}/counts")) == rows(reports.count_by(want, "region", name="changes"))
+
+
 def test_watermark_drops_late_changes(spark):
     root = tables.work_path(spark, "test_stream_windows")
     base = dt.datetime(2026, 1, 1)
