@@ -117,9 +117,8 @@ def run(
     if log_reports:
         stats = report["year_statistics"].first()
         log.info("mean construction year %s, median %s", stats["avg_year"], stats["median_year"])
-        for name in ("top_regions", "top_localities", "buildings_by_decade"):
+        for name in ("top_regions", "top_localities", "region_area_extremes_first", "buildings_by_decade"):
             _log_small(name, report[name])
-        log.info("region area extremes: %d rows", report["region_area_extremes_rows"].first()["pairs"])
 
     published = publish(clean_df)
     load = replace_table(published, target)

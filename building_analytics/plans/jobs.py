@@ -13,6 +13,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from building_analytics.functions import parsing
 from building_analytics.operators import changes, cleaning, duplicates, reports
@@ -34,19 +35,31 @@ DIFF_TO_DEFAULT = "2026-06-01 00:00:00"
 # ---------------------------------------------------------------- inputs
 
 
+def read_declared(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """Read a table after checking that it has every declared column in its declared type.
+
+    Without the check an absent column would read as NULL in every row.
+    """
+    found = {f.name: f.dataType for f in spark.read.parquet(path).schema}
+    wrong = [f"{f.name} is {found[f.name].simpleString() if f.name in found else 'absent'}" for f in schema if found.get(f.name) != f.dataType]
+    if wrong:
+        raise ValueError(f"{path} differs from the declared columns: {', '.join(wrong)}")
+    return spark.read.schema(schema).parquet(path)
+
+
 def house_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw registry, twelve declared text columns."""
-    return spark.read.schema(RAW_SCHEMA).parquet(f"{data_dir}/house_records.parquet")
+    return read_declared(spark, f"{data_dir}/house_records.parquet", RAW_SCHEMA)
 
 
 def house_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     """The registry change feed."""
-    return spark.read.schema(DELIVERY_SCHEMA).parquet(f"{data_dir}/house_deliveries.parquet")
+    return read_declared(spark, f"{data_dir}/house_deliveries.parquet", DELIVERY_SCHEMA)
 
 
 def source_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The delivered registry CSV files, one row per file."""
-    return spark.read.schema(SOURCE_FILE_SCHEMA).parquet(f"{data_dir}/source_files.parquet")
+    return read_declared(spark, f"{data_dir}/source_files.parquet", SOURCE_FILE_SCHEMA)
 
 
 def clean_registry(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -102,9 +115,10 @@ def input_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def schema_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Column names and types at the raw, clean and published stages."""
-    raw = house_records(spark, data_dir)
-    stages = [("raw", raw), ("clean", cleaning.clean(raw)), ("published", cleaning.publish(cleaning.clean(raw)))]
+    """Column names and types at the raw, clean and published stages; the raw ones are those of the table as it is."""
+    clean = cleaning.clean(spark.createDataFrame([], RAW_SCHEMA))
+    raw = spark.read.parquet(f"{data_dir}/house_records.parquet")
+    stages = [("raw", raw), ("clean", clean), ("published", cleaning.publish(clean))]
     rows = [
         (stage, i + 1, f.name, f.dataType.simpleString())
         for stage, df in stages

@@ -6,9 +6,9 @@ commas, doubled quotes and line breaks. Spark's CSV source binds a declared
 schema by position and takes one header for all files, so it cannot read such
 a folder correctly. Here every file is one row (``content`` bytes, as the
 ``binaryFile`` source or a table of delivered files provides it) and is
-parsed with built-in expressions only:
+parsed where it is read:
 
-1. ``decode`` with the charset chosen by the byte-order mark;
+1. the bytes are decoded with the charset chosen by the byte-order mark;
 2. ``regexp_extract_all`` with a quote-aware record pattern, which keeps line
    breaks inside quotes and skips blank lines;
 3. the header is the first record; the data records are exploded, and each
@@ -21,6 +21,7 @@ text; typing is the job of cleaning.
 
 from __future__ import annotations
 
+import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -42,22 +43,24 @@ def decode_utf16(content: Column, declared: Column | None = None) -> Column:
     Without a mark the text is little-endian unless ``declared`` says
     ``UTF-16BE``. The mark itself is not part of the text. Only complete
     two-byte code units are decoded, so a file cut off after an odd number of
-    bytes still reads up to its last whole character.
+    bytes still reads up to its last whole character. Damaged characters, such as
+    unpaired surrogates, become replacement characters.
     """
 
     def whole_units(b: Column) -> Column:
         return F.substring(b, 1, F.length(b) - F.length(b) % 2)
 
     mark = F.hex(F.substring(content, 1, 2))
-    body = whole_units(F.substring(content, 3, 2147483645))
-    whole = whole_units(content)
-    big_declared = F.upper(declared) == F.lit("UTF-16BE") if declared is not None else F.lit(False)
-    return (
-        F.when(mark == "FFFE", F.decode(body, "UTF-16LE"))
-        .when(mark == "FEFF", F.decode(body, "UTF-16BE"))
-        .when(big_declared, F.decode(whole, "UTF-16BE"))
-        .otherwise(F.decode(whole, "UTF-16LE"))
-    )
+    marked = mark.isin("FFFE", "FEFF")
+    big = F.upper(declared) == F.lit("UTF-16BE") if declared is not None else F.lit(False)
+    charset = F.when((mark == "FEFF") | (~marked & big), "utf-16-be").otherwise("utf-16-le")
+    return _decoded(whole_units(F.when(marked, F.substring(content, 3, 2147483645)).otherwise(content)), charset)
+
+
+@F.pandas_udf(T.StringType())
+def _decoded(content: pd.Series, charset: pd.Series) -> pd.Series:
+    """Text of each file. Spark's own ``decode`` fails the whole read on one damaged character."""
+    return pd.Series([None if c is None else bytes(c).decode(name, errors="replace") for c, name in zip(content, charset)], dtype=object)
 
 
 def split_records(text: Column) -> Column:

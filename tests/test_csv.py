@@ -147,3 +147,11 @@ def test_spark_reader_refuses_a_disagreeing_header(spark):
         fh.write(utf16(",".join(cols) + "\n" + ",".join(["1"] * 12) + "\n", "le"))
     with pytest.raises(Exception):
         csv_files.read_csv(spark, folder).collect()
+
+
+def test_damaged_character_costs_no_row(spark):
+    """Made-up file with an unpaired surrogate in one field."""
+    text = "house_id,region\n1,good\n2,bad".encode("utf-16-le") + b"\x00\xd8" + "x\n3,good\n".encode("utf-16-le")
+    files = spark.createDataFrame([(1, bytearray(text), "UTF-16LE")], "file_id bigint, content binary, encoding string")
+    rows = csv_files.parse_records(files, columns=["house_id", "region"]).orderBy("record_number").collect()
+    assert [(r["house_id"], r["region"]) for r in rows] == [("1", "good"), ("2", "bad\ufffdx"), ("3", "good")]

@@ -6,7 +6,7 @@ import pytest
 
 from building_analytics.plans import jobs
 
-INPUTS = {"house_records", "house_deliveries", "source_files", "clean_registry", "published_registry", "stored_registry"}
+INPUTS = {"house_records", "house_deliveries", "source_files", "clean_registry", "published_registry", "stored_registry", "read_declared"}
 NAMES = sorted(
     name
     for name, fn in inspect.getmembers(jobs, inspect.isfunction)
