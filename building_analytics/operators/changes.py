@@ -37,18 +37,19 @@ def dedup_deliveries(deliveries: DataFrame) -> DataFrame:
     return deliveries.dropDuplicates(["delivery_id"])
 
 
-def messages(deliveries: DataFrame) -> DataFrame:
-    """Applicable messages: distinct, with a readable house id and a known operation.
+def applicable(deliveries: DataFrame) -> DataFrame:
+    """Messages with a readable house id and a known operation, redelivered copies included.
 
     Adds ``house`` (the integer reading of ``house_id``) and ``op_kind`` (the
     lower-cased operation).
     """
-    return (
-        dedup_deliveries(deliveries)
-        .withColumn("house", read_house_id("house_id"))
-        .withColumn("op_kind", F.lower("op"))
-        .filter(F.col("house").isNotNull() & F.col("op_kind").isin(*OPS))
-    )
+    read = deliveries.withColumn("house", read_house_id("house_id")).withColumn("op_kind", F.lower("op"))
+    return read.filter(F.col("house").isNotNull() & F.col("op_kind").isin(*OPS))
+
+
+def messages(deliveries: DataFrame) -> DataFrame:
+    """``applicable`` messages, each once."""
+    return applicable(dedup_deliveries(deliveries))
 
 
 def _winner_struct() -> Column:
@@ -64,7 +65,8 @@ def winners(msgs: DataFrame) -> DataFrame:
     """The winning message per house: latest ``changed_at``, then largest ``delivery_id``.
 
     Output columns: ``house``, ``changed_at``, ``delivery_id``, ``op_kind`` and
-    the eleven fields. Accepts the output of ``messages`` or earlier
+    the eleven fields. Copies of a message do not change the result, so they need
+    not be removed first. Accepts the output of ``applicable`` or earlier
     ``winners`` results (or a union of them), so winners can be merged
     incrementally.
     """
@@ -99,7 +101,7 @@ def apply_winners(registry: DataFrame, win: DataFrame) -> DataFrame:
 
 def upsert_registry(registry: DataFrame, deliveries: DataFrame) -> DataFrame:
     """Merge the whole change feed into the registry (latest change per house wins)."""
-    return apply_winners(registry, winners(messages(deliveries)))
+    return apply_winners(registry, winners(applicable(deliveries)))
 
 
 def registry_as_of(registry: DataFrame, deliveries: DataFrame, as_of: _dt.datetime | str) -> DataFrame:
@@ -112,25 +114,15 @@ def registry_as_of(registry: DataFrame, deliveries: DataFrame, as_of: _dt.dateti
 def snapshot_diff(before: DataFrame, after: DataFrame) -> DataFrame:
     """Houses added, removed or changed between two registry snapshots.
 
-    Each snapshot is reduced to counts of distinct (house, fields) rows, and
-    the two count tables are compared with a full outer join using NULL-safe
-    equality, so a house's rows are compared as multisets without ever
-    gathering one house's rows in one place.
+    Rows of both snapshots are counted together per distinct (house, fields), so a
+    house's rows are compared as multisets without ever gathering one house's
+    rows in one place.
     """
     keys = ["house_id", *FIELD_COLUMNS]
-    c1 = before.filter(F.col("house_id").isNotNull()).groupBy(*keys).agg(F.count(F.lit(1)).alias("n1"))
-    c2 = after.filter(F.col("house_id").isNotNull()).groupBy(*keys).agg(F.count(F.lit(1)).alias("n2"))
-    c2 = c2.select(*[F.col(k).alias(f"_r_{k}") for k in keys], "n2")
-    cond = None
-    for k in keys:
-        e = F.col(k).eqNullSafe(F.col(f"_r_{k}"))
-        cond = e if cond is None else cond & e
-    j = c1.join(c2, cond, "full")
-    per_house = j.select(
-        F.coalesce(F.col("house_id"), F.col("_r_house_id")).alias("house_id"),
-        F.coalesce(F.col("n1"), F.lit(0)).alias("n1"),
-        F.coalesce(F.col("n2"), F.lit(0)).alias("n2"),
-    ).groupBy("house_id").agg(
+    sides = [df.select(*keys, F.lit(n1).alias("n1"), F.lit(1 - n1).alias("n2")) for df, n1 in ((before, 1), (after, 0))]
+    rows = sides[0].unionByName(sides[1]).filter(F.col("house_id").isNotNull())
+    counted = rows.groupBy(*keys).agg(F.sum("n1").alias("n1"), F.sum("n2").alias("n2"))
+    per_house = counted.groupBy("house_id").agg(
         F.sum("n1").alias("rows1"),
         F.sum("n2").alias("rows2"),
         F.count_if(F.col("n1") != F.col("n2")).alias("differing"),
@@ -157,7 +149,7 @@ def diff_between(
     """
     stamp = deliveries.schema["delivered_at"].dataType
     window = (F.col("delivered_at") > F.lit(t1).cast(stamp)) & (F.col("delivered_at") <= F.lit(t2).cast(stamp))
-    candidates = messages(deliveries.filter(window).select("delivery_id", "house_id", "op")).select("house").distinct()
+    candidates = applicable(deliveries.filter(window).select("delivery_id", "house_id", "op")).select("house").distinct()
     reg = registry.withColumn("house", read_house_id("house_id")).join(candidates, "house", "left_semi").drop("house")
     feed = deliveries.withColumn("house", read_house_id("house_id")).join(candidates, "house", "left_semi").drop("house")
     return snapshot_diff(registry_as_of(reg, feed, t1), registry_as_of(reg, feed, t2))

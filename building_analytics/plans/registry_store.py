@@ -62,13 +62,13 @@ class RegistryStore:
         """Current winning message per house (none before the first merge)."""
         layered = tables.read_layers(self.spark, self.winners_path)
         if layered is None:
-            return changes.winners(changes.messages(self.spark.createDataFrame([], DELIVERY_SCHEMA)))
+            return changes.winners(changes.applicable(self.spark.createDataFrame([], DELIVERY_SCHEMA)))
         return changes.winners(layered)
 
     def merge(self, deliveries: DataFrame, batch_id: int | None = None) -> dict:
         """Merge change messages (raw feed rows) into the registry and commit them as a delta."""
         msgs = changes.messages(deliveries)
-        load = tables.replace_table(changes.winners(msgs), self.winners_path, order_by=None, kind="delta")
+        load = tables.replace_table(changes.winners(changes.applicable(deliveries)), self.winners_path, order_by=None, kind="delta")
         applied = msgs.select("delivery_id", F.lit(load["version"]).alias("version"), F.lit(batch_id).cast("bigint").alias("batch_id"))
         applied.write.mode("append").parquet(self.applied_path)
         log.info("registry %s: merged batch %s, %d houses changed", self.root, batch_id, load["rows"])
@@ -77,8 +77,12 @@ class RegistryStore:
         return load
 
     def compact(self) -> dict:
-        """Fold the full version and its deltas into one new full version of the winners."""
-        return tables.replace_table(self.winners(), self.winners_path, order_by=None, kind="full")
+        """Fold the full version and its deltas into one new full version of the winners.
+
+        A delta that another writer commits meanwhile is not covered by the new version and stays in use.
+        """
+        covered = tables.committed_versions(self.spark, self.winners_path)
+        return tables.replace_table(self.winners(), self.winners_path, order_by=None, kind="full", covers=covered)
 
     def read(self) -> DataFrame:
         """The registry now: base rows with every house's winner applied."""

@@ -28,7 +28,6 @@ from __future__ import annotations
 import datetime as _dt
 import json
 import logging
-import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -41,10 +40,10 @@ def shared_dir(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
     The folder also becomes the SparkContext's checkpoint directory if none is
-    set yet, so ``DataFrame.checkpoint`` writes there. When the setting is
-    absent and Spark runs with a local master (a single machine, as in
-    tests), a fresh temporary folder is created and registered instead. On a
-    cluster the setting is required.
+    set yet, so ``DataFrame.checkpoint`` writes there. Without the setting, a new
+    folder under Hadoop's temporary directory on the default file system is
+    used. If that file system is a machine's own disk and the executors run
+    elsewhere, the setting is required.
     """
     sc = spark.sparkContext
     configured = spark.conf.get("spark.checkpoint.dir", None)
@@ -53,11 +52,13 @@ def shared_dir(spark: SparkSession) -> str:
     base = configured or sc.getCheckpointDir()
     if base:
         return base.rstrip("/")
-    if spark.sparkContext.master.startswith("local"):
-        base = tempfile.mkdtemp(prefix="building-analytics-")
-        spark.sparkContext.setCheckpointDir(base)
-        return spark.sparkContext.getCheckpointDir().rstrip("/")
-    raise RuntimeError("set spark.checkpoint.dir to a folder shared by all executors")
+    conf = sc._jsc.hadoopConfiguration()
+    files = sc._jvm.org.apache.hadoop.fs.FileSystem.get(conf)
+    if files.getScheme() == "file" and not sc._jsc.sc().isLocal():
+        raise RuntimeError("set spark.checkpoint.dir to a folder shared by all executors")
+    folder = sc._jvm.org.apache.hadoop.fs.Path(conf.get("hadoop.tmp.dir"), f"building-analytics-{uuid.uuid4().hex[:12]}")
+    sc.setCheckpointDir(files.makeQualified(folder).toString())
+    return sc.getCheckpointDir().rstrip("/")
 
 
 def work_path(spark: SparkSession, name: str) -> str:
@@ -87,9 +88,10 @@ def version_kind(version: str) -> str:
     return version.rsplit("-", 1)[-1]
 
 
-def _write_marker(spark: SparkSession, folder: str, version: str, rows: int | None) -> None:
+def _write_marker(spark: SparkSession, folder: str, version: str, rows: int | None, covers: list[str] | None = None) -> None:
     """Write a small JSON marker file atomically: write a hidden file, then rename it."""
-    body = json.dumps({"version": version, "rows": rows, "written_at": _dt.datetime.now(_dt.timezone.utc).isoformat()})
+    written = _dt.datetime.now(_dt.timezone.utc).isoformat()
+    body = json.dumps({"version": version, "rows": rows, "written_at": written, "covers": covers or []})
     fs, final = _fs(spark, f"{folder}/{version}.json")
     _, hidden = _fs(spark, f"{folder}/.{version}.json.{uuid.uuid4().hex[:8]}")
     out = fs.create(hidden, False)
@@ -107,14 +109,14 @@ def _marker_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(n[: -len(".json")] for n in names if n.endswith(".json") and not n.startswith("."))
 
 
-def _marker_rows(spark: SparkSession, folder: str, version: str) -> int | None:
+def _marker(spark: SparkSession, folder: str, version: str) -> dict:
     fs, hpath = _fs(spark, f"{folder}/{version}.json")
     stream = fs.open(hpath)
     try:
         reader = spark.sparkContext._jvm.java.io.BufferedReader(
             spark.sparkContext._jvm.java.io.InputStreamReader(stream, "UTF-8")
         )
-        return json.loads(reader.readLine())["rows"]
+        return json.loads(reader.readLine())
     finally:
         stream.close()
 
@@ -139,7 +141,7 @@ def current_version(spark: SparkSession, root: str) -> str | None:
 def committed_rows(spark: SparkSession, root: str, version: str | None = None) -> int | None:
     """Row count recorded when ``version`` (default: the current one) was committed."""
     version = version or current_version(spark, root)
-    return None if version is None else _marker_rows(spark, f"{root}/committed", version)
+    return None if version is None else _marker(spark, f"{root}/committed", version)["rows"]
 
 
 def replace_table(
@@ -148,6 +150,7 @@ def replace_table(
     order_by: str | None = "house_id",
     tiebreak: list[str] | None = None,
     kind: str = "full",
+    covers: list[str] | None = None,
 ) -> dict:
     """Replace the stored table at ``root`` with ``df`` as a whole, rows ordered by ``order_by``.
 
@@ -162,10 +165,12 @@ def replace_table(
 
     With ``kind="delta"`` the version holds changes to be layered on the
     latest full version (see ``read_layers``) instead of the whole table.
+    ``covers`` lists the earlier versions that a full version replaces, by default all committed so far.
 
     Returns ``{"version", "path", "rows", "previous_incomplete"}``.
     """
     spark = df.sparkSession
+    covers = committed_versions(spark, root) if covers is None else covers
     previous_incomplete = incomplete_loads(spark, root)
     if previous_incomplete:
         log.warning("stored table %s has incomplete loads %s; replacing it as a whole", root, previous_incomplete)
@@ -181,7 +186,7 @@ def replace_table(
     observed = ordered.observe(observation, F.count(F.lit(1)).alias("rows"))
     observed.write.mode("errorifexists").parquet(path)
     rows = observation.get["rows"]
-    _write_marker(spark, f"{root}/committed", version, rows)
+    _write_marker(spark, f"{root}/committed", version, rows, covers if kind == "full" else None)
     log.info("stored table %s: version %s with %d rows", root, version, rows)
     return {"version": version, "path": path, "rows": rows, "previous_incomplete": previous_incomplete}
 
@@ -195,14 +200,17 @@ def read_table(spark: SparkSession, root: str) -> DataFrame:
 
 
 def layers(spark: SparkSession, root: str) -> list[str]:
-    """Committed versions from the newest full one on, oldest first."""
+    """The newest full version and every committed delta that it does not cover, oldest first."""
     versions = committed_versions(spark, root)
-    fulls = [i for i, v in enumerate(versions) if version_kind(v) == "full"]
-    return versions[fulls[-1]:] if fulls else versions
+    fulls = [v for v in versions if version_kind(v) == "full"]
+    if not fulls:
+        return versions
+    covered = set(_marker(spark, f"{root}/committed", fulls[-1])["covers"])
+    return [v for v in versions if v == fulls[-1] or version_kind(v) == "delta" and v not in covered]
 
 
 def read_layers(spark: SparkSession, root: str) -> DataFrame | None:
-    """Rows of the newest full version and of every delta committed after it; None if none."""
+    """Rows of the newest full version and of every delta it does not cover; None if none."""
     names = layers(spark, root)
     if not names:
         return None

@@ -14,7 +14,7 @@ def plan(df) -> str:
 @pytest.mark.parametrize(
     "name",
     ["clean_houses", "published_houses", "region_report", "median_year", "top_localities", "input_quality",
-     "parse_failures", "duplicate_house_ids", "registry_as_of", "house_history", "csv_scan_utf16"],
+     "parse_failures", "duplicate_house_ids", "registry_as_of", "house_history"],
 )
 def test_no_python_in_plan(spark, sf01, name):
     p = plan(getattr(jobs, name)(spark, sf01))

@@ -73,3 +73,16 @@ def test_jdbc_round_trip_keeps_negatives(spark):
     assert tables.jdbc_row_count(spark, url, "REGISTRY") == 1
     back = {k.lower(): v for k, v in tables.read_jdbc(spark, url, "REGISTRY").first().asDict().items()}
     assert back["house_id"] == -5 and back["population"] == -3 and len(back["description"]) == 20000
+
+
+def test_delta_committed_during_a_compaction_stays(spark):
+    """The delta is named before the new full version but was not part of what that version was built from."""
+    root = tables.work_path(spark, "test_compaction")
+    write = lambda ids, **kw: tables.replace_table(spark.createDataFrame([(i,) for i in ids], "house_id int"), root, order_by=None, **kw)
+    write([1])
+    write([2], kind="delta")
+    covered = tables.committed_versions(spark, root)
+    late = write([3], kind="delta")
+    write([1, 2], covers=covered)
+    assert sorted(r[0] for r in tables.read_layers(spark, root).collect()) == [1, 2, 3]
+    assert late["version"] in tables.layers(spark, root)
