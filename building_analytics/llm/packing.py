@@ -19,6 +19,7 @@ import heapq
 import os
 from collections.abc import Iterator
 from itertools import chain
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -76,10 +77,13 @@ def token_ids(texts: pa.Array, tokenizer: Tokenizer, tails: str = "") -> list[np
     """
     counts, codes, words = distinct_words(texts)
     cut = [(w[:-1], w[-1]) if w[-1] in tails and w[-2:-1].isalpha() else (w, "") for w in words.to_pylist()]
+    plain = _letters_pass(tokenizer)
+    if plain:
+        cut = [(stem.lower(), tail) if stem.isascii() else (stem, tail) for stem, tail in cut]
     stems = dict.fromkeys(stem for stem, _ in cut)
-    if _letters_pass(tokenizer):
+    if plain:
         tokenize = tokenizer.model.tokenize
-        stems |= {w: [t.id for t in tokenize(w.lower())] for w in stems if w.isascii() and w.isalpha()}
+        stems |= {w: [t.id for t in tokenize(w)] for w in stems if w.isascii() and w.isalpha()}
     rest = [w for w, ids in stems.items() if ids is None]
     stems |= zip(rest, _encode_words(rest, tokenizer))
     ends = {t: tokenizer.encode(t, add_special_tokens=False).ids for t in ["", *tails]}
@@ -116,7 +120,7 @@ def difference(sizes: list[int], windows: int) -> list[list[int]]:
             padded = [*a, *[(0, [])] * free]
             other = [*[(0, [])] * (windows - len(b)), *reversed(b)]
             merged = [(x + y, i + j) for (x, i), (y, j) in zip(padded, other)]
-        merged.sort(key=lambda w: -w[0])
+        merged.sort(key=itemgetter(0), reverse=True)
         base = merged[-1][0] if len(merged) == windows else 0
         heapq.heappush(heap, (base - merged[0][0], tie := tie + 1, merged))
     return [items for _, items in heap[0][2]] if heap else []
