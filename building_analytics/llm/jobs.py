@@ -88,7 +88,7 @@ def repeats_removed(spark: SparkSession, folder: str) -> DataFrame:
 
 def packed_sequences(spark: SparkSession, folder: str, tokenizer_dir: str | None = None) -> DataFrame:
     """All documents as pieces of training sequences of at most 2048 tokens, with a checksum of each piece's ids."""
-    pieces = packing.pack(_table(spark, folder, "documents"), tokenizer_file("word_bpe_49k.json", tokenizer_dir), capacity=2048, tails=".,")
+    pieces = packing.pack(_table(spark, folder, "documents"), tokenizer_file("word_bpe_49k.json", tokenizer_dir), capacity=2048, tails=packing.PUNCTUATION)
     return pieces.select(
         "doc_id", "start", "length", F.crc32("token_ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset"
     )

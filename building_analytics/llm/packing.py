@@ -17,12 +17,15 @@ from __future__ import annotations
 
 import heapq
 import os
+import re
 from collections.abc import Iterator
 from itertools import chain
 from operator import itemgetter
+from string import ascii_uppercase, punctuation
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -36,6 +39,8 @@ END = 1
 GROUP_ROWS = 1024
 #: Distinct words encoded in one call.
 WORDS_AT_ONCE = 16_384
+#: ASCII punctuation that never belongs to a word; an apostrophe may (``don't``).
+PUNCTUATION = punctuation.replace("'", "")
 #: Control character put between words that are encoded together.
 SEPARATOR = "\x01"
 PIECES = "doc_id {id}, start bigint, length bigint, token_ids binary, doc_tokens bigint, sequence_id bigint, offset bigint"
@@ -58,13 +63,23 @@ def _encode_words(words: list[str], tokenizer: Tokenizer) -> list[list[int]]:
     return out
 
 
-def _letters_pass(tokenizer: Tokenizer) -> bool:
-    """Whether words of a-z reach the tokenizer's model unchanged, and A-Z in lower case."""
-    low = "abcdefghijklmnopqrstuvwxyz"
+def _letters(tokenizer: Tokenizer) -> dict[int, str]:
+    """Latin letters with what the tokenizer's model gets for them; empty if words don't reach the model letter by letter."""
     if not (tokenizer.normalizer and tokenizer.pre_tokenizer):
-        return False
-    same = {tokenizer.normalizer.normalize_str(x) for x in (low, low.upper())} == {low}
-    return same and [part for part, _ in tokenizer.pre_tokenizer.pre_tokenize_str(low)] == [low]
+        return {}
+    seen = lambda text: [part for part, _ in tokenizer.pre_tokenizer.pre_tokenize_str(tokenizer.normalizer.normalize_str(text))]
+    parts = {c: seen(chr(c)) for c in range(0x250) if chr(c).isalpha()}
+    letters = {c: part[0] for c, part in parts.items() if len(part) == 1}
+    word = "".join(map(chr, letters))
+    return letters if seen(word) == [word.translate(letters)] else {}
+
+
+def _joined(flat: np.ndarray, sizes: np.ndarray, codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The stretches of ``flat`` (of the given sizes) that ``codes`` names, one after another, and their sizes."""
+    lengths = sizes[codes]
+    ends = np.cumsum(lengths)
+    shift = (np.cumsum(sizes) - sizes)[codes] - (ends - lengths)
+    return flat[np.repeat(shift, lengths) + np.arange(ends[-1] if len(ends) else 0)], lengths
 
 
 def token_ids(texts: pa.Array, tokenizer: Tokenizer, tails: str = "") -> list[np.ndarray]:
@@ -72,30 +87,33 @@ def token_ids(texts: pa.Array, tokenizer: Tokenizer, tails: str = "") -> list[np
 
     For tokenizers that never join characters across white space: distinct words
     are encoded once and their ids put together. ``tails`` names characters that the
-    tokenizer always cuts from the letters before them; with one of these at its
-    end, a word shares the ids of the word without it.
+    tokenizer always cuts, as one run, from the letters before them; words that end
+    in such a run share the ids of the word without it.
     """
+    letters = _letters(tokenizer)
+    if letters and all(letters.get(ord(c)) == letters.get(ord(c.lower())) for c in ascii_uppercase):
+        texts = pc.ascii_lower(texts)
     counts, codes, words = distinct_words(texts)
-    cut = [(w[:-1], w[-1]) if w[-1] in tails and w[-2:-1].isalpha() else (w, "") for w in words.to_pylist()]
-    plain = _letters_pass(tokenizer)
-    if plain:
-        cut = [(stem.lower(), tail) if stem.isascii() else (stem, tail) for stem, tail in cut]
-    stems = dict.fromkeys(stem for stem, _ in cut)
-    if plain:
-        tokenize = tokenizer.model.tokenize
-        stems |= {w: [t.id for t in tokenize(w)] for w in stems if w.isascii() and w.isalpha()}
-    rest = [w for w, ids in stems.items() if ids is None]
-    stems |= zip(rest, _encode_words(rest, tokenizer))
-    ends = {t: tokenizer.encode(t, add_special_tokens=False).ids for t in ["", *tails]}
-    ids = [stems[stem] + ends[tail] if tail else stems[stem] for stem, tail in cut]
+    end = f"[{re.escape(tails)}]*" if tails else ""
+    # Any letters but one: in lower case, İ ends in a mark that joins the run after it.
+    cut = pc.extract_regex(words, rf"^(?P<stem>[^\P{{L}}İ]+)(?P<tail>{end})$")
+    stems = pc.if_else(cut.is_valid(), pc.struct_field(cut, "stem"), words).dictionary_encode()
+    ends = pc.if_else(cut.is_valid(), pc.struct_field(cut, "tail"), "").dictionary_encode()
+
+    known, tokenize = set(map(chr, letters)), tokenizer.model.tokenize
+    ids = [[t.id for t in tokenize(w.translate(letters))] if w and known.issuperset(w) else None for w in stems.dictionary.to_pylist()]
+    rest = [i for i, found in enumerate(ids) if found is None]
+    for i, found in zip(rest, _encode_words(stems.dictionary.take(pa.array(rest, pa.int64())).to_pylist(), tokenizer)):
+        ids[i] = found
+    ids += _encode_words(ends.dictionary.to_pylist(), tokenizer)
+
     sizes = np.fromiter(map(len, ids), np.int64, len(ids))
     flat = np.fromiter(chain.from_iterable(ids), "<u4", int(sizes.sum()))
-    first = np.cumsum(sizes) - sizes
-    lengths = sizes[codes]
-    ends = np.cumsum(lengths)
-    stream = flat[np.repeat(first[codes] - (ends - lengths), lengths) + np.arange(ends[-1] if len(ends) else 0)]
-    word_ends = np.cumsum(counts)
-    return np.split(stream, np.concatenate([[0], ends])[word_ends[:-1]]) if len(counts) else []
+    parts = np.stack([stems.indices.to_numpy(), ends.indices.to_numpy() + len(stems.dictionary)], axis=1)
+    flat, sizes = _joined(flat, sizes, parts.ravel())
+    stream, lengths = _joined(flat, sizes.reshape(-1, 2).sum(axis=1), codes)
+    starts = np.concatenate([[0], np.cumsum(lengths)])
+    return np.split(stream, starts[np.cumsum(counts)[:-1]]) if len(counts) else []
 
 
 def difference(sizes: list[int], windows: int) -> list[list[int]]:

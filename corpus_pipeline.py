@@ -35,7 +35,7 @@ def redact_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFra
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Tokenise the documents and pack them into sequences of at most 2048 tokens."""
-    return packing.pack(docs, jobs.tokenizer_file("word_bpe_49k.json"), capacity=2048, tails=".,")
+    return packing.pack(docs, jobs.tokenizer_file("word_bpe_49k.json"), capacity=2048, tails=packing.PUNCTUATION)
 
 
 STAGES = [

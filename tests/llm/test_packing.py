@@ -16,9 +16,9 @@ def tokenizer_file(tokenizer_dir):
     return f"{tokenizer_dir}/word_bpe_49k.json"
 
 
-@pytest.mark.parametrize("tails", ["", ".,"])
+@pytest.mark.parametrize("tails", ["", ".,", packing.PUNCTUATION])
 def test_pieces_restore_the_documents(spark, tokenizer_file, tails):
-    texts = [*odd_texts(), "<|endoftext|> a<|startoftext|>b", "it's  we'lĺ é", *[prose(i, 50 + i * 13) for i in range(120)]]
+    texts = [*odd_texts(), "<|endoftext|> a<|startoftext|>b", "it's  we'll", "Éİ, DON'T! ŉ... Σς?! İ&&& k\u0308,", *[prose(i, 50 + i * 13) for i in range(120)]]
     rows = packing.pack(documents(spark, texts, extra=("id", "start")), tokenizer_file, capacity=256, tails=tails).collect()
     tokenizer = Tokenizer.from_file(tokenizer_file)
     pieces, sequences = defaultdict(list), defaultdict(list)
