@@ -33,12 +33,14 @@ def repeated_rows(raw: DataFrame) -> DataFrame:
 def duplicate_ids(raw: DataFrame) -> DataFrame:
     """Ids carried by two or more raw rows: row count and number of distinct rows.
 
-    Two aggregations: rows are first counted per (id, whole row), then per id.
-    Both aggregate partially inside each task, so neither a reused id nor a
-    row with many copies concentrates raw rows in one task.
+    Two aggregations: rows are first counted per (id, SHA-256 of the whole row),
+    then per id, so long descriptions are never shuffled. Both aggregate partially
+    inside each task, so neither a reused id nor a row with many copies
+    concentrates raw rows in one task.
     """
-    keyed = raw.select(read_house_id("house_id").alias("_id"), *REGISTRY_COLUMNS).filter(F.col("_id").isNotNull())
-    per_row = keyed.groupBy("_id", *REGISTRY_COLUMNS).agg(F.count(F.lit(1)).alias("_n"))
+    digest = F.unhex(F.sha2(F.to_json(F.struct(*REGISTRY_COLUMNS)), 256))
+    keyed = raw.select(read_house_id("house_id").alias("_id"), digest.alias("_row")).filter(F.col("_id").isNotNull())
+    per_row = keyed.groupBy("_id", "_row").agg(F.count(F.lit(1)).alias("_n"))
     per_id = per_row.groupBy("_id").agg(
         F.sum("_n").cast("bigint").alias("row_count"),
         F.count(F.lit(1)).alias("distinct_rows"),

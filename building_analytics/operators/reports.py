@@ -22,8 +22,11 @@ from pyspark.sql import functions as F
 from building_analytics.functions.parsing import decade, is_valid_year
 from building_analytics.functions.text import name_key
 from building_analytics.operators.ordered import count_before_in_group
+from building_analytics.sources.tables import shared_dir
 
 YEAR = "maintenance_year_int"
+#: Most groups whose bounds are sent to every executor (some tens of MB).
+BROADCAST_GROUPS = 500_000
 
 
 def row_count(df: DataFrame, name: str = "rows") -> DataFrame:
@@ -179,17 +182,20 @@ def area_bounds(df: DataFrame, by: str = "region", value: str = "square") -> Dat
 def rows_at_extreme(df: DataFrame, which: str, by: str = "region", value: str = "square", label: str = "full_address") -> DataFrame:
     """Every row whose value equals its group's minimum (``which='min'``) or maximum.
 
-    All ties and repeats are kept. The per-group bound is a one-row-per-group
-    aggregate joined back on (group, value). Adaptive execution sees the
-    aggregate's real size and broadcasts it when small, else it stays a
+    All ties and repeats are kept. The bounds, one row per group, are
+    checkpointed and counted: up to ``BROADCAST_GROUPS`` of them are broadcast, so
+    the rows themselves are not shuffled. More of them meet the rows in a
     sort-merge join whose skewed partitions adaptive execution splits.
     """
+    shared_dir(df.sparkSession)
     fn = F.min if which == "min" else F.max
     name = f"{which}_square"
-    bounds = df.groupBy(by).agg(fn(value).alias(name)).filter(F.col(name).isNotNull())
+    bounds = df.groupBy(F.col(by).alias("_group")).agg(fn(value).alias(name)).filter(F.col(name).isNotNull()).checkpoint()
+    if bounds.count() <= BROADCAST_GROUPS:
+        bounds = F.broadcast(bounds)
     rows = df.select(by, label, value).filter(F.col(value).isNotNull())
-    joined = rows.join(bounds, (rows[by] == bounds[by]) & (rows[value] == bounds[name]), "inner")
-    return joined.select(rows[by].alias(by), rows[label].alias(label), bounds[name].alias(name))
+    joined = rows.join(bounds, (F.col(by) == F.col("_group")) & (F.col(value) == F.col(name)), "inner")
+    return joined.select(by, label, name)
 
 
 def extremes_all_pairs(smallest: DataFrame, largest: DataFrame, by: str = "region") -> DataFrame:

@@ -4,6 +4,7 @@ import re
 
 import pytest
 
+from building_analytics.operators import reports
 from building_analytics.plans import jobs
 
 
@@ -40,3 +41,13 @@ def test_top_k_is_per_task(spark, sf01):
 def test_per_region_top_k_limits_before_the_shuffle(spark, sf01):
     p = plan(jobs.top_localities_per_region(spark, sf01))
     assert "WindowGroupLimit" in p
+
+
+def test_area_extremes_do_not_shuffle_the_registry(spark, sf01):
+    kept = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        p = plan(reports.rows_at_extreme(jobs.clean_registry(spark, sf01), "min"))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", kept)
+    assert "BroadcastHashJoin" in p and "hashpartitioning" not in p.split("BroadcastExchange")[0]
