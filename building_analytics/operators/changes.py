@@ -15,7 +15,7 @@ from __future__ import annotations
 
 import datetime as _dt
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from building_analytics.functions.parsing import read_house_id, valid_year
@@ -83,15 +83,17 @@ def apply_winners(registry: DataFrame, win: DataFrame) -> DataFrame:
     included. The untouched rows come from a left anti join on the house id
     (adaptive execution splits a skewed id); rows whose id reads NULL bypass
     the join, so however many there are they never meet in one partition.
-    The replaced rows come from the winners themselves.
+    The replaced rows come from the winners themselves. ``last_changed_at`` of untouched
+    rows is kept where the registry has it, else NULL.
     """
-    keyed = registry.select(read_house_id("house_id").alias("house"), *FIELD_COLUMNS)
+    stamp = F.col("last_changed_at") if "last_changed_at" in registry.columns else F.lit(None).cast(win.schema["changed_at"].dataType)
+    house = read_house_id(F.col("house_id").cast("string"))
+    keyed = registry.select(house.alias("house"), *FIELD_COLUMNS, stamp.alias("last_changed_at"))
     touched = win.select("house")
-    stamp_type = win.schema["changed_at"].dataType
     kept = keyed.filter(F.col("house").isNotNull()).join(touched, "house", "left_anti")
     unreadable = keyed.filter(F.col("house").isNull())
     untouched = kept.unionByName(unreadable).select(
-        F.col("house").alias("house_id"), *FIELD_COLUMNS, F.lit(None).cast(stamp_type).alias("last_changed_at")
+        F.col("house").alias("house_id"), *FIELD_COLUMNS, "last_changed_at"
     )
     replaced = win.filter(F.col("op_kind") == "upsert").select(
         F.col("house").alias("house_id"), *FIELD_COLUMNS, F.col("changed_at").alias("last_changed_at")
@@ -177,6 +179,63 @@ def house_history(deliveries: DataFrame) -> DataFrame:
     )
 
 
+def field_changes(registry: DataFrame, deliveries: DataFrame) -> DataFrame:
+    """Every field that an upsert altered, with its old and new text.
+
+    An upsert is compared with the house's message before it (by ``changed_at``, then
+    ``delivery_id``), and the first one with the house's registry rows; where those
+    differ in a field, its smallest text counts. Upserts that add a house, and
+    deletes, give no rows.
+
+    The registry's state stands in front of a house's messages as one more
+    message without a time, so one pass over (house, time) finds all pairs.
+    """
+    changed_houses = applicable(deliveries.select("house_id", "op")).select("house").distinct()
+    known = registry.select(read_house_id("house_id").alias("house"), *FIELD_COLUMNS).filter("house IS NOT NULL")
+    known = known.groupBy("house").agg(*[F.min(c).alias(c) for c in FIELD_COLUMNS]).join(changed_houses, "house", "left_semi")
+    later = messages(deliveries).select("house", "changed_at", "delivery_id", "op_kind", *FIELD_COLUMNS)
+    states = later.unionByName(known.withColumn("op_kind", F.lit("upsert")), allowMissingColumns=True)
+
+    order = ["changed_at", "delivery_id"]
+    paired = lead_in_group(states, "house", order, [*order, "op_kind", *FIELD_COLUMNS])
+    fields = [F.struct(F.lit(c).alias("field"), F.col(c).alias("old_value"), F.col(f"next_{c}").alias("new_value")) for c in FIELD_COLUMNS]
+    altered = F.filter(F.array(*fields), lambda f: ~f["old_value"].eqNullSafe(f["new_value"]))
+    rows = paired.filter("op_kind = 'upsert' AND next_op_kind = 'upsert'").select(
+        F.col("next_delivery_id").alias("delivery_id"), F.col("house").alias("house_id"), F.col("next_changed_at").alias("changed_at"), F.inline(altered)
+    )
+    return rows.select("delivery_id", "field", "house_id", "changed_at", "old_value", "new_value")
+
+
+def region_size_by_month(registry: DataFrame, deliveries: DataFrame, first: _dt.date, last: _dt.date) -> DataFrame:
+    """Buildings with all key fields per region at the end of every month from ``first`` to ``last``.
+
+    A month's end sees all changes made before the next month, whenever they were
+    delivered. Every house is reduced to its last message of each month, which counts
+    until the month of its next one; registry rows count until their house's first
+    message. Rows with the same region and span are counted before the spans are
+    laid out over the months.
+    """
+    number = lambda day: F.year(day) * 12 + F.month(day) - 1
+    start, end = (d.year * 12 + d.month - 1 for d in (first, last))
+    narrow = applicable(deliveries.select("delivery_id", "house_id", "op", "changed_at", *KEY_COLUMNS))
+    timed = narrow.filter("changed_at IS NOT NULL").withColumn("since", F.greatest(number("changed_at"), F.lit(start)))
+    state = F.struct("changed_at", "delivery_id", ((F.col("op_kind") == "upsert") & has_keys()).alias("counts"), "region")
+    monthly = timed.filter(F.col("since") <= end).groupBy("house", "since").agg(F.max(state).alias("state"))
+    following = F.lead("since").over(Window.partitionBy("house").orderBy("since"))
+    changed = monthly.select("state.counts", "state.region", "since", F.coalesce(following, F.lit(end + 1)).alias("until"))
+    changed = changed.filter("counts").groupBy("region", "since", "until").agg(F.count(F.lit(1)).alias("n"))
+
+    first_change = monthly.groupBy("house").agg(F.min("since").alias("until"))
+    known = registry.filter(has_keys()).select(read_house_id("house_id").alias("house"), "region")
+    known = known.groupBy("house", "region").agg(F.count(F.lit(1)).alias("n")).join(first_change, "house", "left")
+    known = known.select("region", F.lit(start).alias("since"), F.coalesce("until", F.lit(end + 1)).alias("until"), "n")
+    spans = known.unionByName(changed).filter("since < until").groupBy("region", "since", "until").agg(F.sum("n").alias("n"))
+    months = spans.select("region", "n", F.explode(F.sequence("since", F.col("until") - 1)).alias("month"))
+    return months.groupBy("month", "region").agg(F.sum("n").alias("building_count")).select(
+        F.make_date((F.col("month") / 12).cast("int"), F.col("month") % 12 + 1, F.lit(1)).alias("month"), "region", "building_count"
+    )
+
+
 def delay_hours() -> Column:
     """Hours between the change and its delivery, fractional."""
     return _delay_micros() / F.lit(3_600_000_000.0)

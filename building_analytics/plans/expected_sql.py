@@ -269,6 +269,28 @@ def _upsert_sql(msg_filter: str = "TRUE") -> str:
 REGISTRY_UPSERT_SQL = _upsert_sql()
 REGISTRY_AS_OF_SQL = _upsert_sql("delivered_at <= TIMESTAMP '2026-04-01 00:00:00'")
 
+# Every upsert beside the state of its house before it, one row per field that differs.
+FIELD_CHANGE_LOG_SQL = (
+    "WITH " + _MESSAGES + ",\n"
+    "states AS (SELECT house, changed_at, delivery_id, op_kind, " + _FIELDS + " FROM msgs UNION ALL "
+    "SELECT " + _ID.format(c="house_id") + " AS house, NULL, NULL, 'upsert', " + ", ".join(f"min({c})" for c in _FIELDS.split(", "))
+    + " FROM house_records GROUP BY 1),\n"
+    "pairs AS (SELECT *, lag(op_kind) OVER w AS old_op, " + ", ".join(f"lag({c}) OVER w AS old_{c}" for c in _FIELDS.split(", "))
+    + " FROM states WINDOW w AS (PARTITION BY house ORDER BY changed_at NULLS FIRST, delivery_id NULLS FIRST))\n"
+    + "\nUNION ALL ".join(
+        f"SELECT delivery_id, '{c}' AS field, house AS house_id, changed_at, old_{c} AS old_value, {c} AS new_value FROM pairs "
+        f"WHERE op_kind = 'upsert' AND old_op = 'upsert' AND {c} IS DISTINCT FROM old_{c}"
+        for c in _FIELDS.split(", ")
+    )
+)
+
+REGION_SIZE_BY_MONTH_SQL = "\nUNION ALL ".join(
+    f"SELECT DATE '2026-{m:02}-01' AS month, region, CAST(count(*) AS BIGINT) AS building_count FROM ("
+    + _upsert_sql(f"changed_at < TIMESTAMP '2026-{m + 1:02}-01 00:00:00'")
+    + ") r WHERE maintenance_year IS NOT NULL AND square IS NOT NULL AND region IS NOT NULL AND full_address IS NOT NULL GROUP BY region"
+    for m in range(1, 7)
+)
+
 SNAPSHOT_DIFF_SQL = (
     "WITH s1 AS (" + _upsert_sql("delivered_at <= TIMESTAMP '2026-03-01 00:00:00'") + "),\n"
     "s2 AS (" + _upsert_sql("delivered_at <= TIMESTAMP '2026-06-01 00:00:00'") + "),\n"
@@ -452,6 +474,9 @@ QUERY_SQL = {
     "daily_change_counts": DAILY_CHANGE_COUNTS_SQL,
     "registry_upsert": REGISTRY_UPSERT_SQL,
     "streaming_upsert": REGISTRY_UPSERT_SQL,
+    "registry_snapshot_compaction": REGISTRY_UPSERT_SQL,
+    "field_change_log": FIELD_CHANGE_LOG_SQL,
+    "region_size_by_month": REGION_SIZE_BY_MONTH_SQL,
     "registry_as_of": REGISTRY_AS_OF_SQL,
     "snapshot_diff": SNAPSHOT_DIFF_SQL,
     "house_history": HOUSE_HISTORY_SQL,

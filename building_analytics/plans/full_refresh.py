@@ -30,8 +30,8 @@ from pyspark.sql import functions as F
 from building_analytics.operators import reports
 from building_analytics.operators.cleaning import clean, has_keys, publish, rejected_rows
 from building_analytics.schema import REGISTRY_COLUMNS
-from building_analytics.sources.csv_files import read_registry_folder, scan_registry_files
-from building_analytics.sources.tables import read_table, replace_table, work_path
+from building_analytics.sources.csv_files import read_registry_file, read_registry_folder, scan_registry_files
+from building_analytics.sources.tables import is_file, name_table, read_table, replace_table, work_path
 
 log = logging.getLogger(__name__)
 
@@ -95,16 +95,21 @@ def run(
     target: str,
     staging: str | None = None,
     log_reports: bool = True,
+    table_name: str | None = None,
 ) -> dict:
     """Run the daily refresh: CSV files in ``source``, stored table at ``target``.
 
-    ``source`` is a folder of UTF-16 CSV files or a DataFrame of delivered
-    files (``content`` bytes and ``encoding``). Safe to rerun: each run writes
+    ``source`` is a folder of UTF-16 CSV files, a single file of any size, or a
+    DataFrame of delivered files (``content`` bytes and ``encoding``). With
+    ``table_name`` SQL can query the stored table by that name afterwards. Safe to rerun: each run writes
     a new version of the stored table and makes it current only when it is
     complete; a run that stopped earlier is detected and simply superseded.
     Returns the stage counts, the reports and the stored table.
     """
-    raw = read_registry_folder(spark, source) if isinstance(source, str) else scan_registry_files(source)
+    if isinstance(source, str):
+        raw = read_registry_file(spark, source) if is_file(spark, source) else read_registry_folder(spark, source)
+    else:
+        raw = scan_registry_files(source)
     staging = staging or work_path(spark, f"full_refresh_staging_{uuid.uuid4().hex[:6]}")
     raw = stage_raw(raw, staging)
     raw_rows, clean_rows = stage_counts(raw)
@@ -129,6 +134,8 @@ def run(
     if stored_rows != load["rows"]:
         raise LoadMismatch(f"stored {stored_rows} rows but published {load['rows']}")
     log.info("published and stored rows: %d", stored_rows)
+    if table_name:
+        name_table(spark, target, table_name)
 
     checks = stored_queries(stored)
     if log_reports:

@@ -10,6 +10,7 @@ back from storage.
 from __future__ import annotations
 
 import uuid
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -413,6 +414,11 @@ def jdbc_bulk_load(spark: SparkSession, data_dir: str, url: str | None = None, t
 # ---------------------------------------------------------------- CSV files
 
 
+def file_intake_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per delivered CSV file: records, malformed ones, rows that cleaning and publishing keep, and column differences."""
+    return csv_files.intake_report(source_files(spark, data_dir))
+
+
 def csv_scan_utf16(spark: SparkSession, data_dir: str) -> DataFrame:
     """Registry rows of every delivered CSV file as twelve text columns."""
     return csv_files.scan_registry_files(source_files(spark, data_dir))
@@ -480,6 +486,32 @@ def registry_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     return store.read()
 
 
+def registry_snapshot_compaction(spark: SparkSession, data_dir: str, portions: int = 3) -> DataFrame:
+    """The registry's base table after the feed was merged in portions by delivery time, with a compaction after each."""
+    from building_analytics.plans.registry_store import RegistryStore
+
+    feed = house_deliveries(spark, data_dir)
+    shares = [i / portions for i in range(1, portions)]
+    cuts = feed.agg(F.percentile_approx("delivered_at", shares)).first()[0] or []
+    portion = sum((F.coalesce(F.col("delivered_at") > F.lit(cut), F.lit(False)).cast("int") for cut in cuts), F.lit(0))
+    store = RegistryStore(spark, tables.work_path(spark, "registry_snapshot_compaction"), house_records(spark, data_dir))
+    for i in range(portions):
+        store.merge(feed.filter(portion == i), batch_id=i)
+        store.compact_base()
+    return tables.read_table(spark, store.base_path)
+
+
+def field_change_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which fields each change of the feed altered, with the old and the new text."""
+    return changes.field_changes(house_records(spark, data_dir), house_deliveries(spark, data_dir))
+
+
+def region_size_by_month(spark: SparkSession, data_dir: str, first: str = "2026-01", last: str = "2026-06") -> DataFrame:
+    """Registered buildings per region at the end of each month."""
+    months = [date.fromisoformat(f"{m}-01") for m in (first, last)]
+    return changes.region_size_by_month(house_records(spark, data_dir), house_deliveries(spark, data_dir), *months)
+
+
 def registry_as_of(spark: SparkSession, data_dir: str, as_of: str = AS_OF_DEFAULT) -> DataFrame:
     """The registry with only the changes delivered by ``as_of``."""
     return changes.registry_as_of(house_records(spark, data_dir), house_deliveries(spark, data_dir), as_of)

@@ -26,7 +26,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from building_analytics.schema import RAW_SCHEMA, REGISTRY_COLUMNS
+from building_analytics.functions.parsing import valid_year
+from building_analytics.operators.cleaning import has_keys
+from building_analytics.schema import KEY_COLUMNS, PUBLISH_YEAR_MAX, PUBLISH_YEAR_MIN, RAW_SCHEMA, REGISTRY_COLUMNS
 
 # One record: a run of quoted fields (which may span lines) and unquoted text
 # without line breaks. Possessive quantifiers keep the regex engine from
@@ -81,6 +83,18 @@ def split_fields(record: Column) -> Column:
     return F.transform(raw, unquote)
 
 
+def _split_files(files: DataFrame, keep: list[str], content: str = "content", encoding: str | None = "encoding") -> DataFrame:
+    """``keep``, the header's names (``_header``) and the data records (``_data``) of every file."""
+    declared = F.col(encoding) if encoding else None
+    text = F.regexp_replace(decode_utf16(F.col(content), declared), r"^\x{FEFF}", "")
+    per_file = files.select(*keep, split_records(text).alias("_records"))
+    return per_file.select(
+        *keep,
+        split_fields(F.get("_records", F.lit(0))).alias("_header"),
+        F.slice("_records", 2, 2147483647).alias("_data"),
+    )
+
+
 def parse_records(
     files: DataFrame,
     columns: list[str] = REGISTRY_COLUMNS,
@@ -102,15 +116,7 @@ def parse_records(
     keep = keep if keep is not None else ["file_id"]
     if partitions:
         files = files.repartition(partitions)
-    declared = F.col(encoding) if encoding else None
-    text = F.regexp_replace(decode_utf16(F.col(content), declared), r"^\x{FEFF}", "")
-    per_file = files.select(*keep, split_records(text).alias("_records"))
-    per_file = per_file.select(
-        *keep,
-        split_fields(F.col("_records")[0]).alias("_header"),
-        F.slice("_records", 2, 2147483647).alias("_data"),
-    )
-    records = per_file.select(*keep, "_header", F.posexplode("_data").alias("_pos", "_record"))
+    records = _split_files(files, keep, content, encoding).select(*keep, "_header", F.posexplode("_data").alias("_pos", "_record"))
     records = records.select(*keep, "_header", (F.col("_pos") + 1).cast("int").alias("record_number"), split_fields(F.col("_record")).alias("_fields"))
     bound = [F.get(F.col("_fields"), F.array_position(F.col("_header"), c).cast("int") - 1).alias(c) for c in columns]
     return records.select(
@@ -138,6 +144,38 @@ def bad_records(files: DataFrame, keep: list[str] | None = None, **kwargs) -> Da
     )
 
 
+def intake_report(files: DataFrame) -> DataFrame:
+    """One row per file: what loading it would bring, to be looked at before the load.
+
+    Data records, those whose field count differs from the header's, the rows that
+    cleaning keeps and publishing would store, the registry columns that the header
+    lacks and the names it has besides (comma-joined, empty text for none).
+    Files without any data record are listed too.
+    """
+    names = F.coalesce("_header", F.array().cast("array<string>"))
+    missing = F.filter(F.array(*map(F.lit, REGISTRY_COLUMNS)), lambda c: F.coalesce(F.array_position(names, c), F.lit(0)) == 0)
+    unknown = F.filter(names, lambda c: c.isNotNull() & ~c.isin(REGISTRY_COLUMNS))
+    listed = _split_files(files, ["file_id", "file_name"]).select(
+        "file_id",
+        "file_name",
+        "_header",
+        F.array_join(missing, ",").alias("missing_columns"),
+        F.array_join(unknown, ",").alias("unknown_columns"),
+        F.explode_outer("_data").alias("_record"),
+    )
+    fields = listed.withColumn("_fields", split_fields(F.col("_record")))
+    needed = [*KEY_COLUMNS, "maintenance_year"]
+    bound = {c: F.get("_fields", F.array_position("_header", F.lit(c)).cast("int") - 1) for c in dict.fromkeys(needed)}
+    year = valid_year("maintenance_year").between(PUBLISH_YEAR_MIN, PUBLISH_YEAR_MAX)
+    count = lambda condition: F.count_if(F.col("_record").isNotNull() & condition)
+    return fields.withColumns(bound).groupBy("file_id", "file_name", "missing_columns", "unknown_columns").agg(
+        F.count("_record").alias("records"),
+        count(F.size("_fields") != F.size("_header")).alias("bad_records"),
+        count(has_keys()).alias("clean_rows"),
+        count(has_keys() & year).alias("published_rows"),
+    ).select("file_id", "file_name", "records", "bad_records", "clean_rows", "published_rows", "missing_columns", "unknown_columns")
+
+
 def read_registry_folder(
     spark: SparkSession,
     path: str,
@@ -159,6 +197,24 @@ def read_registry_folder(
     return scan_registry_files(files, keep=["file_name"])
 
 
+def read_registry_file(spark: SparkSession, path: str, encoding: str = "UTF-16") -> DataFrame:
+    """Read one registry CSV file of any size into the twelve text columns.
+
+    Spark's CSV source streams the file, so it is never held in memory, and its own
+    header says where each column is. Quoted line breaks keep the file from being
+    split: one task reads it, which is why callers store the rows before they
+    work on them. An empty field, quoted or not, is NULL; short records are filled
+    with NULL and extra fields ignored. A damaged character becomes a replacement
+    character, and takes the character after it along, be it a comma or a line end.
+    """
+    reader = spark.read.options(encoding=encoding, multiLine=True, escape='"', maxCharsPerColumn=-1)
+    names = reader.csv(path).first() or []
+    schema = T.StructType([T.StructField(f"_{i}", T.StringType()) for i in range(len(names))])
+    rows = reader.option("header", True).schema(schema).csv(path)
+    place = {name: i for i, name in reversed(list(enumerate(names)))}
+    return rows.select(*[(F.nullif(f"_{place[c]}", F.lit("")) if c in place else F.lit(None).cast("string")).alias(c) for c in REGISTRY_COLUMNS])
+
+
 def infer_column_types(text_df: DataFrame, columns: list[str] | None = None) -> dict[str, str]:
     """Infer a type for each text column from its values, as CSV schema inference does.
 

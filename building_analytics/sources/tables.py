@@ -78,6 +78,12 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
+def is_file(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` is a single file."""
+    fs, hpath = _fs(spark, path)
+    return bool(fs.exists(hpath) and fs.getFileStatus(hpath).isFile())
+
+
 def _new_version(kind: str = "full") -> str:
     now = _dt.datetime.now(_dt.timezone.utc).strftime("%Y%m%dT%H%M%S%fZ")
     return f"{now}-{uuid.uuid4().hex[:8]}-{kind}"
@@ -191,12 +197,36 @@ def replace_table(
     return {"version": version, "path": path, "rows": rows, "previous_incomplete": previous_incomplete}
 
 
-def read_table(spark: SparkSession, root: str) -> DataFrame:
-    """The rows of the current committed version of the stored table at ``root``."""
-    cur = current_version(spark, root)
-    if cur is None:
+def _version_path(spark: SparkSession, root: str, version: str | None) -> str:
+    version = version or current_version(spark, root)
+    if version is None:
         raise FileNotFoundError(f"no committed version of stored table {root}")
-    return spark.read.parquet(f"{root}/versions/{cur}")
+    return f"{root}/versions/{version}"
+
+
+def read_table(spark: SparkSession, root: str, version: str | None = None) -> DataFrame:
+    """The rows of one committed version of the stored table at ``root``, by default the current one."""
+    return spark.read.parquet(_version_path(spark, root, version))
+
+
+def name_table(spark: SparkSession, root: str, name: str) -> None:
+    """Make the current version of the stored table at ``root`` known to SQL as ``name``.
+
+    The name is a view in the session's catalog and stays on this version until it is named again.
+    """
+    spark.sql(f"CREATE OR REPLACE VIEW {name} AS SELECT * FROM parquet.`{_version_path(spark, root, None)}`")
+
+
+def covered_versions(spark: SparkSession, root: str, version: str) -> set[str]:
+    """The earlier versions that ``version`` was recorded to contain."""
+    return set(_marker(spark, f"{root}/committed", version)["covers"])
+
+
+def remove_version(spark: SparkSession, root: str, version: str) -> None:
+    """Remove one version: first its markers, so that no reader finds it any more, then its rows."""
+    for path in (f"committed/{version}.json", f"started/{version}.json", f"versions/{version}"):
+        fs, hpath = _fs(spark, f"{root}/{path}")
+        fs.delete(hpath, True)
 
 
 def layers(spark: SparkSession, root: str) -> list[str]:
@@ -205,7 +235,7 @@ def layers(spark: SparkSession, root: str) -> list[str]:
     fulls = [v for v in versions if version_kind(v) == "full"]
     if not fulls:
         return versions
-    covered = set(_marker(spark, f"{root}/committed", fulls[-1])["covers"])
+    covered = covered_versions(spark, root, fulls[-1])
     return [v for v in versions if v == fulls[-1] or version_kind(v) == "delta" and v not in covered]
 
 

@@ -116,3 +116,42 @@ def test_diff_between_equals_full_comparison(spark, odd):
     t1, t2 = "2026-02-01 00:00:00", "2026-05-01 00:00:00"
     full = changes.snapshot_diff(changes.registry_as_of(reg, f, t1), changes.registry_as_of(reg, f, t2))
     assert rows(changes.diff_between(reg, f, t1, t2)) == rows(full)
+
+
+def test_compacted_base_keeps_order_of_changes(spark, base):
+    # Made-up messages: house 2 is deleted, house 1 changes twice, and older messages arrive last.
+    store = RegistryStore(spark, tables.work_path(spark, "test_compact_base"), base)
+    store.merge(feed(spark, [msg(1, "2", "delete", t(5), t(5)), msg(2, "1", "upsert", t(5), t(5), "new")]))
+    assert store.compact_base()["rows"] == 2
+    assert store.compact_base() is None
+    merged = rows(store.read())
+    assert rows(tables.read_table(spark, store.base_path)) == merged
+
+    store.merge(feed(spark, [msg(3, "2", "upsert", t(3), t(9)), msg(4, "1", "upsert", t(4), t(9), "old")]))
+    assert rows(store.read()) == merged
+    store.compact_base()
+    assert rows(tables.read_table(spark, store.base_path)) == merged
+    assert len(tables.committed_versions(spark, store.base_path)) == 2
+
+
+def test_merge_during_compaction_is_kept(spark, base, monkeypatch):
+    store = RegistryStore(spark, tables.work_path(spark, "test_compact_merge"), base)
+    store.merge(feed(spark, [msg(1, "2", "delete", t(5), t(5))]))
+    write = store._write_base
+
+    def merge_meanwhile(rows, folded):
+        store.merge(feed(spark, [msg(2, "7", "upsert", t(6), t(6))]))
+        return write(rows, folded)
+
+    monkeypatch.setattr(store, "_write_base", merge_meanwhile)
+    store.compact_base()
+    assert 7 not in {r["house_id"] for r in tables.read_table(spark, store.base_path).collect()}
+    assert 7 in {r["house_id"] for r in store.read().collect()}
+
+
+def test_replay_logs_each_message_once(spark, base):
+    store = RegistryStore(spark, tables.work_path(spark, "test_applied"), base)
+    first, second = msg(1, "1", "upsert", t(1), t(1)), msg(2, "1", "upsert", t(2), t(2))
+    for batch in ([first, first], [second], [first, second]):
+        store.merge(feed(spark, batch))
+    assert Counter(r["delivery_id"] for r in spark.read.parquet(store.applied_path).collect()) == Counter([1, 2])

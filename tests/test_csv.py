@@ -10,6 +10,7 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
+from building_analytics.operators import cleaning
 from building_analytics.plans import jobs
 from building_analytics.schema import REGISTRY_COLUMNS, SOURCE_FILE_SCHEMA
 from building_analytics.sources import csv_files
@@ -155,3 +156,49 @@ def test_damaged_character_costs_no_row(spark):
     files = spark.createDataFrame([(1, bytearray(text), "UTF-16LE")], "file_id bigint, content binary, encoding string")
     rows = csv_files.parse_records(files, columns=["house_id", "region"]).orderBy("record_number").collect()
     assert [(r["house_id"], r["region"]) for r in rows] == [("1", "good"), ("2", "bad\ufffdx"), ("3", "good")]
+
+
+def test_intake_report_counts_what_the_jobs_keep(spark, sf01):
+    files = jobs.source_files(spark, sf01)
+    report = csv_files.intake_report(files)
+    scanned = csv_files.scan_registry_files(files)
+    bad = csv_files.bad_records(files).count()
+    got = report.agg(*[F.sum(c) for c in ("records", "bad_records", "clean_rows", "published_rows")]).first()
+    clean = cleaning.clean(scanned)
+    assert tuple(got) == (scanned.count(), bad, clean.count(), cleaning.publish(clean).count())
+    assert report.count() == files.count()
+
+
+def test_intake_report_names_columns(spark):
+    # Made-up files: one lacks most columns and has one more, one has a header only, one is empty.
+    texts = ['house_id,"extra",region\n1,x,R\n1,x\n\n', ",".join(REGISTRY_COLUMNS), ""]
+    files = spark.createDataFrame([(i, f"f{i}", "UTF-16LE", bytearray(x.encode("utf-16-le"))) for i, x in enumerate(texts)], "file_id long, file_name string, encoding string, content binary")
+    some, header, empty = csv_files.intake_report(files).orderBy("file_id").collect()
+    assert (some["records"], some["bad_records"], some["clean_rows"], some["unknown_columns"]) == (2, 1, 0, "extra")
+    assert some["missing_columns"] == ",".join(c for c in REGISTRY_COLUMNS if c not in ("house_id", "region"))
+    assert (header["records"], header["missing_columns"], header["unknown_columns"]) == (0, "", "")
+    assert (empty["records"], empty["missing_columns"]) == (0, ",".join(REGISTRY_COLUMNS))
+
+
+def test_one_large_file_reads_like_small_ones(spark, tmp_path):
+    # Made-up records with swapped columns, line breaks, edge spaces, empty fields, short and long records.
+    header = [*reversed(REGISTRY_COLUMNS), "note"]
+    full = [f" v{i} " for i in range(len(header))]
+    texts = ['a "quoted", field', "two\nlines", "two\r\nlines", "", "\u00a0", "back\\slash"]
+    lines = [",".join(header), *(",".join('"' + x.replace('"', '""') + '"' for x in [t, *full[1:]]) for t in texts)]
+    lines += ["", ",".join(full[:4]), ",".join([*full, "more"]), ",,x" + "," * 10]
+    content = codecs.BOM_UTF16_LE + "\n".join(lines).encode("utf-16-le")
+    (tmp_path / "national.csv").write_bytes(content)
+    streamed = csv_files.read_registry_file(spark, str(tmp_path / "national.csv"))
+    parsed = csv_files.scan_registry_files(files_df(spark, [(content, "le")]))
+    assert streamed.columns == REGISTRY_COLUMNS
+    assert Counter(map(tuple, streamed.collect())) == Counter(map(tuple, parsed.collect()))
+
+
+def test_damaged_character_within_a_field_of_a_large_file(spark, tmp_path):
+    # Made-up file with an unpaired surrogate in its second record.
+    lines = [HEADER, "1,a", "2,lost X- here", "3,c"]
+    content = "\n".join(lines).encode("utf-16-le").replace("X".encode("utf-16-le"), b"\x00\xd8")
+    (tmp_path / "damaged.csv").write_bytes(codecs.BOM_UTF16_LE + content)
+    got = csv_files.read_registry_file(spark, str(tmp_path / "damaged.csv")).collect()
+    assert [(r["house_id"], r["latitude"]) for r in got] == [("1", "a"), ("2", "lost \ufffd here"), ("3", "c")]

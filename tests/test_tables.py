@@ -86,3 +86,12 @@ def test_delta_committed_during_a_compaction_stays(spark):
     write([1, 2], covers=covered)
     assert sorted(r[0] for r in tables.read_layers(spark, root).collect()) == [1, 2, 3]
     assert late["version"] in tables.layers(spark, root)
+
+
+def test_stored_table_by_name(spark):
+    root = tables.work_path(spark, "test_named")
+    for rows in (3, 5):
+        tables.replace_table(spark.range(rows).toDF("house_id"), root)
+        tables.name_table(spark, root, "named_registry")
+        assert spark.sql("SELECT count(*) FROM named_registry WHERE house_id >= 0").first()[0] == rows
+    spark.sql("DROP VIEW named_registry")
