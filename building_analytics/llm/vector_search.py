@@ -45,9 +45,10 @@ def build_index(vectors: DataFrame, id_col: str = "vec_id", vector_col: str = "e
     """``id``, ``vector`` (doubles), ``code`` (packed bits) and ``fit`` (its inner product with the vector) of all usable rows.
 
     The most frequent number of components is the one that counts; rows of another
-    length, NULL, zero or non-finite vectors are left out.
+    length, NULL, zero or non-finite vectors are left out, and so are rows without an id, which no result could name.
     """
-    rows = vectors.select(F.col(id_col).alias("id"), F.col(vector_col).cast("array<double>").alias("vector")).filter(usable(F.col("vector")))
+    rows = vectors.select(F.col(id_col).alias("id"), F.col(vector_col).cast("array<double>").alias("vector"))
+    rows = rows.filter(F.col("id").isNotNull() & usable(F.col("vector")))
     common = rows.groupBy(F.size("vector").alias("size")).count().orderBy(F.desc("count"), "size").first()
     size = common["size"] if common else 1
 

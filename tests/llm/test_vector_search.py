@@ -47,3 +47,9 @@ def test_ties_and_odd_vectors(spark):
     assert [i for i, _ in got[0]] == [1, 9, 8] and [i for i, _ in got[8]] == [0, 1, 9]
     assert search(spark, table(spark, [[1.0, 2.0]]), 1) == {} == search(spark, table(spark, [None, [0.0]]), 1)
     assert search(spark, table(spark, []), 1) == {}
+
+
+def test_rows_without_an_id_take_no_part(spark):
+    large = (1 << 53) + 1
+    got = search(spark, table(spark, [[1.0, 2.0], [1.0, 2.1], [1.0, 2.0]], [4, large, None]), 4)
+    assert [i for i, _ in got[4]] == [large] and set(got) == {4}
