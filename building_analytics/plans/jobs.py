@@ -73,8 +73,10 @@ def published_registry(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaning.publish(clean_registry(spark, data_dir))
 
 
-def stored_registry(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish the registry into a fresh stored table and read it back from storage."""
+def stored_registry(spark: SparkSession, data_dir: str, stored: str | None = None) -> DataFrame:
+    """The stored table at ``stored``; without it, the registry is published into a fresh one and read back from storage."""
+    if stored:
+        return tables.read_table(spark, stored)
     root = tables.work_path(spark, "stored_registry")
     tables.replace_table(published_registry(spark, data_dir), root)
     return tables.read_table(spark, root)
@@ -347,34 +349,34 @@ def table_replace(spark: SparkSession, data_dir: str) -> DataFrame:
     return tables.read_table(spark, root)
 
 
-def table_query(spark: SparkSession, data_dir: str) -> DataFrame:
+def table_query(spark: SparkSession, data_dir: str, stored: str | None = None) -> DataFrame:
     """All rows of the stored table, read from storage."""
-    return stored_registry(spark, data_dir)
+    return stored_registry(spark, data_dir, stored)
 
 
-def stored_row_count(spark: SparkSession, data_dir: str) -> DataFrame:
+def stored_row_count(spark: SparkSession, data_dir: str, stored: str | None = None) -> DataFrame:
     """Rows in the stored table after the load."""
-    return reports.row_count(stored_registry(spark, data_dir), "stored_rows")
+    return reports.row_count(stored_registry(spark, data_dir, stored), "stored_rows")
 
 
-def stored_sample(spark: SparkSession, data_dir: str) -> DataFrame:
+def stored_sample(spark: SparkSession, data_dir: str, stored: str | None = None) -> DataFrame:
     """Five stored rows with id, year and region."""
-    return refresh.stored_queries(stored_registry(spark, data_dir))["stored_sample"]
+    return refresh.stored_queries(stored_registry(spark, data_dir, stored))["stored_sample"]
 
 
-def houses_over_60(spark: SparkSession, data_dir: str) -> DataFrame:
+def houses_over_60(spark: SparkSession, data_dir: str, stored: str | None = None) -> DataFrame:
     """Stored buildings with area strictly above 60 m²."""
-    return stored_registry(spark, data_dir).filter(F.col("square") > 60)
+    return stored_registry(spark, data_dir, stored).filter(F.col("square") > 60)
 
 
-def top_houses_over_60(spark: SparkSession, data_dir: str) -> DataFrame:
+def top_houses_over_60(spark: SparkSession, data_dir: str, stored: str | None = None) -> DataFrame:
     """The 25 smallest stored buildings above 60 m²."""
-    return refresh.stored_queries(stored_registry(spark, data_dir))["top_houses_over_60"]
+    return refresh.stored_queries(stored_registry(spark, data_dir, stored))["top_houses_over_60"]
 
 
-def largest_houses_over_60(spark: SparkSession, data_dir: str) -> DataFrame:
+def largest_houses_over_60(spark: SparkSession, data_dir: str, stored: str | None = None) -> DataFrame:
     """The 25 largest stored buildings above 60 m²."""
-    over = stored_registry(spark, data_dir).filter(F.col("square") > 60)
+    over = stored_registry(spark, data_dir, stored).filter(F.col("square") > 60)
     order = [F.col("square").desc(), F.col("house_id").asc(), F.col("description").asc()]
     return reports.top_rows(over, "square", order, 25).select("rank", "house_id", "square", "description")
 

@@ -95,3 +95,11 @@ def test_stored_table_by_name(spark):
         tables.name_table(spark, root, "named_registry")
         assert spark.sql("SELECT count(*) FROM named_registry WHERE house_id >= 0").first()[0] == rows
     spark.sql("DROP VIEW named_registry")
+
+
+def test_queries_use_an_existing_stored_table(spark, sf001):
+    root = tables.work_path(spark, "test_existing")
+    tables.replace_table(jobs.published_registry(spark, sf001).limit(40), root)
+    assert jobs.stored_row_count(spark, sf001, stored=root).first()[0] == 40
+    assert jobs.table_query(spark, sf001, stored=root).count() == 40
+    assert len(tables.committed_versions(spark, root)) == 1
