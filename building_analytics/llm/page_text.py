@@ -24,8 +24,10 @@ from building_analytics.llm.arrow_tasks import map_slices
 HIDDEN = frozenset("head title script style noscript template iframe object svg math canvas select textarea button datalist audio video".split())
 #: Of these, the ones whose content is not markup: it ends only at the element's own end tag.
 RAW = frozenset("script style title textarea noscript iframe".split())
+#: Elements that a head may hold; anything else ends it, also without its end tag.
+IN_HEAD = frozenset("base basefont bgsound link meta noscript script style template title".split())
 #: Elements that hold boilerplate.
-BOILERPLATE = frozenset("nav footer aside form menu dialog".split())
+BOILERPLATE = frozenset("nav footer aside menu dialog".split())
 #: Elements that begin and end a block.
 BLOCK = frozenset(
     "address article aside blockquote body caption center dd details dialog div dl dt fieldset figcaption figure footer form "
@@ -39,6 +41,10 @@ MARKED = re.compile(
     r"social|widget|pagination|pager|toolbar|complementary|contentinfo|search)(?:$|[\s_-])",
     re.IGNORECASE,
 )
+#: Words in a class that tell how a wrapper is laid out (``has-sidebar``), not what it is.
+_LAYOUT = re.compile(r"(?<![^\s_-])(?:has|no|with|without)[_-]\S+", re.IGNORECASE)
+#: Share of the page's text from which a marked wrapper is the page's frame.
+FRAME = 0.8
 #: Frequent function words of English, German, French and Spanish.
 STOP_WORDS = frozenset(
     "the of and to in a is that it for was on are as with be by this from or an at not which have "
@@ -69,29 +75,66 @@ class Block:
     boilerplate: bool
 
 
+@dataclass
+class Wrapper:
+    """An element that is boilerplate by its marks, or a form, unless it frames the page's main text."""
+
+    parent: int
+    mains: int = 0
+    articles: int = 0
+    size: int = 0
+
+
 def _marked(attributes: str) -> bool:
-    return any(MARKED.search(next(filter(None, m.groups()), "")) for m in _MARKS.finditer(attributes)) if attributes else False
+    values = (next(filter(None, m.groups()), "") for m in _MARKS.finditer(attributes)) if attributes else ()
+    return any(MARKED.search(v) and MARKED.search(_LAYOUT.sub(" ", v)) for v in values)
+
+
+def _boilerplate_wrappers(wrappers: list[Wrapper]) -> list[bool]:
+    """Which wrappers are boilerplate; the first one is the page itself.
+
+    A wrapper is not if it holds the ``main`` element or the page's only article, or nearly
+    all text of a page without an article elsewhere. What a boilerplate wrapper holds is boilerplate too.
+    """
+    apart = wrappers[0].mains + wrappers[0].articles > 0
+    for wrapper in reversed(wrappers[1:]):
+        outer = wrappers[wrapper.parent]
+        outer.mains += wrapper.mains
+        outer.articles += wrapper.articles
+        outer.size += wrapper.size
+    page = wrappers[0]
+    out = [False]
+    for w in wrappers[1:]:
+        frame = w.mains or w.articles == page.articles == 1 and not page.mains or not apart and w.size > FRAME * page.size
+        out.append(out[w.parent] or not frame)
+    return out
 
 
 def blocks(page: str) -> list[Block]:
     """All visible blocks of a page in order, with character references decoded and white space collapsed."""
     found: list[Block] = []
     parts: list[tuple[str, bool]] = []
-    # Open elements: name, and whether they are hidden, boilerplate, an article, a link; and their section.
-    stack: list[tuple[str, bool, bool, bool, bool, int]] = [("", False, False, False, False, 0)]
+    # Open elements: name, and whether they are hidden, boilerplate, an article, a link; their section and innermost wrapper.
+    stack: list[tuple[str, bool, bool, bool, bool, int, int]] = [("", False, False, False, False, 0, 0)]
+    wrappers, wrapper_of = [Wrapper(0)], []
     sections = at = 0
 
     def close_block() -> None:
         text = " ".join(html.unescape("".join(t for t, _ in parts)).split())
         if text:
             linked = len(" ".join(html.unescape(" ".join(t for t, link in parts if link)).split()))
-            _, _, boilerplate, article, _, section = stack[-1]
+            _, _, boilerplate, article, _, section, wrapper = stack[-1]
+            wrapper_of.append(wrapper)
+            if not boilerplate:
+                wrappers[wrapper].size += len(text) - linked
             found.append(Block(text, linked, section, article, boilerplate))
         parts.clear()
 
     while at < len(page):
         start = page.find("<", at)
         text = page[at : start if start >= 0 else len(page)]
+        if stack[-1][0] == "head" and text.strip():
+            stack.pop()
         if text and not stack[-1][1]:
             parts.append((text, stack[-1][4]))
         if start < 0:
@@ -120,22 +163,33 @@ def blocks(page: str) -> list[Block]:
             if depth:
                 del stack[depth:]
             continue
+        if stack[-1][0] == "head" and name not in IN_HEAD:
+            stack.pop()
         if name in VOID or attributes.endswith("/") and name not in BLOCK:
             continue
         if name in RAW:
             end = re.compile(rf"</{re.escape(name)}\b[^>]*>", re.IGNORECASE).search(page, at)
             at = end.end() if end else len(page)
             continue
-        _, hidden, boilerplate, article, link, section = stack[-1]
+        _, hidden, boilerplate, article, link, section, wrapper = stack[-1]
         main = name in ("article", "main")
-        apart = name in BOILERPLATE or name == "header" and not article or not main and name != "body" and _marked(attributes)
-        if main or apart:
+        apart = name in BOILERPLATE or name == "header" and not article
+        wraps = not apart and (name == "form" or not main and name not in ("html", "body") and _marked(attributes))
+        if main or apart or wraps:
             sections += 1
             section = sections
+        if wraps:
+            wrappers.append(Wrapper(wrapper))
+            wrapper = len(wrappers) - 1
+        elif main and not (article or boilerplate or hidden):
+            wrappers[wrapper].mains += name == "main"
+            wrappers[wrapper].articles += name == "article"
         if name in ("p", "li") and stack[-1][0] == name:
             stack.pop()
-        stack.append((name, hidden or name in HIDDEN, boilerplate or apart, article or main, link or name == "a", section))
+        stack.append((name, hidden or name in HIDDEN, boilerplate or apart, article or main, link or name == "a", section, wrapper))
     close_block()
+    for block, apart in zip(found, map(_boilerplate_wrappers(wrappers).__getitem__, wrapper_of)):
+        block.boilerplate |= apart
     return found
 
 

@@ -38,6 +38,26 @@ def test_page_without_article_element():
     assert main_text(page) == f"River\n{LONG}\nShort end."
 
 
+@pytest.mark.parametrize(
+    "frame",
+    [
+        "<div class='content has-sidebar'>{}</div>",
+        "<div class='no-sidebar'>{}</div>",
+        "<div class='sidebar-right'>{}<div class='sidebar'>Other things to read</div></div>",
+        "<form id='page'>{}</form>",
+    ],
+)
+@pytest.mark.parametrize("element", ["article", "main", "div"])
+def test_marked_wrapper_around_the_main_text(frame, element):
+    page = frame.format(f"<{element}><p>{LONG}</p></{element}>")
+    assert main_text(f"<body><nav>{LONG}</nav>{page}<footer>{LONG}</footer></body>") == LONG
+
+
+def test_head_without_end_tag():
+    for after in ("<body>", "<div>", "<p>", ""):
+        assert main_text(f"<html><head><meta charset='utf-8'><title>T</title><style>p {{}}</style>\n{after}{LONG}") == LONG
+
+
 @pytest.mark.parametrize("page", [None, "", " \n", "<", "<<<>>", "<p", "<!-- open", "<script>x", "</p></div>", "<a href='x"])
 def test_broken_pages(page):
     assert isinstance(main_text(page), str)
