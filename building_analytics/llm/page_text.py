@@ -1,10 +1,10 @@
 """Main text of web pages, by rules over blocks in two passes.
 
-A page is cut into blocks of text. The first pass decides each block by its
-surroundings (an article, or a menu, footer, advert and the like), by its
-link density, its length and, outside an article, its share of stop words. Short blocks
-stay open. In the second pass they take the label of their nearest
-decided neighbours in the same section.
+A page is cut into blocks of text. The first pass rejects menus, footers, adverts
+and the like, and decides every other block by its link density, its length and
+its share of stop words. Short blocks stay open. In the second pass they take the
+label of their nearest decided neighbours in the same section. An article element
+is a hint in both passes: inside it, doubtful blocks count as text.
 """
 
 from __future__ import annotations
@@ -33,6 +33,7 @@ BLOCK = frozenset(
     "address article aside blockquote body caption center dd details dialog div dl dt fieldset figcaption figure footer form "
     "h1 h2 h3 h4 h5 h6 header hr html legend li main menu nav ol option p pre section summary table tbody td tfoot th thead tr ul".split()
 )
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 #: Words in class, id and role that mark boilerplate, and those that mark the main text.
 MARKED = re.compile(
@@ -73,6 +74,7 @@ class Block:
     section: int
     article: bool
     boilerplate: bool
+    heading: bool = False
 
 
 @dataclass
@@ -127,7 +129,7 @@ def blocks(page: str) -> list[Block]:
             wrapper_of.append(wrapper)
             if not boilerplate:
                 wrappers[wrapper].size += len(text) - linked
-            found.append(Block(text, linked, section, article, boilerplate))
+            found.append(Block(text, linked, section, article, boilerplate, stack[-1][0] in HEADINGS))
         parts.clear()
 
     while at < len(page):
@@ -197,19 +199,23 @@ def first_pass(block: Block) -> bool | None:
     """Whether a block is main text; None if it is too short or too mixed to tell."""
     if block.boilerplate:
         return False
-    if block.article:
-        return True if len(block.text) >= SHORT else None
     if block.linked > LINKED * len(block.text):
-        return False
+        # The headline of an article often links to the article.
+        return None if block.article and block.heading else False
     if len(block.text) < SHORT:
         return None
     words = block.text.lower().split()
     share = sum(w.strip(".,;:!?\"'()") in STOP_WORDS for w in words) / len(words)
+    if block.article:
+        return True if share >= STOP_LOW else None
     return True if share >= STOP_HIGH else None if share >= STOP_LOW else False
 
 
-def second_pass(labels: list[bool | None]) -> list[bool]:
-    """Open labels replaced by that of the nearest decided neighbour; true where both sides disagree or none is decided."""
+def second_pass(labels: list[bool | None], article: bool = False, default: bool = True) -> list[bool]:
+    """Open labels replaced by that of the nearest decided neighbour; true where both sides are equally near and disagree.
+
+    In an article, an open block is rejected only between two rejected ones. Without any decided block, all are ``default``.
+    """
 
     def nearest(order: range) -> list[tuple[float, bool | None]]:
         out, distance, label = [(float("inf"), None)] * len(labels), float("inf"), None
@@ -218,20 +224,29 @@ def second_pass(labels: list[bool | None]) -> list[bool]:
             out[i] = (distance, label)
         return out
 
-    both = zip(nearest(range(len(labels))), nearest(range(len(labels) - 1, -1, -1)))
-    return [True if a[0] == b[0] and a[1] != b[1] or a[1] is b[1] is None else min(a, b, key=lambda x: x[0])[1] for a, b in both]
+    def settled(a: tuple[float, bool | None], b: tuple[float, bool | None]) -> bool:
+        if a[1] is b[1] is None:
+            return default
+        if article:
+            return not (a[1] is b[1] is False)
+        return True if a[0] == b[0] and a[1] != b[1] else min(a, b, key=lambda x: x[0])[1]
+
+    return [settled(a, b) for a, b in zip(nearest(range(len(labels))), nearest(range(len(labels) - 1, -1, -1)))]
 
 
 def main_text(page: str | None) -> str:
     """Main text of a page, one line per block; empty for NULL, for an empty page and for one without main text."""
     found = blocks(page or "")
-    if any(b.article and not b.boilerplate for b in found):
-        found = [b for b in found if b.article]
+    # Beside an article, short blocks need running text next to them.
+    alone = not any(b.article and not b.boilerplate for b in found)
     lines = []
-    for _, group in groupby(found, key=lambda b: (b.article, b.section if b.article else 0)):
+    for (article, _), group in groupby(found, key=lambda b: (b.article, b.section if b.article else 0)):
         section = list(group)
-        labels = second_pass([first_pass(b) for b in section])
-        lines += [b.text for b, keep in zip(section, labels) if keep]
+        labels = second_pass([first_pass(b) for b in section], article, article or alone)
+        kept = [b for b, keep in zip(section, labels) if keep]
+        # An article of which only linked headlines are left is a teaser.
+        if any(b.linked <= LINKED * len(b.text) for b in kept):
+            lines += [b.text for b in kept]
     return "\n".join(lines)
 
 

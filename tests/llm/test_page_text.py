@@ -53,6 +53,18 @@ def test_marked_wrapper_around_the_main_text(frame, element):
     assert main_text(f"<body><nav>{LONG}</nav>{page}<footer>{LONG}</footer></body>") == LONG
 
 
+def test_link_list_inside_an_article():
+    links = "<ul>" + "<li><a href='#'>The lamps of the house</a></li>" * 5 + "</ul>"
+    page = f"<article><h1><a href='#'>River</a></h1><p>{LONG}</p><p>Short middle.</p>{links}<p>Short end.</p></article>"
+    assert main_text(page) == f"River\n{LONG}\nShort middle.\nShort end."
+
+
+def test_main_text_beside_teaser_articles():
+    teasers = "<article><h3><a href='#'>Another house</a></h3><p><a href='#'>Read on about the house</a></p></article>" * 3
+    page = f"<body><div><h1>River</h1><p>{LONG}</p><p>Short end.</p></div><div>{teasers}</div><div>Since 1990</div></body>"
+    assert main_text(page) == f"River\n{LONG}\nShort end."
+
+
 def test_head_without_end_tag():
     for after in ("<body>", "<div>", "<p>", ""):
         assert main_text(f"<html><head><meta charset='utf-8'><title>T</title><style>p {{}}</style>\n{after}{LONG}") == LONG
