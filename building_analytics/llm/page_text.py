@@ -1,8 +1,8 @@
 """Main text of web pages, by rules over blocks in two passes.
 
 A page is cut into blocks of text. The first pass rejects menus, footers, adverts
-and the like, and decides every other block by its link density, its length and
-its share of stop words. Short blocks stay open. In the second pass they take the
+and the like, and decides every other block by its link density, its length and,
+where the page's language is a known one, its share of stop words. Short blocks stay open. In the second pass they take the
 label of their nearest decided neighbours in the same section. An article element
 is a hint in both passes: inside it, doubtful blocks count as text.
 """
@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import html
 import re
+from collections import Counter
 from dataclasses import dataclass
 from itertools import groupby
 
@@ -34,6 +35,8 @@ BLOCK = frozenset(
     "h1 h2 h3 h4 h5 h6 header hr html legend li main menu nav ol option p pre section summary table tbody td tfoot th thead tr ul".split()
 )
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+#: Elements that hold code or data, which have few stop words in any language.
+VERBATIM = frozenset("pre code samp kbd td th".split())
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 #: Words in class, id and role that mark boilerplate, and those that mark the main text.
 MARKED = re.compile(
@@ -47,12 +50,16 @@ _LAYOUT = re.compile(r"(?<![^\s_-])(?:has|no|with|without)[_-]\S+", re.IGNORECAS
 #: Share of the page's text from which a marked wrapper is the page's frame.
 FRAME = 0.8
 #: Frequent function words of English, German, French and Spanish.
-STOP_WORDS = frozenset(
-    "the of and to in a is that it for was on are as with be by this from or an at not which have "
-    "der die das und ist zu den von mit des ein eine nicht auf im für als auch sich dem "
-    "le la les de du et un une est dans que qui pour pas sur au par en ce "
-    "el los las y es un una por con para no su se lo del al".split()
-)
+STOP_WORDS_BY_LANGUAGE = [
+    frozenset(words.split())
+    for words in (
+        "the of and to in a is that it for was on are as with be by this from or an at not which have",
+        "der die das und ist zu den von mit des ein eine nicht auf im in für als auch sich dem",
+        "le la les de du et un une est des dans que qui pour pas sur au par en ce",
+        "el la los las de que en y a es un una por con para no su se lo del al",
+    )
+]
+STOP_WORDS = frozenset().union(*STOP_WORDS_BY_LANGUAGE)
 
 #: Characters below which a block alone proves nothing.
 SHORT = 70
@@ -60,7 +67,11 @@ SHORT = 70
 LINKED = 0.5
 #: Share of stop words from which a block outside an article is running text, and from which it may be.
 STOP_HIGH, STOP_LOW = 0.3, 0.15
+#: Share of one language's stop words in a page's long blocks from which the page is in that language.
+COVERED = 0.2
 
+_WORD = re.compile(r"[^\W\d_]+")
+_LATIN = re.compile(r"[a-z\u00df-\u024f]")
 _TAG = re.compile(r"""<(/?)([a-zA-Z][^\s/>]*)((?:[^"'>]++|"[^"]*+"|'[^']*+')*+)>|<(/?)([a-zA-Z][^\s/>]*)([^>]*+)>|<[!?][^>]*+>""")
 _MARKS = re.compile(r"""\b(?:class|id|role)\s*+=\s*+(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.IGNORECASE)
 
@@ -74,7 +85,8 @@ class Block:
     section: int
     article: bool
     boilerplate: bool
-    heading: bool = False
+    heading: bool
+    verbatim: bool
 
 
 @dataclass
@@ -115,21 +127,22 @@ def _boilerplate_wrappers(wrappers: list[Wrapper]) -> list[bool]:
 def blocks(page: str) -> list[Block]:
     """All visible blocks of a page in order, with character references decoded and white space collapsed."""
     found: list[Block] = []
-    parts: list[tuple[str, bool]] = []
-    # Open elements: name, and whether they are hidden, boilerplate, an article, a link; their section and innermost wrapper.
-    stack: list[tuple[str, bool, bool, bool, bool, int, int]] = [("", False, False, False, False, 0, 0)]
+    parts: list[tuple[str, bool, bool]] = []
+    # Open elements: name, and whether they are hidden, boilerplate, an article, a link, verbatim; their section and innermost wrapper.
+    stack: list[tuple[str, bool, bool, bool, bool, bool, int, int]] = [("", False, False, False, False, False, 0, 0)]
     wrappers, wrapper_of = [Wrapper(0)], []
     sections = at = 0
 
     def close_block() -> None:
-        text = " ".join(html.unescape("".join(t for t, _ in parts)).split())
+        text = " ".join(html.unescape("".join(t for t, _, _ in parts)).split())
         if text:
-            linked = len(" ".join(html.unescape(" ".join(t for t, link in parts if link)).split()))
-            _, _, boilerplate, article, _, section, wrapper = stack[-1]
+            linked = len(" ".join(html.unescape(" ".join(t for t, link, _ in parts if link)).split()))
+            verbatim = 2 * sum(len(t) for t, _, exact in parts if exact) > sum(len(t) for t, _, _ in parts)
+            _, _, boilerplate, article, _, _, section, wrapper = stack[-1]
             wrapper_of.append(wrapper)
             if not boilerplate:
                 wrappers[wrapper].size += len(text) - linked
-            found.append(Block(text, linked, section, article, boilerplate, stack[-1][0] in HEADINGS))
+            found.append(Block(text, linked, section, article, boilerplate, stack[-1][0] in HEADINGS, verbatim))
         parts.clear()
 
     while at < len(page):
@@ -138,7 +151,7 @@ def blocks(page: str) -> list[Block]:
         if stack[-1][0] == "head" and text.strip():
             stack.pop()
         if text and not stack[-1][1]:
-            parts.append((text, stack[-1][4]))
+            parts.append((text, stack[-1][4], stack[-1][5]))
         if start < 0:
             break
         if page.startswith("<!--", start):
@@ -148,7 +161,7 @@ def blocks(page: str) -> list[Block]:
         tag = _TAG.match(page, start)
         if not tag:
             if not stack[-1][1]:
-                parts.append(("<", stack[-1][4]))
+                parts.append(("<", stack[-1][4], stack[-1][5]))
             at = start + 1
             continue
         at = tag.end()
@@ -159,7 +172,7 @@ def blocks(page: str) -> list[Block]:
         if name in BLOCK:
             close_block()
         elif name == "br":
-            parts.append((" ", False))
+            parts.append((" ", False, False))
         if closing:
             depth = next((i for i in range(len(stack) - 1, 0, -1) if stack[i][0] == name), 0)
             if depth:
@@ -173,7 +186,8 @@ def blocks(page: str) -> list[Block]:
             end = re.compile(rf"</{re.escape(name)}\b[^>]*>", re.IGNORECASE).search(page, at)
             at = end.end() if end else len(page)
             continue
-        _, hidden, boilerplate, article, link, section, wrapper = stack[-1]
+        _, hidden, boilerplate, article, link, verbatim, section, wrapper = stack[-1]
+        verbatim = name in VERBATIM or verbatim and name not in BLOCK
         main = name in ("article", "main")
         apart = name in BOILERPLATE or name == "header" and not article
         wraps = not apart and (name == "form" or not main and name not in ("html", "body") and _marked(attributes))
@@ -188,15 +202,29 @@ def blocks(page: str) -> list[Block]:
             wrappers[wrapper].articles += name == "article"
         if name in ("p", "li") and stack[-1][0] == name:
             stack.pop()
-        stack.append((name, hidden or name in HIDDEN, boilerplate or apart, article or main, link or name == "a", section, wrapper))
+        hidden = hidden or name in HIDDEN
+        stack.append((name, hidden, boilerplate or apart, article or main, link or name == "a", verbatim, section, wrapper))
     close_block()
     for block, apart in zip(found, map(_boilerplate_wrappers(wrappers).__getitem__, wrapper_of)):
         block.boilerplate |= apart
     return found
 
 
-def first_pass(block: Block) -> bool | None:
-    """Whether a block is main text; None if it is too short or too mixed to tell."""
+def _runs(block: Block) -> bool:
+    return not block.boilerplate and len(block.text) >= SHORT and block.linked <= LINKED * len(block.text)
+
+
+def covered(found: list[Block]) -> bool:
+    """Whether a page's running text is in a language whose stop words are known."""
+    words = Counter(_WORD.findall(" ".join(b.text for b in found if _runs(b) and not b.verbatim).lower()))
+    return max(sum(words[w] for w in known) for known in STOP_WORDS_BY_LANGUAGE) >= COVERED * max(1, words.total())
+
+
+def first_pass(block: Block, by_stop_words: bool = True) -> bool | None:
+    """Whether a block is main text; None if it is too short or too mixed to tell.
+
+    Stop words are not asked for in code and data, in other scripts than Latin, and without ``by_stop_words``.
+    """
     if block.boilerplate:
         return False
     if block.linked > LINKED * len(block.text):
@@ -204,11 +232,18 @@ def first_pass(block: Block) -> bool | None:
         return None if block.article and block.heading else False
     if len(block.text) < SHORT:
         return None
-    words = block.text.lower().split()
-    share = sum(w.strip(".,;:!?\"'()") in STOP_WORDS for w in words) / len(words)
-    if block.article:
-        return True if share >= STOP_LOW else None
-    return True if share >= STOP_HIGH else None if share >= STOP_LOW else False
+    if block.verbatim or not by_stop_words:
+        return True
+    words = _WORD.findall(block.text.lower())
+    share = sum(w in STOP_WORDS for w in words) / max(1, len(words))
+    if share >= (STOP_LOW if block.article else STOP_HIGH):
+        return True
+    if share >= STOP_LOW:
+        return None
+    letters = "".join(words)
+    if 2 * len(_LATIN.findall(letters)) < len(letters):
+        return True
+    return None if block.article else False
 
 
 def second_pass(labels: list[bool | None], article: bool = False, default: bool = True) -> list[bool]:
@@ -239,10 +274,11 @@ def main_text(page: str | None) -> str:
     found = blocks(page or "")
     # Beside an article, short blocks need running text next to them.
     alone = not any(b.article and not b.boilerplate for b in found)
+    by_stop_words = covered(found)
     lines = []
     for (article, _), group in groupby(found, key=lambda b: (b.article, b.section if b.article else 0)):
         section = list(group)
-        labels = second_pass([first_pass(b) for b in section], article, article or alone)
+        labels = second_pass([first_pass(b, by_stop_words) for b in section], article, article or alone)
         kept = [b for b, keep in zip(section, labels) if keep]
         # An article of which only linked headlines are left is a teaser.
         if any(b.linked <= LINKED * len(b.text) for b in kept):

@@ -65,6 +65,24 @@ def test_main_text_beside_teaser_articles():
     assert main_text(page) == f"River\n{LONG}\nShort end."
 
 
+RUSSIAN = "Дом у реки был тихим, и лампа всё ещё горела в окне, которое выходило на старый каменный мост через реку."
+CHINESE = "河边的房子很安静，窗前的灯还亮着，窗户正对着那座古老的石桥。" * 3
+POLISH = "Dom nad rzeką był cichy, a lampa wciąż paliła się w oknie, które wychodziło na stary kamienny most."
+CODE = "for (int i = 0; i &lt; rows.length; i++) { total += rows[i].width * rows[i].height; count[i] = total; }"
+
+
+@pytest.mark.parametrize("text", [RUSSIAN, CHINESE, POLISH])
+def test_languages_without_known_stop_words(text):
+    menu = "<ul>" + "<li><a href='#'>Dom Дом 房子</a></li>" * 9 + "</ul>"
+    assert main_text(f"<body>{menu}<div><p>{text}</p><p>{text}</p></div>{menu}</body>") == f"{text}\n{text}"
+
+
+@pytest.mark.parametrize("block", [f"<pre>{CODE}</pre>", f"<p><code>{CODE}</code></p>", f"<table><tr><td>{CODE}</td></tr></table>", f"<p>{RUSSIAN}</p>"])
+def test_long_blocks_without_stop_words_on_an_english_page(block):
+    text = html.unescape(re.sub("<[^>]*>", "", block))
+    assert main_text(f"<body><div><p>{LONG}</p>{block}<p>{LONG}</p></div></body>") == f"{LONG}\n{text}\n{LONG}"
+
+
 def test_head_without_end_tag():
     for after in ("<body>", "<div>", "<p>", ""):
         assert main_text(f"<html><head><meta charset='utf-8'><title>T</title><style>p {{}}</style>\n{after}{LONG}") == LONG
