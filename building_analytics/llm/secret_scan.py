@@ -32,6 +32,14 @@ _HEX = re.compile(r"[0-9a-f]{16,}")
 
 _OPERATOR = re.compile(r":=|=>|[:=]")
 _NAME = re.compile(r"""([A-Za-z_][\w.-]*)["'\]]{0,2}[ \t]*\Z""", re.ASCII)
+#: A name with its type behind it, as in ``name: type`` or ``name string``.
+_DECLARED = re.compile(
+    r"""(?<![\w.-])([A-Za-z_][\w.-]*)["'\]]{0,2}[!?]?
+    (?:[ \t]*:[ \t]*(?:[&*]|\[\])*(?:'\w+[ \t]+)?(?:mut[ \t]+)?[A-Za-z_][\w.]*|[ \t]+(?:[*]|\[\])*(?:n?(?:var)?char2?|string|str|text|bytes?))
+    (?:\[[^\n=]*\]|<[^\n=]*>|\(\w*\))?[?]?(?:[ \t]*\|[ \t]*\w+)*[ \t]*\Z""",
+    re.ASCII | re.IGNORECASE | re.VERBOSE,
+)
+_TYPE = re.compile(r"n?(?:var)?char2?|string|str|text|bytes?|none|null|undefined|any|final", re.IGNORECASE)
 _VALUE = re.compile(r"""[ \t]*(?:[bruf]?(["'`])((?:(?!\1)[^\\\n]|\\.)*)\1|([^\s"'`,;(){}\[\]<>]+))""", re.IGNORECASE)
 _PLACEHOLDER = re.compile(r"\$\{|\{\{|%\(|<[^>]*>|example|sample|change.?me|placeholder|your[_-]|x{4,}|\*{3,}|https?:", re.IGNORECASE)
 _PART = re.compile(r"[A-Z]+(?![a-z])|[A-Z]?[a-z]+|\d+")
@@ -44,6 +52,8 @@ SENSITIVE = {
     "apikey": 1.0, "token": 0.8, "auth": 0.6, "bearer": 0.8, "signature": 0.5, "salt": 0.5, "key": 0.4, "pass": 0.8,
     "private": 0.5, "access": 0.4, "api": 0.4, "encryption": 0.5, "client": 0.1, "session": 0.3, "cookie": 0.4,
 }
+#: Words in a name that make a literal of several words a text about the secret.
+DESCRIBING = frozenset("description error help hint info label message msg placeholder prompt text title tooltip warning".split())
 
 
 class Span(NamedTuple):
@@ -71,7 +81,7 @@ def name_weight(name: str) -> float:
 
 def literal_weight(value: str) -> float:
     """How much a literal looks like a secret: long, mixed and irregular, and not a placeholder."""
-    if len(value) < 8 or " " in value or _PLACEHOLDER.search(value):
+    if len(value) < 8 or _PLACEHOLDER.search(value):
         return 0.0
     counts = Counter(value)
     entropy = -sum(n / len(value) * math.log2(n / len(value)) for n in counts.values())
@@ -79,20 +89,37 @@ def literal_weight(value: str) -> float:
     return min(1.0, entropy / 3) * (1.0 if mixed else 0.5)
 
 
+def _assigned_names(before: str, operator: str) -> list[str]:
+    """Names that end ``before`` an operator: the nearest word unless it is a type, and the name declared with a type."""
+    name = _NAME.search(before)
+    declared = _DECLARED.search(before) if operator in ("=", ":=") else None
+    names = [name[1]] if name and not (declared and _TYPE.fullmatch(name[1])) else []
+    return names + [declared[1]] if declared else names
+
+
+def _weight_for(name: str, value: str) -> float:
+    """Sensitivity of a name for a value; several words are a secret only under a name that surely holds one."""
+    weight = name_weight(name)
+    if " " in value and (weight < 1 or any(part.lower() in DESCRIBING for part in _PART.findall(name))):
+        return 0.0
+    return weight
+
+
 def assigned_literals(text: str, threshold: float = 0.7) -> list[Span]:
     """Literals whose sensitivity, through any name they are assigned to, reaches ``threshold``."""
     constants: dict[str, tuple[int, int]] = {}
     reached: dict[tuple[int, int], float] = {}
     for operator in _OPERATOR.finditer(text):
-        name = _NAME.search(text[max(0, operator.start() - _NAME_REACH) : operator.start()])
-        value = name and _VALUE.match(text, operator.end())
+        names = _assigned_names(text[max(0, operator.start() - _NAME_REACH) : operator.start()], operator[0])
+        value = names and _VALUE.match(text, operator.end())
         if not value:
             continue
         quoted = value[1] is not None
         literal = constants.get(value[3]) if not quoted else None
         literal = literal or value.span(2 if quoted else 3)
-        constants[name[1]] = literal
-        reached[literal] = max(reached.get(literal, 0.0), name_weight(name[1]))
+        for name in names:
+            constants[name] = literal
+            reached[literal] = max(reached.get(literal, 0.0), _weight_for(name, text[slice(*literal)]))
     return [Span(a, b, "literal") for (a, b), weight in reached.items() if weight and weight * literal_weight(text[a:b]) >= threshold]
 
 
