@@ -226,16 +226,17 @@ def identify(docs: DataFrame, model: LanguageModel, id_col: str = "doc_id", text
     return map_slices(source, step, f"id {kind}, lang_pred string, score double").withColumnRenamed("id", id_col)
 
 
-def keep_identified(docs: DataFrame, model: LanguageModel, text_col: str = "text", min_score: float = 0.5) -> DataFrame:
-    """Rows of ``docs`` in a recognised language (probability of at least ``min_score``), with all their columns.
+def keep_identified(docs: DataFrame, model: LanguageModel, text_col: str = "text") -> DataFrame:
+    """Rows of ``docs`` that ``identify`` gives a language, with all their columns.
 
-    Texts that are NULL or have no letter go. A model that knows no language
-    rejects nothing else.
+    Texts that are NULL or have no letter go. How sure the language is does not
+    matter: short texts often fit several. A model that knows no language rejects
+    nothing else.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def step(batch: pa.RecordBatch) -> pa.RecordBatch:
-        _, share, lettered = judge(batch.column(text_col), shared.value)
-        return batch.filter(pa.array(lettered & ((share >= min_score) | (not shared.value.languages))))
+        _, _, lettered = judge(batch.column(text_col), shared.value)
+        return batch.filter(pa.array(lettered))
 
     return map_slices(docs, step, docs.schema, text_col)

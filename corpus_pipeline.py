@@ -14,7 +14,7 @@ from building_analytics.sources.tables import work_path
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop documents in no recognisable language."""
+    """Drop documents that have no language: those without text or without a letter."""
     return language_id.keep_identified(docs, jobs.learn_languages(docs))
 
 

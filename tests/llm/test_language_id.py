@@ -53,7 +53,16 @@ def test_odd_texts_and_clashing_columns(spark, model):
         assert 0 <= got[i]["score"] <= 1
     kept = language_id.keep_identified(docs, model)
     assert kept.columns == docs.columns
-    assert {r["doc_id"] for r in kept.collect()} == {i for i, r in got.items() if r["score"] >= 0.5}
+    assert {r["doc_id"] for r in kept.collect()} == {i for i, r in got.items() if r["lang_pred"] != "und"}
+
+
+def test_short_texts_that_fit_several_languages_stay(spark, tokenizer_dir):
+    rows = [(lang, f"{word} taxi") for lang, word in zip("abcd", ("house", "maison", "casa", "haus")) for _ in range(5)]
+    model = language_id.train(spark.createDataFrame(rows, "lang string, text string"), f"{tokenizer_dir}/piece_bpe_32k.model")
+    docs = documents(spark, ["taxi", "12"])
+    (found,) = language_id.identify(docs.filter("doc_id = 0"), model).collect()
+    assert found["lang_pred"] != "und" and found["score"] < 0.5
+    assert [r["text"] for r in language_id.keep_identified(docs, model).collect()] == ["taxi"]
 
 
 def test_nothing_to_learn(spark, tokenizer_dir):
