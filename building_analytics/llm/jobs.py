@@ -24,6 +24,7 @@ from building_analytics.llm import (
     simhash,
     url_rules,
     vector_search,
+    whitening,
 )
 
 
@@ -80,6 +81,11 @@ def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
     return found.withColumnRenamed("id", "vec_id")
 
 
+def whitened_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Every vector's coordinates on the four leading components, decorrelated and of unit variance."""
+    return whitening.whiten(_table(spark, folder, "embeddings"), components=4)
+
+
 def repeats_removed(spark: SparkSession, folder: str) -> DataFrame:
     """For every document, words in all and removed as repeated passages, and a digest of the words that stay."""
     cleaned = repeated_passages.remove_repeats(_table(spark, folder, "documents"), window=50)
