@@ -21,6 +21,7 @@ from building_analytics.llm import (
     repeated_passages,
     secret_scan,
     sentencepiece_codec,
+    sharding,
     simhash,
     url_rules,
     vector_search,
@@ -92,6 +93,18 @@ def repeats_removed(spark: SparkSession, folder: str) -> DataFrame:
     return cleaned.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
 
 
+def document_shards(spark: SparkSession, folder: str) -> DataFrame:
+    """All documents in 16 shards of equal row counts, equal texts side by side.
+
+    ``law`` names what is even. The layout depends on the whole table, so ``grown_shard``, the place
+    with one more shard, is NULL.
+    """
+    placed = sharding.shard_documents(_table(spark, folder, "documents"), shards=16)
+    return placed.select(
+        "doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard")
+    )
+
+
 def packed_sequences(spark: SparkSession, folder: str, tokenizer_dir: str | None = None) -> DataFrame:
     """All documents as pieces of training sequences of at most 2048 tokens, with a checksum of each piece's ids."""
     pieces = packing.pack(_table(spark, folder, "documents"), tokenizer_file("word_bpe_49k.json", tokenizer_dir), capacity=2048, tails=packing.PUNCTUATION)
