@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from building_analytics.functions import parsing
-from building_analytics.operators import changes, cleaning, duplicates, reports
+from building_analytics.operators import changes, cleaning, duplicates, nearest, reports
 from building_analytics.plans import full_refresh as refresh
 from building_analytics.schema import (
     DELIVERY_SCHEMA,
@@ -630,6 +630,11 @@ def coordinate_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     return clusters(clean_registry(spark, data_dir))
 
 
+def locality_from_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A proposed town, with its distance, for every placed building that lacks one."""
+    return nearest.towns_from_neighbours(clean_registry(spark, data_dir))
+
+
 # ---------------------------------------------------------------- single cleaning and publishing steps
 
 
