@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from building_analytics.functions import parsing
-from building_analytics.operators import changes, cleaning, duplicates, nearest, reports
+from building_analytics.operators import changes, cleaning, duplicates, matching, nearest, reports
 from building_analytics.plans import full_refresh as refresh
 from building_analytics.schema import (
     DELIVERY_SCHEMA,
@@ -421,6 +421,12 @@ def file_intake_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return csv_files.intake_report(source_files(spark, data_dir))
 
 
+def file_registry_matching(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every record of the delivered CSV files, whether the registry already holds a building at its address."""
+    records = csv_files.parse_records(source_files(spark, data_dir), columns=["house_id", "full_address"])
+    return matching.match_addresses(records, house_records(spark, data_dir))
+
+
 def csv_scan_utf16(spark: SparkSession, data_dir: str) -> DataFrame:
     """Registry rows of every delivered CSV file as twelve text columns."""
     return csv_files.scan_registry_files(source_files(spark, data_dir))
@@ -503,6 +509,19 @@ def registry_snapshot_compaction(spark: SparkSession, data_dir: str, portions: i
     return tables.read_table(spark, store.base_path)
 
 
+def published_table_update(spark: SparkSession, data_dir: str, stored: str | None = None) -> DataFrame:
+    """The published table after the change feed was applied to it.
+
+    ``stored`` is the table's folder; without it, the registry is first published into a fresh one.
+    """
+    from building_analytics.plans.published_store import PublishedStore
+
+    root = stored or tables.work_path(spark, "published_table_update")
+    store = PublishedStore(spark, root, house_records(spark, data_dir))
+    store.update(house_deliveries(spark, data_dir))
+    return store.read()
+
+
 def field_change_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which fields each change of the feed altered, with the old and the new text."""
     return changes.field_changes(house_records(spark, data_dir), house_deliveries(spark, data_dir))

@@ -94,10 +94,10 @@ def version_kind(version: str) -> str:
     return version.rsplit("-", 1)[-1]
 
 
-def _write_marker(spark: SparkSession, folder: str, version: str, rows: int | None, covers: list[str] | None = None) -> None:
+def _write_marker(spark: SparkSession, folder: str, version: str, rows: int | None, **details) -> None:
     """Write a small JSON marker file atomically: write a hidden file, then rename it."""
     written = _dt.datetime.now(_dt.timezone.utc).isoformat()
-    body = json.dumps({"version": version, "rows": rows, "written_at": written, "covers": covers or []})
+    body = json.dumps({"version": version, "rows": rows, "written_at": written, **details})
     fs, final = _fs(spark, f"{folder}/{version}.json")
     _, hidden = _fs(spark, f"{folder}/.{version}.json.{uuid.uuid4().hex[:8]}")
     out = fs.create(hidden, False)
@@ -144,10 +144,28 @@ def current_version(spark: SparkSession, root: str) -> str | None:
     return versions[-1] if versions else None
 
 
+def start_version(spark: SparkSession, root: str, kind: str = "full") -> tuple[str, str]:
+    """Name and folder of a new version, recorded as started. Its rows go there before ``commit_version``."""
+    version = _new_version(kind)
+    _write_marker(spark, f"{root}/started", version, None)
+    return version, f"{root}/versions/{version}"
+
+
+def commit_version(spark: SparkSession, root: str, version: str, rows: int, **details) -> None:
+    """Make a started version visible to readers, with its row count and any further ``details``."""
+    _write_marker(spark, f"{root}/committed", version, rows, **details)
+    log.info("stored table %s: version %s with %d rows", root, version, rows)
+
+
+def version_details(spark: SparkSession, root: str, version: str) -> dict:
+    """What was recorded when ``version`` was committed."""
+    return _marker(spark, f"{root}/committed", version)
+
+
 def committed_rows(spark: SparkSession, root: str, version: str | None = None) -> int | None:
     """Row count recorded when ``version`` (default: the current one) was committed."""
     version = version or current_version(spark, root)
-    return None if version is None else _marker(spark, f"{root}/committed", version)["rows"]
+    return None if version is None else version_details(spark, root, version)["rows"]
 
 
 def replace_table(
@@ -180,9 +198,7 @@ def replace_table(
     previous_incomplete = incomplete_loads(spark, root)
     if previous_incomplete:
         log.warning("stored table %s has incomplete loads %s; replacing it as a whole", root, previous_incomplete)
-    version = _new_version(kind)
-    path = f"{root}/versions/{version}"
-    _write_marker(spark, f"{root}/started", version, None)
+    version, path = start_version(spark, root, kind)
     if order_by is None:
         ordered = df
     else:
@@ -192,8 +208,7 @@ def replace_table(
     observed = ordered.observe(observation, F.count(F.lit(1)).alias("rows"))
     observed.write.mode("errorifexists").parquet(path)
     rows = observation.get["rows"]
-    _write_marker(spark, f"{root}/committed", version, rows, covers if kind == "full" else None)
-    log.info("stored table %s: version %s with %d rows", root, version, rows)
+    commit_version(spark, root, version, rows, covers=covers if kind == "full" else [])
     return {"version": version, "path": path, "rows": rows, "previous_incomplete": previous_incomplete}
 
 
@@ -219,7 +234,7 @@ def name_table(spark: SparkSession, root: str, name: str) -> None:
 
 def covered_versions(spark: SparkSession, root: str, version: str) -> set[str]:
     """The earlier versions that ``version`` was recorded to contain."""
-    return set(_marker(spark, f"{root}/committed", version)["covers"])
+    return set(version_details(spark, root, version)["covers"])
 
 
 def remove_version(spark: SparkSession, root: str, version: str) -> None:
