@@ -29,14 +29,18 @@ from pyspark.sql import types as T
 from building_analytics.functions.parsing import valid_year
 from building_analytics.operators.cleaning import has_keys
 from building_analytics.schema import KEY_COLUMNS, PUBLISH_YEAR_MAX, PUBLISH_YEAR_MIN, RAW_SCHEMA, REGISTRY_COLUMNS
+from building_analytics.sources.large_csv import read_large_csv
 
-# One record: a run of quoted fields (which may span lines) and unquoted text
-# without line breaks. Possessive quantifiers keep the regex engine from
-# backtracking, so long quoted descriptions cost linear time.
-RECORD_PATTERN = r'((?:"(?:[^"]++|"")*+"|[^"\r\n]++)++)'
+# A quote opens a field only at the field's start; elsewhere it is text. Text may follow the
+# closing quote. Possessive quantifiers keep the regex engine from backtracking, so long
+# quoted descriptions cost linear time.
+_QUOTED = r'"(?:[^"]++|"")*+"?'
 
-# One field after a leading comma: a quoted field or a run without commas and quotes.
-FIELD_PATTERN = r',("(?:[^"]++|"")*+"|[^,"]*+)'
+# One record: quoted fields (which may span lines), unquoted fields and commas.
+RECORD_PATTERN = rf'((?:{_QUOTED}[^,\r\n]*+|[^,"\r\n][^,\r\n]*+|,)++)'
+
+# One field after a leading comma.
+FIELD_PATTERN = rf',({_QUOTED}[^,]*+|[^,]*+)'
 
 
 def decode_utf16(content: Column, declared: Column | None = None) -> Column:
@@ -47,6 +51,9 @@ def decode_utf16(content: Column, declared: Column | None = None) -> Column:
     two-byte code units are decoded, so a file cut off after an odd number of
     bytes still reads up to its last whole character. Damaged characters, such as
     unpaired surrogates, become replacement characters.
+
+    Spark's own ``decode`` is used where the session lets it replace damaged characters
+    (``spark.sql.legacy.codingErrorAction``), else Python's, as it would fail the whole read.
     """
 
     def whole_units(b: Column) -> Column:
@@ -55,13 +62,17 @@ def decode_utf16(content: Column, declared: Column | None = None) -> Column:
     mark = F.hex(F.substring(content, 1, 2))
     marked = mark.isin("FFFE", "FEFF")
     big = F.upper(declared) == F.lit("UTF-16BE") if declared is not None else F.lit(False)
-    charset = F.when((mark == "FEFF") | (~marked & big), "utf-16-be").otherwise("utf-16-le")
-    return _decoded(whole_units(F.when(marked, F.substring(content, 3, 2147483645)).otherwise(content)), charset)
+    charset = F.when((mark == "FEFF") | (~marked & big), "UTF-16BE").otherwise("UTF-16LE")
+    body = whole_units(F.when(marked, F.substring(content, 3, 2147483645)).otherwise(content))
+    session = SparkSession.getActiveSession()
+    if session and session.conf.get("spark.sql.legacy.codingErrorAction", "false") == "true":
+        return F.call_function("decode", body, charset)
+    return _decoded(body, charset)
 
 
 @F.pandas_udf(T.StringType())
 def _decoded(content: pd.Series, charset: pd.Series) -> pd.Series:
-    """Text of each file. Spark's own ``decode`` fails the whole read on one damaged character."""
+    """Text of each file."""
     return pd.Series([None if c is None else bytes(c).decode(name, errors="replace") for c, name in zip(content, charset)], dtype=object)
 
 
@@ -75,9 +86,9 @@ def split_fields(record: Column) -> Column:
     raw = F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(FIELD_PATTERN), 1)
 
     def unquote(f: Column) -> Column:
-        quoted = f.startswith('"')
-        body = F.regexp_replace(F.regexp_replace(f, r'^"|"\z', ""), '""', '"')
-        value = F.when(quoted, body).otherwise(f)
+        inner = F.regexp_extract(f, r'^"((?:[^"]++|"")*+)', 1)
+        after = F.regexp_replace(F.substr(f, F.length(inner) + 2), '^"', "")
+        value = F.when(f.startswith('"'), F.concat(F.replace(inner, F.lit('""'), F.lit('"')), after)).otherwise(f)
         return F.when(value != "", value)
 
     return F.transform(raw, unquote)
@@ -198,21 +209,8 @@ def read_registry_folder(
 
 
 def read_registry_file(spark: SparkSession, path: str, encoding: str = "UTF-16") -> DataFrame:
-    """Read one registry CSV file of any size into the twelve text columns.
-
-    Spark's CSV source streams the file, so it is never held in memory, and its own
-    header says where each column is. Quoted line breaks keep the file from being
-    split: one task reads it, which is why callers store the rows before they
-    work on them. An empty field, quoted or not, is NULL; short records are filled
-    with NULL and extra fields ignored. A damaged character becomes a replacement
-    character, and takes the character after it along, be it a comma or a line end.
-    """
-    reader = spark.read.options(encoding=encoding, multiLine=True, escape='"', maxCharsPerColumn=-1)
-    names = reader.csv(path).first() or []
-    schema = T.StructType([T.StructField(f"_{i}", T.StringType()) for i in range(len(names))])
-    rows = reader.option("header", True).schema(schema).csv(path)
-    place = {name: i for i, name in reversed(list(enumerate(names)))}
-    return rows.select(*[(F.nullif(f"_{place[c]}", F.lit("")) if c in place else F.lit(None).cast("string")).alias(c) for c in REGISTRY_COLUMNS])
+    """Read one registry CSV file of any size into the twelve text columns, many tasks sharing the file."""
+    return read_large_csv(spark, path, REGISTRY_COLUMNS, encoding)
 
 
 def infer_column_types(text_df: DataFrame, columns: list[str] | None = None) -> dict[str, str]:

@@ -29,6 +29,8 @@ import datetime as _dt
 import json
 import logging
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -78,6 +80,17 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
+@contextmanager
+def open_file(spark: SparkSession, path: str) -> Iterator:
+    """The file at ``path`` as a Java input stream, closed afterwards."""
+    fs, hpath = _fs(spark, path)
+    stream = fs.open(hpath)
+    try:
+        yield stream
+    finally:
+        stream.close()
+
+
 def is_file(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` is a single file."""
     fs, hpath = _fs(spark, path)
@@ -116,15 +129,8 @@ def _marker_names(spark: SparkSession, folder: str) -> list[str]:
 
 
 def _marker(spark: SparkSession, folder: str, version: str) -> dict:
-    fs, hpath = _fs(spark, f"{folder}/{version}.json")
-    stream = fs.open(hpath)
-    try:
-        reader = spark.sparkContext._jvm.java.io.BufferedReader(
-            spark.sparkContext._jvm.java.io.InputStreamReader(stream, "UTF-8")
-        )
-        return json.loads(reader.readLine())
-    finally:
-        stream.close()
+    with open_file(spark, f"{folder}/{version}.json") as stream:
+        return json.loads(bytes(stream.readAllBytes()))
 
 
 def committed_versions(spark: SparkSession, root: str) -> list[str]:

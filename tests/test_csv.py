@@ -5,6 +5,7 @@ from collections import Counter
 import csv
 import io
 import os
+import random
 import tempfile
 
 import pytest
@@ -13,7 +14,7 @@ from pyspark.sql import functions as F
 from building_analytics.operators import cleaning
 from building_analytics.plans import jobs
 from building_analytics.schema import REGISTRY_COLUMNS, SOURCE_FILE_SCHEMA
-from building_analytics.sources import csv_files
+from building_analytics.sources import csv_files, large_csv
 
 HEADER = ",".join(REGISTRY_COLUMNS)
 
@@ -158,6 +159,17 @@ def test_damaged_character_costs_no_row(spark):
     assert [(r["house_id"], r["region"]) for r in rows] == [("1", "good"), ("2", "bad\ufffdx"), ("3", "good")]
 
 
+def test_files_are_decoded_without_python_where_the_session_allows(spark, sf01):
+    plain = Counter(map(tuple, csv_files.scan_registry_files(jobs.source_files(spark, sf01)).collect()))
+    spark.conf.set("spark.sql.legacy.codingErrorAction", "true")
+    try:
+        native = csv_files.scan_registry_files(jobs.source_files(spark, sf01))
+        assert "Python" not in native._jdf.queryExecution().toString()
+        assert Counter(map(tuple, native.collect())) == plain
+    finally:
+        spark.conf.unset("spark.sql.legacy.codingErrorAction")
+
+
 def test_intake_report_counts_what_the_jobs_keep(spark, sf01):
     files = jobs.source_files(spark, sf01)
     report = csv_files.intake_report(files)
@@ -201,4 +213,48 @@ def test_damaged_character_within_a_field_of_a_large_file(spark, tmp_path):
     content = "\n".join(lines).encode("utf-16-le").replace("X".encode("utf-16-le"), b"\x00\xd8")
     (tmp_path / "damaged.csv").write_bytes(codecs.BOM_UTF16_LE + content)
     got = csv_files.read_registry_file(spark, str(tmp_path / "damaged.csv")).collect()
-    assert [(r["house_id"], r["latitude"]) for r in got] == [("1", "a"), ("2", "lost \ufffd here"), ("3", "c")]
+    assert [(r["house_id"], r["latitude"]) for r in got] == [("1", "a"), ("2", "lost \ufffd- here"), ("3", "c")]
+
+
+def python_rows(text, columns):
+    """Rows as Python's csv module reads them."""
+    found = [r for r in csv.reader(io.StringIO(text, newline="")) if r]
+    place = {c: i for i, c in reversed(list(enumerate(found[0])))}
+    return Counter(tuple(r[place[c]] or None if c in place and place[c] < len(r) else None for c in columns) for r in found[1:])
+
+
+def quote_soup(seed, pieces):
+    """Made-up CSV text with quotes, commas and line ends in any place; characters 0x0A41 0x4100 look like a line end in between."""
+    rng = random.Random(seed)
+    return "house_id,region,address\n" + "".join(rng.choice(['"', '"', '""', ",", ",", "\n", "\r\n", "\r", "a", "дом 5", " ", "\u0a41\u4100"]) for _ in range(pieces)) + 'z"'
+
+
+def test_quotes_anywhere_read_as_python_reads_them(spark):
+    columns = ["house_id", "region", "address"]
+    texts = [quote_soup(i, 60) for i in range(60)]
+    texts += ['house_id,region,address\n1,дом 5 "А" корп. 2,F\n2,5" pipe,G\n3,"a"b"c,H\n4,"' + '""' * 20_000 + '",I']
+    files = spark.createDataFrame([(i, bytearray(t.encode("utf-16-le")), "UTF-16LE") for i, t in enumerate(texts)], "file_id bigint, content binary, encoding string")
+    got = {i: Counter() for i in range(len(texts))}
+    for r in csv_files.parse_records(files, columns=columns).collect():
+        got[r["file_id"]][tuple(r[c] for c in columns)] += 1
+    for i, text in enumerate(texts):
+        assert got[i] == python_rows(text, columns), text[:200]
+
+
+@pytest.mark.parametrize("size", ["50b", "333b", "4001b", "1m"])
+def test_one_file_reads_alike_wherever_it_is_cut(spark, tmp_path, size):
+    columns = ["house_id", "region", "address", "description"]
+    settings = {"spark.sql.files.maxPartitionBytes": size, "spark.sql.files.openCostInBytes": size}
+    for seed, charset in ((1, "utf-16-le"), (2, "utf-16-be")):
+        text = quote_soup(seed, 2500)
+        path = tmp_path / f"{seed}.csv"
+        path.write_bytes(("\ufeff" + text).encode(charset))
+        before = {k: spark.conf.get(k) for k in settings}
+        try:
+            for k, v in settings.items():
+                spark.conf.set(k, v)
+            got = Counter(map(tuple, large_csv.read_large_csv(spark, str(path), columns).collect()))
+        finally:
+            for k, v in before.items():
+                spark.conf.set(k, v)
+        assert got == python_rows(text, columns)
