@@ -1,8 +1,8 @@
 """Secrets in text: known key shapes, and literals assigned to names that sound secret.
 
 Three patterns find keyword assignments, cloud access keys and long hexadecimal
-runs. Besides, source and configuration syntax is read into pairs of a name and
-a literal, constants are followed to the names they are assigned to, and each
+runs. Besides, a lexer reads source, configuration and markup syntax into pairs of a name and
+a literal, constants are followed to the names they are assigned to, before or after, and each
 literal is scored by the most sensitive name it reaches and by its own look.
 That finds ``db_pwd = "..."`` or a constant ``K = "..."`` later used as ``clientSecret: K``.
 """
@@ -11,7 +11,9 @@ from __future__ import annotations
 
 import math
 import re
+from bisect import bisect_right
 from collections import Counter
+from itertools import accumulate
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -30,21 +32,31 @@ _ASSIGN = re.compile(
 _ACCESS = re.compile(r"AKIA[A-Z0-9]{14,}")
 _HEX = re.compile(r"[0-9a-f]{16,}")
 
-_OPERATOR = re.compile(r":=|=>|[:=]")
-_NAME = re.compile(r"""([A-Za-z_][\w.-]*)["'\]]{0,2}[ \t]*\Z""", re.ASCII)
-#: A name with its type behind it, as in ``name: type`` or ``name string``.
-_DECLARED = re.compile(
-    r"""(?<![\w.-])([A-Za-z_][\w.-]*)["'\]]{0,2}[!?]?
-    (?:[ \t]*:[ \t]*(?:[&*]|\[\])*(?:'\w+[ \t]+)?(?:mut[ \t]+)?[A-Za-z_][\w.]*|[ \t]+(?:[*]|\[\])*(?:n?(?:var)?char2?|string|str|text|bytes?))
-    (?:\[[^\n=]*\]|<[^\n=]*>|\(\w*\))?[?]?(?:[ \t]*\|[ \t]*\w+)*[ \t]*\Z""",
-    re.ASCII | re.IGNORECASE | re.VERBOSE,
+#: What the lexer stops at, left to right. An escaped character is passed over, so that no quote is tried twice.
+_EVENT = re.compile(
+    r"""\\.
+    |(?P<string>\"\"\"(?P<long>.*?)\"\"\"|\'\'\'(?P<other>.*?)\'\'\'|"(?:[^"\\\n]|\\[^\n])*+"|(?:(?<!\w)|(?<=\b[bruf]))'(?:[^'\\\n]|\\[^\n])*+'|`[^`\n]*+`)
+    |<(?P<tag>[A-Za-z_][\w:.-]*+)(?:\s[^<>]*+)?+>(?P<inner>[^<>]++)</
+    |(?P<operator>(?<![=!<>:~])(?::=|=>|=(?![=~])|:(?![:=]|//)))
+    |(?P<open>[(\[{])|(?P<close>[)\]}])|(?P<end>[,;]|\n(?:[ \t\r]*+\n)*+)""",
+    re.ASCII | re.IGNORECASE | re.VERBOSE | re.DOTALL,
 )
+_ASSIGNS = re.compile(r"[:=]|</|(?:set|with|use)[_A-Z]\w*\(")
+_NAME = re.compile(r"[A-Za-z_$][\w$.-]*+", re.ASCII)
 _TYPE = re.compile(r"n?(?:var)?char2?|string|str|text|bytes?|none|null|undefined|any|final", re.IGNORECASE)
-_VALUE = re.compile(r"""[ \t]*(?:[bruf]?(["'`])((?:(?!\1)[^\\\n]|\\.)*)\1|([^\s"'`,;(){}\[\]<>]+))""", re.IGNORECASE)
-_PLACEHOLDER = re.compile(r"\$\{|\{\{|%\(|<[^>]*>|example|sample|change.?me|placeholder|your[_-]|x{4,}|\*{3,}|https?:", re.IGNORECASE)
+_SETTER = re.compile(r"(?:.*\.)?(?:set|with|use)(?:_|(?=[A-Z]))", re.DOTALL)
+#: A value without quotes. The next pair of a query string is not part of it.
+_BARE = re.compile(r"""[ \t]*+((?:[^\s"'`,;(){}\[\]<>=&]|=(?=[=\s]|\Z)|&(?!\w++=))++)""", re.ASCII)
+_KEY_AHEAD = re.compile(r"[ \t]*+\]?[ \t]*+(?::(?!:)|=(?!=))")
+_JOINT = re.compile(r"[\s+.\\&]*+(?:[bruf]{1,2})?", re.IGNORECASE)
+_TEMPLATE = re.compile(r"\$\{|\{\{|%\(|\A<[^>]*>\Z|\Ahttps?:", re.IGNORECASE)
+#: A value that only says what belongs there.
+_PLACEHOLDER = re.compile(
+    r"(?:an?|api|change|changeme|dummy|enter|example|here|insert|key|me|my|passwd|password|placeholder|sample|secret|some|test|the|token|"
+    r"value|your|x{3,}|\d{1,4}|[\W_])++",
+    re.IGNORECASE,
+)
 _PART = re.compile(r"[A-Z]+(?![a-z])|[A-Z]?[a-z]+|\d+")
-#: Longest name that is read; longer ones are not names.
-_NAME_REACH = 96
 
 #: How strongly a word in a name speaks for a secret value.
 SENSITIVE = {
@@ -81,7 +93,7 @@ def name_weight(name: str) -> float:
 
 def literal_weight(value: str) -> float:
     """How much a literal looks like a secret: long, mixed and irregular, and not a placeholder."""
-    if len(value) < 8 or _PLACEHOLDER.search(value):
+    if len(value) < 8 or _TEMPLATE.search(value) or _PLACEHOLDER.fullmatch(value):
         return 0.0
     counts = Counter(value)
     entropy = -sum(n / len(value) * math.log2(n / len(value)) for n in counts.values())
@@ -89,38 +101,130 @@ def literal_weight(value: str) -> float:
     return min(1.0, entropy / 3) * (1.0 if mixed else 0.5)
 
 
-def _assigned_names(before: str, operator: str) -> list[str]:
-    """Names that end ``before`` an operator: the nearest word unless it is a type, and the name declared with a type."""
-    name = _NAME.search(before)
-    declared = _DECLARED.search(before) if operator in ("=", ":=") else None
-    names = [name[1]] if name and not (declared and _TYPE.fullmatch(name[1])) else []
-    return names + [declared[1]] if declared else names
+class _Pairs:
+    """Names of a text with the literals and the other names assigned to them."""
 
+    def __init__(self) -> None:
+        #: Each literal as the spans of its joined pieces, with its names.
+        self.literals: list[tuple[list[tuple[int, int]], list[str]]] = []
+        #: Values without quotes: a constant's name or a literal, which only the whole text tells.
+        self.bare: list[tuple[tuple[int, int], list[str]]] = []
 
-def _weight_for(name: str, value: str) -> float:
-    """Sensitivity of a name for a value; several words are a secret only under a name that surely holds one."""
-    weight = name_weight(name)
-    if " " in value and (weight < 1 or any(part.lower() in DESCRIBING for part in _PART.findall(name))):
-        return 0.0
-    return weight
+    def string(self, text: str, span: tuple[int, int], quote: int, names: list[str]) -> None:
+        """Add a quoted literal, to the one before it if only joints stand between them."""
+        if self.literals and self.literals[-1][1] is names:
+            before = self.literals[-1][0]
+            joint = _JOINT.match(text, before[-1][1] + quote, span[0] - quote)
+            if joint and joint.end() == span[0] - quote:
+                before.append(span)
+                return
+        self.literals.append(([span], names))
+
+
+def _targets(text: str, start: int, end: int, left: list[str]) -> list[str]:
+    """Names that an operator at ``end`` assigns to: the nearest, and the one before it if that is a type; else ``left``."""
+    names = _NAME.findall(text, start, end)
+    if not names:
+        return left
+    return names[-2:] if _TYPE.fullmatch(names[-1]) else names[-1:]
+
+
+def read_pairs(text: str) -> _Pairs:
+    """Read source, configuration or markup syntax once, left to right.
+
+    Literals in brackets belong to the name that the bracket is assigned to, so lists, joined pieces and
+    the default of a lookup are found. A comma or a line end closes an assignment, an empty line all brackets.
+    """
+    pairs = _Pairs()
+    names: list[str] = []  # what values are assigned to now
+    left: list[str] = []  # a quoted key, or what stands before closed brackets
+    outer: list[tuple[list[str], list[str], list[str]]] = []  # both as they were before each open bracket, and names in it
+    at, declared = 0, False
+    while event := _EVENT.search(text, at):
+        start, before, at = event.start(), at, event.end()
+        kind = event.lastgroup
+        if event["string"]:
+            quote = 3 if event["long"] is not None or event["other"] is not None else 1
+            span = (start + quote, at - quote)
+            left = [text[slice(*span)]] if _KEY_AHEAD.match(text, at) else []
+            if not left and names:
+                pairs.string(text, span, quote, names)
+            continue
+        if kind == "operator":
+            found = _targets(text, before, start, left)
+            if declared and event["operator"] != ":":  # what followed the colon was a type
+                found = names + found
+                if pairs.bare and pairs.bare[-1][1] is names:
+                    pairs.bare.pop()
+            names, declared = found, event["operator"] == ":"
+            value = _BARE.match(text, at)
+            if value:
+                at = value.end()
+                if names and not text.startswith("(", at):
+                    pairs.bare.append((value.span(1), names))
+        elif kind == "open":
+            called = _NAME.findall(text, before, start)[-1:] if event["open"] == "(" else []
+            inner = names
+            if called and _SETTER.match(called[0]):
+                inner = called
+            elif event["open"] == "{" and text[before:start].strip():
+                inner = []
+            outer.append((names, _targets(text, before, start, left), inner))
+            names = inner
+        elif kind == "close":
+            names, before_bracket, _ = outer.pop() if outer else ([], [], [])
+            left = left or before_bracket
+            continue
+        elif kind == "end":
+            if event["end"].count("\n") > 1:
+                outer.clear()
+            # Within brackets the values go on.
+            names, declared = outer[-1][2] if outer else [], False
+        elif event["tag"]:
+            pairs.literals.append(([event.span("inner")], [event["tag"]]))
+        left = []
+    return pairs
+
+
+def _reached_weights(names: set[str], users: dict[str, set[str]], weight: dict[str, float]) -> dict[str, float]:
+    """Largest weight of each name and of all names that it is assigned to, directly or through others."""
+    constants: dict[str, list[str]] = {}
+    for constant, by in users.items():
+        for name in by:
+            constants.setdefault(name, []).append(constant)
+    best: dict[str, float] = {}
+    for name in sorted(names, key=weight.__getitem__, reverse=True):
+        todo = [name]
+        while todo:
+            if (reached := todo.pop()) not in best:
+                best[reached] = weight[name]
+                todo += constants.get(reached, [])
+    return best
 
 
 def assigned_literals(text: str, threshold: float = 0.7) -> list[Span]:
     """Literals whose sensitivity, through any name they are assigned to, reaches ``threshold``."""
-    constants: dict[str, tuple[int, int]] = {}
-    reached: dict[tuple[int, int], float] = {}
-    for operator in _OPERATOR.finditer(text):
-        names = _assigned_names(text[max(0, operator.start() - _NAME_REACH) : operator.start()], operator[0])
-        value = names and _VALUE.match(text, operator.end())
-        if not value:
-            continue
-        quoted = value[1] is not None
-        literal = constants.get(value[3]) if not quoted else None
-        literal = literal or value.span(2 if quoted else 3)
-        for name in names:
-            constants[name] = literal
-            reached[literal] = max(reached.get(literal, 0.0), _weight_for(name, text[slice(*literal)]))
-    return [Span(a, b, "literal") for (a, b), weight in reached.items() if weight and weight * literal_weight(text[a:b]) >= threshold]
+    pairs = read_pairs(text)
+    names = {n for _, by in (*pairs.literals, *pairs.bare) for n in by}
+    users: dict[str, set[str]] = {}
+    literals = list(pairs.literals)
+    for span, by in pairs.bare:
+        value = text[slice(*span)]
+        if value in names:
+            users.setdefault(value, set()).update(by)
+        else:
+            literals.append(([span], by))
+    weight = {n: name_weight(n) for n in names}
+    # Several words are a secret only under a name that surely holds one.
+    sure = {n: w if w == 1 and not any(p.lower() in DESCRIBING for p in _PART.findall(n)) else 0.0 for n, w in weight.items()}
+    one_word, several = _reached_weights(names, users, weight), _reached_weights(names, users, sure)
+    spans = set()
+    for pieces, by in literals:
+        value = "".join(text[slice(*p)] for p in pieces)
+        reached = max((several if " " in value.strip() else one_word)[n] for n in by)
+        if reached >= threshold and reached * literal_weight(value.strip()) >= threshold:
+            spans.update(Span(*p, "literal") for p in pieces if p[0] < p[1])
+    return sorted(spans)
 
 
 def find_secrets(text: str | None) -> list[Span]:
@@ -128,16 +232,21 @@ def find_secrets(text: str | None) -> list[Span]:
     if not text:
         return []
     spans = known_shapes(text)
-    if ":" in text or "=" in text:
-        covered = list(spans)
-        spans += [s for s in assigned_literals(text) if not any(c.start <= s.start and s.end <= c.end for c in covered)]
+    if _ASSIGNS.search(text):
+        # The known shape that reaches farthest among those that begin no later.
+        starts = sorted((s.start, s.end) for s in spans)
+        reach = list(accumulate((end for _, end in starts), max))
+        for s in assigned_literals(text):
+            inside = bisect_right(starts, (s.start, len(text)))
+            if not inside or reach[inside - 1] < s.end:
+                spans.append(s)
     return sorted(spans, key=lambda s: (s.start, KINDS.index(s.kind), s.end))
 
 
 def scan(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Id and ``secrets``, an array of (start, end, kind), for every row of ``docs``.
 
-    NULL and empty texts have an empty array. Other columns are not read.
+    NULL and empty texts have an empty array. Repeated rows are kept, each with its own array. Other columns are not read.
     """
     found = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64()), ("kind", pa.string())]))
 
