@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from building_analytics.llm.arrow_tasks import map_slices
 
 #: Elements whose content is never text of the page.
-HIDDEN = frozenset("head title script style noscript template iframe object svg math canvas select textarea button datalist audio video".split())
+HIDDEN = frozenset("head title script style noscript template iframe object svg canvas annotation select textarea button datalist audio video".split())
 #: Of these, the ones whose content is not markup: it ends only at the element's own end tag.
 RAW = frozenset("script style title textarea noscript iframe".split())
 #: Elements that a head may hold; anything else ends it, also without its end tag.
@@ -72,8 +72,15 @@ COVERED = 0.2
 
 _WORD = re.compile(r"[^\W\d_]+")
 _LATIN = re.compile(r"[a-z\u00df-\u024f]")
-_TAG = re.compile(r"""<(/?)([a-zA-Z][^\s/>]*)((?:[^"'>]++|"[^"]*+"|'[^']*+')*+)>|<(/?)([a-zA-Z][^\s/>]*)([^>]*+)>|<[!?][^>]*+>""")
-_MARKS = re.compile(r"""\b(?:class|id|role)\s*+=\s*+(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.IGNORECASE)
+#: A tag. A quote opens a value only right after the equals sign.
+_TAG = re.compile(r"""<(/?)([a-zA-Z][^\s/>]*+)((?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+')?+)*+)>|<[!?][^>]*+>""")
+#: A tag up to the first ``>``, quoted or not.
+_PLAIN_TAG = re.compile(r"<(/?)([a-zA-Z][^\s/>]*+)([^>]*+)>|<[!?][^>]*+>")
+#: Broken tags after which a page's quotes are no longer trusted; each costs a look through the rest of the page.
+_BROKEN_TAGS = 8
+_MARKS = re.compile(r"""\b(class|id|role)\s*+=\s*+(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.IGNORECASE)
+#: Marks that an article's own parts carry too, such as the wrapper of its title.
+_OWN = re.compile(r"(?<![^\s_-])(?:header|masthead)(?![^\s_-])", re.IGNORECASE)
 
 
 @dataclass
@@ -99,9 +106,20 @@ class Wrapper:
     size: int = 0
 
 
-def _marked(attributes: str) -> bool:
-    values = (next(filter(None, m.groups()), "") for m in _MARKS.finditer(attributes)) if attributes else ()
-    return any(MARKED.search(v) and MARKED.search(_LAYOUT.sub(" ", v)) for v in values)
+def _marked(name: str, attributes: str, article: bool) -> bool:
+    """Whether class, id or role mark an element as boilerplate.
+
+    In an article, headers are its own, and ids of headings and sections are made from titles.
+    """
+    for attribute, *values in (m.groups() for m in _MARKS.finditer(attributes)) if attributes else ():
+        value = next(filter(None, values), "")
+        if article:
+            if attribute.lower() == "id" and (name in HEADINGS or name == "section"):
+                continue
+            value = _OWN.sub(" ", value)
+        if MARKED.search(value) and MARKED.search(_LAYOUT.sub(" ", value)):
+            return True
+    return False
 
 
 def _boilerplate_wrappers(wrappers: list[Wrapper]) -> list[bool]:
@@ -131,7 +149,13 @@ def blocks(page: str) -> list[Block]:
     # Open elements: name, and whether they are hidden, boilerplate, an article, a link, verbatim; their section and innermost wrapper.
     stack: list[tuple[str, bool, bool, bool, bool, bool, int, int]] = [("", False, False, False, False, False, 0, 0)]
     wrappers, wrapper_of = [Wrapper(0)], []
-    sections = at = 0
+    sections = at = broken = 0
+    opened: Counter[str] = Counter()
+    last_end = page.rfind(">")
+
+    def close_until(depth: int) -> None:
+        opened.subtract(element[0] for element in stack[depth:])
+        del stack[depth:]
 
     def close_block() -> None:
         text = " ".join(html.unescape("".join(t for t, _, _ in parts)).split())
@@ -149,7 +173,7 @@ def blocks(page: str) -> list[Block]:
         start = page.find("<", at)
         text = page[at : start if start >= 0 else len(page)]
         if stack[-1][0] == "head" and text.strip():
-            stack.pop()
+            close_until(-1)
         if text and not stack[-1][1]:
             parts.append((text, stack[-1][4], stack[-1][5]))
         if start < 0:
@@ -158,14 +182,19 @@ def blocks(page: str) -> list[Block]:
             end = page.find("-->", start + 4)
             at = end + 3 if end >= 0 else len(page)
             continue
-        tag = _TAG.match(page, start)
+        tag = None
+        if start < last_end:
+            tag = _TAG.match(page, start) if broken < _BROKEN_TAGS else None
+            if not tag:
+                tag = _PLAIN_TAG.match(page, start)
+                broken += tag is not None
         if not tag:
             if not stack[-1][1]:
                 parts.append(("<", stack[-1][4], stack[-1][5]))
             at = start + 1
             continue
         at = tag.end()
-        closing, name, attributes = (tag[1], tag[2], tag[3]) if tag[2] else (tag[4], tag[5], tag[6])
+        closing, name, attributes = tag.groups()
         if not name:
             continue
         name = name.lower()
@@ -174,12 +203,11 @@ def blocks(page: str) -> list[Block]:
         elif name == "br":
             parts.append((" ", False, False))
         if closing:
-            depth = next((i for i in range(len(stack) - 1, 0, -1) if stack[i][0] == name), 0)
-            if depth:
-                del stack[depth:]
+            if opened[name]:
+                close_until(next(i for i in range(len(stack) - 1, 0, -1) if stack[i][0] == name))
             continue
         if stack[-1][0] == "head" and name not in IN_HEAD:
-            stack.pop()
+            close_until(-1)
         if name in VOID or attributes.endswith("/") and name not in BLOCK:
             continue
         if name in RAW:
@@ -190,7 +218,7 @@ def blocks(page: str) -> list[Block]:
         verbatim = name in VERBATIM or verbatim and name not in BLOCK
         main = name in ("article", "main")
         apart = name in BOILERPLATE or name == "header" and not article
-        wraps = not apart and (name == "form" or not main and name not in ("html", "body") and _marked(attributes))
+        wraps = not apart and (name == "form" or not main and name not in ("html", "body") and _marked(name, attributes, article))
         if main or apart or wraps:
             sections += 1
             section = sections
@@ -201,8 +229,9 @@ def blocks(page: str) -> list[Block]:
             wrappers[wrapper].mains += name == "main"
             wrappers[wrapper].articles += name == "article"
         if name in ("p", "li") and stack[-1][0] == name:
-            stack.pop()
+            close_until(-1)
         hidden = hidden or name in HIDDEN
+        opened[name] += 1
         stack.append((name, hidden, boilerplate or apart, article or main, link or name == "a", verbatim, section, wrapper))
     close_block()
     for block, apart in zip(found, map(_boilerplate_wrappers(wrappers).__getitem__, wrapper_of)):
@@ -287,7 +316,10 @@ def main_text(page: str | None) -> str:
 
 
 def extract(pages: DataFrame, id_col: str = "page_id", url_col: str = "url", html_col: str = "html") -> DataFrame:
-    """Id, url and ``text`` (the main text) of every row of ``pages``; other columns are not read."""
+    """Id, url and ``text`` (the main text) of every row of ``pages``.
+
+    The text is empty for NULL, for an empty page and for one without main text. Repeated rows are kept; other columns are not read.
+    """
 
     def step(batch: pa.RecordBatch) -> pa.RecordBatch:
         texts = pa.array([main_text(page.as_py()) for page in batch.column("html")], pa.string())

@@ -1,11 +1,13 @@
 """Main text of small pages with every kind of boilerplate around it."""
 
 import html
+import itertools
 import re
+import time
 
 import pytest
 
-from building_analytics.llm.page_text import extract, main_text
+from building_analytics.llm.page_text import extract, main_text, second_pass
 
 LONG = "The house by the river was quiet and the lamp was still on in the window that faced the stone bridge."
 AROUND = [
@@ -93,6 +95,54 @@ def test_broken_pages(page):
     assert isinstance(main_text(page), str)
 
 
+@pytest.mark.parametrize(
+    "inside",
+    [
+        "<header class='entry-header'><h1>{}</h1></header>",
+        "<div class='post-header'><p>{}</p></div>",
+        "<h2 id='related-work'>{}</h2>",
+        "<section id='search'><h2>{}</h2></section>",
+        "<p title=it's>{}</p>",
+        "<p title=\"it's > all\" class=lead>{}</p>",
+        "<p><math><mi>{}</mi><annotation>x^2</annotation></math></p>",
+    ],
+)
+def test_parts_of_an_article(inside):
+    page = f"<body><article>{inside.format('River &amp; bridge')}<p>{LONG}</p></article><p class='it'>It's over</p></body>"
+    assert main_text(page) == f"River & bridge\n{LONG}"
+
+
+@pytest.mark.parametrize("unit", ["<a ", "<i>a</b>", "<a b='", "<a b=\">\" ", "<div>", "</div>", "<p", "<!", "&amp", "<li><p>x", "<a b=c", "<div class='ad'>x"])
+def test_broken_pages_take_linear_time(unit):
+    began = time.process_time()
+    main_text(unit * (1_000_000 // len(unit)))
+    assert time.process_time() - began < 20
+
+
+def plain_second_pass(labels, article, default):
+    """Labels by looking for the nearest decided neighbour on each side."""
+    out = []
+    for i, label in enumerate(labels):
+        left = next(((i - j, labels[j]) for j in range(i, -1, -1) if labels[j] is not None), None)
+        right = next(((j - i, labels[j]) for j in range(i, len(labels)) if labels[j] is not None), None)
+        sides = [s for s in (left, right) if s]
+        if not sides:
+            out.append(default)
+        elif article:
+            out.append(len(sides) < 2 or any(s[1] for s in sides))
+        else:
+            nearest = min(s[0] for s in sides)
+            out.append(any(s[1] for s in sides if s[0] == nearest))
+    return out
+
+
+@pytest.mark.parametrize("article", [True, False])
+def test_second_pass_matches_a_plain_search(article):
+    for labels in itertools.chain.from_iterable(itertools.product([True, False, None], repeat=n) for n in range(1, 7)):
+        for default in (True, False):
+            assert second_pass(list(labels), article, default) == plain_second_pass(labels, article, default), labels
+
+
 def test_table(spark):
     page = f"<article><p>{LONG}</p></article>"
     rows = [(1, "u", page, "z"), (1, "u", page, "z"), (2, None, None, "z"), (3, "v", "<article>" + "<p>word</p>" * 20_000 + "</article>", "z")]
