@@ -27,24 +27,34 @@ from building_analytics.llm.arrow_tasks import distinct_words, map_slices
 #: Result for texts without a letter.
 UNDETERMINED = "und"
 MARK = "▁"
-#: Words are scored in stretches of this many characters; only longer ones lose segmentations, at the cuts.
+#: The fit reads letter runs in stretches of this many characters. Scoring does not cut them.
 STRETCH = 48
 #: Probability of a character that no piece covers, in any language.
 UNKNOWN = 1e-6
-#: Distinct letter runs scored together.
-WORDS_AT_ONCE = 20_000
+#: Distinct letter runs scored together, and characters in them.
+WORDS_AT_ONCE, CHARS_AT_ONCE = 20_000, 1 << 20
+#: Steps after which the running probabilities of long letter runs are scaled back, so that they never vanish.
+_RESCALED = 16
+#: A text is in no known language if its letters are this many times less likely (in logarithms) than those of the fit.
+STRANGE = 2.75
+#: What a short text may lose besides, about as much as one letter that no piece covers.
+_ALLOWANCE = 14.0
 _NO_LETTERS = regex.compile(r"[^\p{L}\n]+")
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """Piece hashes in ascending order, the longest piece, and probabilities (pieces by languages)."""
+    """Piece hashes in ascending order, the longest piece, and probabilities (pieces by languages).
+
+    ``typical`` is the mean log probability of a letter in the texts of the fit, each in its own language.
+    """
 
     languages: list[str]
     hashes: np.ndarray
     longest: int
     probability: np.ndarray
+    typical: float = 0.0
 
 
 def vocabulary(model_file: str) -> list[str]:
@@ -120,15 +130,56 @@ class _Lattice:
         return counts
 
 
-def letter_runs(words: list[str]) -> list[list[str]]:
-    """Lower-case letter runs of each word, marked at their start, in stretches of at most ``STRETCH`` characters."""
+def letter_runs(words: list[str], stretch: int | None = None) -> list[list[str]]:
+    """Lower-case letter runs of each word, marked at their start; with ``stretch``, in parts of at most that length."""
     lines = _NO_LETTERS.sub(" ", unicodedata.normalize("NFC", "\n".join(words).lower())).split("\n")
-    return [[(MARK + run)[i : i + STRETCH] for run in line.split() for i in range(0, len(run) + 1, STRETCH)] for line in lines]
+    if stretch is None:
+        return [[MARK + run for run in line.split()] for line in lines]
+    return [[(MARK + run)[i : i + stretch] for run in line.split() for i in range(0, len(run) + 1, stretch)] for line in lines]
+
+
+def run_scores(runs: list[str], model: LanguageModel) -> np.ndarray:
+    """Log probability of each letter run in each language, summed over all its segmentations.
+
+    The forward algorithm goes through all runs at once. It keeps the hashes and the prefix
+    probabilities of the last positions only, as many as the longest piece has characters.
+    """
+    codes, lengths = _grid(runs)
+    order = np.argsort(-lengths, kind="stable")
+    codes, lengths = codes[order], lengths[order]
+    width, languages = model.longest, len(model.languages)
+    value = np.zeros((width, len(runs)), np.uint64)  # hash from each of the last starts up to here
+    prefix = np.zeros((width, len(runs), languages))  # probability up to each of these starts
+    scale, out = np.zeros(len(runs)), np.empty((len(runs), languages))
+    reached = np.ones((len(runs), languages))
+    for end in range(1, codes.shape[1] + 1):
+        alive = int(np.searchsorted(-lengths, -end, side="right"))
+        newest = (end - 1) % width
+        value[newest, :alive] = 0
+        prefix[newest, :alive] = reached[:alive]
+        starts = min(end, width)
+        value[:starts, :alive] = (value[:starts, :alive] + codes[:alive, end - 1]) * _BASE
+        piece = np.minimum(np.searchsorted(model.hashes, value[:starts, :alive]), len(model.hashes) - 1)
+        reached[:alive] *= UNKNOWN
+        start, row = np.nonzero(model.hashes[piece] == value[:starts, :alive])
+        gained = prefix[start, row] * model.probability[piece[start, row]]
+        for language in range(languages):
+            reached[:alive, language] += np.bincount(row, gained[:, language], alive)
+        if end % _RESCALED == 0:
+            factor = reached[:alive].max(axis=1)
+            prefix[:, :alive] /= factor[:, None]
+            reached[:alive] /= factor[:, None]
+            scale[:alive] += np.log(factor)
+        over = int(np.searchsorted(-lengths, -end, side="left"))
+        if over < alive:
+            with np.errstate(divide="ignore"):
+                out[order[over:alive]] = np.log(reached[over:alive]) + scale[over:alive, None]
+    return out
 
 
 def word_scores(words: list[str], model: LanguageModel) -> np.ndarray:
-    """Log probability of each word (rows) in each language (columns), plus the word's number of letter runs."""
-    scores = np.zeros((len(words), len(model.languages) + 1))
+    """Log probability of each word (rows) in each language (columns), then the word's number of letter runs and their characters."""
+    scores = np.zeros((len(words), len(model.languages) + 2))
     runs: dict[str, int] = {}
     owner, place = [], []
     for i, parts in enumerate(letter_runs(words)):
@@ -136,11 +187,17 @@ def word_scores(words: list[str], model: LanguageModel) -> np.ndarray:
             owner.append(i)
             place.append(runs.setdefault(run, len(runs)))
     names, of_run = list(runs), np.ones((len(runs), scores.shape[1]))
-    by_length = np.argsort([len(r) for r in names], kind="stable")
-    for at in range(0, len(names), WORDS_AT_ONCE):
-        some = by_length[at : at + WORDS_AT_ONCE]
-        lattice = _Lattice([names[i] for i in some], model.hashes, model.longest)
-        of_run[some[lattice.order], :-1] = np.log(lattice.totals(lattice.forward(model.probability)))
+    sizes = np.array([len(r) for r in names], dtype=np.int64)
+    of_run[:, -1] = sizes
+    by_length = np.argsort(sizes, kind="stable")
+    at = 0
+    while at < len(names) and model.languages:
+        stop = min(at + WORDS_AT_ONCE, len(names))
+        while stop > at + 1 and (stop - at) * sizes[by_length[stop - 1]] > CHARS_AT_ONCE:
+            stop = (at + stop) // 2
+        some = by_length[at:stop]
+        of_run[some, :-2] = run_scores([names[i] for i in some], model)
+        at = stop
     for column in range(scores.shape[1]):
         scores[:, column] = np.bincount(owner, of_run[place, column], len(words)) if owner else 0
     return scores
@@ -152,14 +209,15 @@ def train(
     text_col: str = "text",
     lang_col: str = "lang",
     texts_per_language: int = 600,
+    words_per_language: int | None = 20_000,
     rounds: int = 4,
     smoothing: float = 0.1,
 ) -> LanguageModel:
     """Fit piece probabilities for every language in ``lang_col``.
 
     The fit uses at most ``texts_per_language`` texts of each language, chosen by
-    a hash of the row number, and of these the most frequent 20,000 words; this
-    bounds what reaches the driver. Rows without a language or text are ignored.
+    a hash of the row number, and of these the ``words_per_language`` most frequent distinct words (None:
+    all of them); this bounds what reaches the driver. Rows without a language or text are ignored.
     Without any labelled text the model knows no language.
     """
     known = labelled.select(F.col(lang_col).alias("lang"), F.col(text_col).alias("text")).filter("lang is not null and text is not null")
@@ -172,15 +230,17 @@ def train(
     )
     counted = words.filter("word != ''").groupBy("lang", "word").agg(F.count(F.lit(1)).alias("n"))
     top = Window.partitionBy("lang").orderBy(F.col("n").desc(), "word")
-    rows = counted.withColumn("place", F.row_number().over(top)).filter("place <= 20000").select("lang", "word", "n").collect()
+    rows = counted.withColumn("place", F.row_number().over(top)).filter(F.lit(True) if words_per_language is None else F.col("place") <= words_per_language)
+    rows = rows.select("lang", "word", "n").collect()
     languages = sorted({r["lang"] for r in rows})
     pieces = vocabulary(model_file)
     hashes = np.unique(_piece_hashes(pieces))
     longest = max(map(len, pieces))
     fitted = []
+    likelihood = letters = 0.0
     for lang in languages:
         own = [r for r in rows if r["lang"] == lang]
-        runs = [(part, r["n"]) for r, parts in zip(own, letter_runs([r["word"] for r in own])) for part in parts]
+        runs = [(part, r["n"]) for r, parts in zip(own, letter_runs([r["word"] for r in own], STRETCH)) for part in parts]
         lattice = _Lattice([part for part, _ in runs], hashes, longest)
         weight = np.array([n for _, n in runs], dtype=float)[:, None]
         p = np.full((len(hashes), 1), 1 / len(hashes))
@@ -188,20 +248,24 @@ def train(
             counts = lattice.expected_counts(p, weight) + smoothing
             p = counts / counts.sum()
         fitted.append(p[:, 0])
-    return LanguageModel(languages, hashes, longest, np.stack(fitted, axis=1) if fitted else np.empty((len(hashes), 0)))
+        likelihood += float(weight[lattice.order, 0] @ np.log(lattice.totals(lattice.forward(p))[:, 0]))
+        letters += float(weight[lattice.order, 0] @ lattice.lengths)
+    probability = np.stack(fitted, axis=1) if fitted else np.empty((len(hashes), 0))
+    return LanguageModel(languages, hashes, longest, probability, likelihood / max(letters, 1.0))
 
 
-def judge(texts: pa.Array, model: LanguageModel) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Best language (its number), its probability, and whether there is any letter, for each text."""
+def judge(texts: pa.Array, model: LanguageModel) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Best language (its number), its probability, whether there is any letter, and whether the letters fit the language, for each text."""
     counts, codes, words = distinct_words(texts)
     scores = word_scores(words.to_pylist(), model)
     owner = np.repeat(np.arange(len(counts)), counts)
     total = np.stack([np.bincount(owner, column[codes], len(counts)) for column in scores.T], axis=1)
-    total, lettered = total[:, :-1], total[:, -1] > 0
+    total, lettered, letters = total[:, :-2], total[:, -2] > 0, total[:, -1]
     if not model.languages:
-        return np.zeros(len(total), int), np.zeros(len(total)), lettered
-    share = 1 / np.exp(total - total.max(axis=1, keepdims=True)).sum(axis=1)
-    return total.argmax(axis=1), share, lettered
+        return np.zeros(len(total), int), np.zeros(len(total)), lettered, lettered
+    most = total.max(axis=1)
+    share = 1 / np.exp(total - most[:, None]).sum(axis=1)
+    return total.argmax(axis=1), share, lettered, most >= STRANGE * model.typical * letters - _ALLOWANCE
 
 
 def identify(docs: DataFrame, model: LanguageModel, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -216,7 +280,7 @@ def identify(docs: DataFrame, model: LanguageModel, id_col: str = "doc_id", text
 
     def step(batch: pa.RecordBatch) -> pa.RecordBatch:
         known = shared.value
-        best, share, lettered = judge(batch.column("text"), known)
+        best, share, lettered, _ = judge(batch.column("text"), known)
         sure = lettered & bool(known.languages)
         labels = pa.array([*known.languages, UNDETERMINED]).take(pa.array(np.where(sure, best, len(known.languages))))
         return pa.RecordBatch.from_arrays([batch.column(0), labels, pa.array(np.where(sure, share, 0.0))], ["id", "lang_pred", "score"])
@@ -226,17 +290,21 @@ def identify(docs: DataFrame, model: LanguageModel, id_col: str = "doc_id", text
     return map_slices(source, step, f"id {kind}, lang_pred string, score double").withColumnRenamed("id", id_col)
 
 
-def keep_identified(docs: DataFrame, model: LanguageModel, text_col: str = "text") -> DataFrame:
-    """Rows of ``docs`` that ``identify`` gives a language, with all their columns.
+def keep_identified(docs: DataFrame, model: LanguageModel, text_col: str = "text", lang_col: str | None = None) -> DataFrame:
+    """Rows of ``docs`` in a language of the model, with all their columns; ``lang_col`` gets that language.
 
-    Texts that are NULL or have no letter go. How sure the language is does not
-    matter: short texts often fit several. A model that knows no language rejects
-    nothing else.
+    Texts that are NULL or have no letter go, and those whose letters are far less likely than in the texts of the fit, as in other
+    languages and in junk. How sure the choice between the languages is does not matter: short
+    texts often fit several. A model that knows no language rejects only texts without a letter and names none.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def step(batch: pa.RecordBatch) -> pa.RecordBatch:
-        _, _, lettered = judge(batch.column(text_col), shared.value)
-        return batch.filter(pa.array(lettered))
+        known = shared.value
+        best, _, lettered, fits = judge(batch.column(text_col), known)
+        if lang_col and known.languages:
+            place = batch.schema.get_field_index(lang_col)
+            batch = batch.set_column(place, batch.schema.field(place), pa.array(known.languages).take(pa.array(best)).cast(batch.schema.field(place).type))
+        return batch.filter(pa.array(lettered & fits))
 
     return map_slices(docs, step, docs.schema, text_col)

@@ -1,6 +1,7 @@
 """Held-out accuracy, and the forward sum against an enumeration of all segmentations."""
 
 import math
+from functools import lru_cache
 
 import numpy as np
 import pytest
@@ -30,17 +31,19 @@ def test_sum_over_all_segmentations():
     known = language_id.LanguageModel(["one"], hashes[order], 3, chance[order])
     by_piece = dict(zip(pieces, chance[:, 0]))
 
+    @lru_cache(None)
     def total(word):
         if not word:
             return 1.0
         unknown = language_id.UNKNOWN * total(word[1:])
         return unknown + sum(by_piece[word[:n]] * total(word[n:]) for n in range(1, len(word) + 1) if word[:n] in by_piece)
 
-    words = ["abab", "b", "aXba", "Ab1ba", "!!"]
+    words = ["abab", "b", "aXba", "Ab1ba", "!!", "aba" * 60]
     scores = language_id.word_scores(words, known)
-    runs = [["▁abab"], ["▁b"], ["▁axba"], ["▁ab", "▁ba"], []]
+    runs = [["▁abab"], ["▁b"], ["▁axba"], ["▁ab", "▁ba"], [], ["▁" + "aba" * 60]]
     assert np.allclose(scores[:, 0], [sum(math.log(total(r)) for r in own) for own in runs])
-    assert scores[:, 1].tolist() == [1, 1, 1, 2, 0]
+    assert scores[:, 1].tolist() == [1, 1, 1, 2, 0, 1]
+    assert scores[:, 2].tolist() == [5, 2, 5, 6, 0, 181]
 
 
 def test_odd_texts_and_clashing_columns(spark, model):
@@ -53,7 +56,20 @@ def test_odd_texts_and_clashing_columns(spark, model):
         assert 0 <= got[i]["score"] <= 1
     kept = language_id.keep_identified(docs, model)
     assert kept.columns == docs.columns
-    assert {r["doc_id"] for r in kept.collect()} == {i for i, r in got.items() if r["lang_pred"] != "und"}
+    kept = {r["doc_id"] for r in kept.collect()}
+    assert kept < {i for i, r in got.items() if r["lang_pred"] != "und"}
+    assert {i for i, t in enumerate(odd_texts()) if t and "house" in t} <= kept
+
+
+def test_texts_in_unknown_languages_go(spark, sf01, model):
+    # The last one is junk made up for the test.
+    strange = ["Дом у реки был тихим, и лампа всё ещё горела в окне.", "河边的房子很安静，窗前的灯还亮着。" * 40, "xkqj zzvw qpqx wkjh vbnq zxcv qwrt"]
+    known = ["The house was quiet.", "Das Haus war still.", "Para los que no están con una de las casas.", "La maison était calme.", "taxi", "x"]
+    docs = documents(spark, strange + known, extra=("lang",))
+    kept = language_id.keep_identified(docs, model, lang_col="lang").orderBy("doc_id").collect()
+    assert [r["text"] for r in kept] == known and [r["lang"] for r in kept[:4]] == ["en", "de", "es", "fr"]
+    corpus = spark.read.parquet(f"{sf01}/documents.parquet").filter(r"text rlike '\\p{L}'")
+    assert language_id.keep_identified(corpus, model).count() == corpus.count()
 
 
 def test_short_texts_that_fit_several_languages_stay(spark, tokenizer_dir):
