@@ -14,8 +14,8 @@ from building_analytics.sources.tables import work_path
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop documents that have no language: those without text or without a letter."""
-    return language_id.keep_identified(docs, jobs.learn_languages(docs))
+    """Drop documents in no known language, and note the language of the others in ``lang``."""
+    return language_id.keep_identified(docs, jobs.learn_languages(docs), lang_col="lang")
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
