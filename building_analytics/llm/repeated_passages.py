@@ -26,7 +26,8 @@ from building_analytics.llm.arrow_tasks import distinct_words, map_slices
 from building_analytics.sources.tables import work_path
 
 _BASE = np.uint64(0x9E3779B97F4A7C15)
-_INVERSE = np.uint64(pow(int(_BASE), -1, 1 << 64))
+#: Base of the second half of the 128 bits by which passages are compared.
+_SECOND = np.uint64(0xD6E8FEB86659FD93)
 _MIX = np.uint64(0xFF51AFD7ED558CCD)
 #: Every word takes about a hundred bytes while its windows are hashed.
 SLICE = {"rows": 2048, "size": 8 << 20}
@@ -34,19 +35,20 @@ SLICE = {"rows": 2048, "size": 8 << 20}
 _LAST = (1 << 63) - 1
 
 
-def word_values(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Number of words of each text, and a 64-bit hash of every word in order."""
+def word_values(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Number of words of each text, and both halves of a 128-bit hash of every word in order."""
     counts, codes, words = distinct_words(texts)
-    hashes = np.array([xxhash.xxh64_intdigest(w) for w in words.cast(pa.binary()).to_pylist()], dtype=np.uint64)
-    return counts, hashes[codes] if len(codes) else hashes
+    digests = b"".join(xxhash.xxh3_128_digest(w) for w in words.cast(pa.binary()).to_pylist())
+    first, second = np.frombuffer(digests, np.uint64).reshape(-1, 2).T
+    return counts, first[codes], second[codes]
 
 
 class Rolling:
-    """Hashes of any range of a sequence of 64-bit values."""
+    """Hashes of any range of a sequence of 64-bit values; another ``base`` gives independent ones."""
 
-    def __init__(self, values: np.ndarray):
+    def __init__(self, values: np.ndarray, base: np.uint64 = _BASE):
         size = len(values) + 1
-        powers, back = np.full(size, _BASE), np.full(size, _INVERSE)
+        powers, back = np.full(size, base), np.full(size, pow(int(base), -1, 1 << 64), np.uint64)
         powers[0] = back[0] = 1
         self.back = np.cumprod(back)
         self.sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(values * np.cumprod(powers)[:-1], dtype=np.uint64)])
@@ -66,25 +68,26 @@ def _sliding_min(values: np.ndarray, width: int) -> np.ndarray:
     return np.minimum(values[: len(values) - (width - step)], values[width - step :]) if width > step else values
 
 
-def runs(counts: np.ndarray, values: np.ndarray, window: int) -> tuple[np.ndarray, ...]:
-    """Runs of windows with one chosen half window: text, start (in the text), windows, half's hash, hash of all words."""
+def runs(counts: np.ndarray, values: np.ndarray, others: np.ndarray, window: int) -> tuple[np.ndarray, ...]:
+    """Runs of windows with one chosen half window: text, start (in the text), windows, half's hash, both hashes of all words."""
     half = window // 2
     if len(values) < window:
-        return tuple(np.empty(0, t) for t in (np.int64, np.int64, np.int64, np.uint64, np.uint64))
+        return tuple(np.empty(0, t) for t in (np.int64, np.int64, np.int64, np.uint64, np.uint64, np.uint64))
     rolling = Rolling(values)
     places = np.arange(len(values) - half + 1)
     chosen = _sliding_min(rolling.ranges(places, places + half), window - half + 1)
     owner = np.repeat(np.arange(len(counts)), counts)
     starts = np.flatnonzero(owner[: len(chosen)] == owner[window - 1 :])
     if not len(starts):
-        return runs(counts[:0], values[:0], window)
+        return runs(counts[:0], values[:0], others[:0], window)
     changed = (chosen[starts[1:]] != chosen[starts[:-1]]) | (starts[1:] != starts[:-1] + 1)
     first = np.concatenate([[0], np.flatnonzero(changed) + 1])
     sizes = np.diff(np.append(first, len(starts)))
     begin = starts[first]
     text = owner[begin]
-    words = rolling.ranges(begin, begin + sizes - 1 + window) + sizes.astype(np.uint64)
-    return text, begin - (np.cumsum(counts) - counts)[text], sizes, chosen[begin], words
+    end = begin + sizes - 1 + window
+    words = rolling.ranges(begin, end) + sizes.astype(np.uint64)
+    return text, begin - (np.cumsum(counts) - counts)[text], sizes, chosen[begin], words, Rolling(others, _SECOND).ranges(begin, end)
 
 
 def _source(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
@@ -95,20 +98,20 @@ def _source(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
 
 def _find_runs(source: DataFrame, window: int) -> DataFrame:
     def step(batch: pa.RecordBatch) -> pa.RecordBatch:
-        text, start, size, half, words = runs(*word_values(batch.column("text")), window)
+        text, start, size, *hashes = runs(*word_values(batch.column("text")), window)
         place = pa.array(text)
         columns = [batch.column("id").take(place), batch.column("key").take(place), pa.array(start.astype(np.int32)), pa.array(size.astype(np.int32))]
-        columns += [pa.array(x.view(np.int64)) for x in (half, words)]
-        return pa.RecordBatch.from_arrays(columns, ["id", "key", "start", "count", "half", "words"])
+        columns += [pa.array(x.view(np.int64)) for x in hashes]
+        return pa.RecordBatch.from_arrays(columns, ["id", "key", "start", "count", "half", "words", "words2"])
 
-    return map_slices(source, step, "id bigint, key bigint, start int, count int, half bigint, words bigint", **SLICE)
+    return map_slices(source, step, "id bigint, key bigint, start int, count int, half bigint, words bigint, words2 bigint", **SLICE)
 
 
 def _single_windows(texts: DataFrame, window: int) -> DataFrame:
     """Hash and places of every window in the ``ranges`` of each text, and of its repeats in the same text."""
 
     def step(batch: pa.RecordBatch) -> pa.RecordBatch:
-        counts, values = word_values(batch.column("text"))
+        counts, values, others = word_values(batch.column("text"))
         rolling, first = Rolling(values), np.cumsum(counts) - counts
         ranges = batch.column("ranges")
         text = np.repeat(np.arange(len(counts)), np.diff(ranges.offsets.to_numpy()))
@@ -126,16 +129,17 @@ def _single_windows(texts: DataFrame, window: int) -> DataFrame:
         at = at[np.isin(rolling.ranges(at, at + window) ^ apart[owner[at]], wanted)]
         owner = owner[at]
         place = at - first[owner]
-        hashes, taken = rolling.ranges(at, at + window), pa.array(owner)
-        columns = [batch.column("id").take(taken), batch.column("key").take(taken), pa.array(place.astype(np.int32)), pa.array(hashes.view(np.int64))]
-        return pa.RecordBatch.from_arrays(columns, ["id", "key", "start", "hash"])
+        hashes, taken = [r.ranges(at, at + window) for r in (rolling, Rolling(others, _SECOND))], pa.array(owner)
+        columns = [batch.column("id").take(taken), batch.column("key").take(taken), pa.array(place.astype(np.int32))]
+        columns += [pa.array(h.view(np.int64)) for h in hashes]
+        return pa.RecordBatch.from_arrays(columns, ["id", "key", "start", "hash", "hash2"])
 
-    return map_slices(texts, step, "id bigint, key bigint, start int, hash bigint", **SLICE)
+    return map_slices(texts, step, "id bigint, key bigint, start int, hash bigint, hash2 bigint", **SLICE)
 
 
-def _seen_before(rows: DataFrame, by: str) -> DataFrame:
-    """Rows whose value in ``by`` also occurs with a smaller id."""
-    shared = rows.groupBy(by).agg(F.min("id").alias("least"), F.max("id").alias("most")).filter("least < most").select(by, "least")
+def _seen_before(rows: DataFrame, by: list[str]) -> DataFrame:
+    """Rows whose values in ``by`` also occur with a smaller id."""
+    shared = rows.groupBy(by).agg(F.min("id").alias("least"), F.max("id").alias("most")).filter("least < most").select(*by, "least")
     return rows.join(shared, by).filter("id > least")
 
 
@@ -148,11 +152,11 @@ def repeated_windows(source: DataFrame, window: int) -> DataFrame:
 
     # One row per different run: the smallest id that has it, and where.
     place = F.struct("id", "start", "count")
-    different = found.groupBy("half", "words").agg(F.min(place).alias("first"), F.max("id").alias("most"))
+    different = found.groupBy("half", "words", "words2").agg(F.min(place).alias("first"), F.max("id").alias("most"))
     different.write.parquet(f"{folder}/different")
     different = spark.read.parquet(f"{folder}/different")
-    repeated = different.filter("first.id < most").select("words", F.col("first.id").alias("least"))
-    whole = found.select("id", "key", "start", "count", "words").join(repeated, "words").filter("id > least")
+    repeated = different.filter("first.id < most").select("half", "words", "words2", F.col("first.id").alias("least"))
+    whole = found.join(repeated, ["half", "words", "words2"]).filter("id > least")
 
     # Half windows in several documents whose surroundings differ: extend them to single full windows.
     halves = different.groupBy("half").agg(F.count(F.lit(1)).alias("n"), F.min("first.id").alias("least"), F.max("first.id").alias("most"))
@@ -160,7 +164,7 @@ def repeated_windows(source: DataFrame, window: int) -> DataFrame:
     ranges = mixed.groupBy("first.id").agg(F.collect_list(F.struct("first.start", "first.count")).alias("ranges"))
     single = _single_windows(source.join(ranges, "id"), window)
     single.write.parquet(f"{folder}/windows")
-    part = _seen_before(spark.read.parquet(f"{folder}/windows"), "hash")
+    part = _seen_before(spark.read.parquet(f"{folder}/windows"), ["hash", "hash2"])
     return whole.select("key", "start", "count").unionByName(part.select("key", "start", F.lit(1).alias("count")))
 
 

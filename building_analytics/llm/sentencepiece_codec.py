@@ -33,6 +33,13 @@ TEXTS_PER_CALL = 256
 COLUMNS = "token_ids array<int>, same_ids boolean, restored boolean"
 
 
+def _spelled(piece: sentencepiece_model_pb2.ModelProto.SentencePiece, unknown: str) -> bytes:
+    """What a piece stands for in a text."""
+    if piece.type == BYTE:
+        return bytes([int(piece.piece[1:-1], 16)])
+    return {CONTROL: "", UNKNOWN: unknown}.get(piece.type, piece.piece.replace(MARK, " ")).encode()
+
+
 def _merges(pieces: dict[str, float]) -> list[tuple[str, str]]:
     """Every way to join two pieces into a third, best piece first."""
     ways = []
@@ -83,8 +90,10 @@ class Codec:
         self.apart = self.prefixed and not rules.precompiled_charsmap and bool(self.tokenizer.pre_tokenizer)
         self.words = Tokenizer(self.tokenizer.model)
         self.begins = np.array([p.piece.startswith(MARK) for p in proto.pieces])
-        spelled = [bytes([int(p.piece[1:-1], 16)]) if p.type == BYTE else p.piece.replace(MARK, " ").encode() for p in proto.pieces]
-        self.spelled = pa.array(spelled, pa.binary())
+        self.spelled = pa.array([_spelled(p, proto.trainer_spec.unk_surface) for p in proto.pieces], pa.binary())
+        #: Control pieces have no text. A text's first other piece loses the marker that encoding put in front.
+        self.silent = np.array([p.type == CONTROL for p in proto.pieces])
+        self.marked = np.array([p.type in (NORMAL, USER_DEFINED) and p.piece.startswith(MARK) for p in proto.pieces])
 
     def _encode_words(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all words in a row, and the number of ids of each word."""
@@ -117,17 +126,29 @@ class Codec:
 
     def decode(self, ids: pa.ListArray) -> pa.Array:
         """The text of every list of ids; bytes that are not valid UTF-8 become replacement characters."""
-        spelled = pa.ListArray.from_arrays(ids.offsets, self.spelled.take(ids.values))
-        joined = pc.binary_join(spelled, b"")
-        texts = (t.as_py().decode(errors="replace") for t in joined)
-        return pa.array((t[1:] if self.prefixed and t.startswith(" ") else t for t in texts), pa.string())
+        flat = ids.flatten().to_numpy(zero_copy_only=False)
+        owner = np.repeat(np.arange(len(ids)), ids.value_lengths().to_numpy(zero_copy_only=False))
+        heard = np.flatnonzero(~self.silent[flat]) if len(flat) else np.empty(0, np.int64)
+        beginning, first = np.unique(owner[heard], return_index=True)
+        stripped = np.zeros(len(ids), bool)
+        stripped[beginning] = self.marked[flat[heard[first]]] & self.prefixed
+        offsets = np.concatenate([[0], np.cumsum(np.bincount(owner, minlength=len(ids)))])
+        spelled = pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), self.spelled.take(pa.array(flat)))
+        texts = [t.as_py()[int(s) :].decode(errors="replace") for t, s in zip(pc.binary_join(spelled, b""), stripped)]
+        # Bytes on both sides of a control piece don't make a character together.
+        for i in np.unique(owner[np.flatnonzero(self.silent[flat])] if len(flat) else []):
+            breaks = np.flatnonzero(self.silent[flat[offsets[i] : offsets[i + 1]]])
+            parts = np.split(np.arange(offsets[i], offsets[i + 1]), breaks)
+            text = "".join(b"".join(spelled.values.take(pa.array(part)).to_pylist()).decode(errors="replace") for part in parts)
+            texts[i] = text[int(stripped[i]) :]
+        return pa.array(texts, pa.string())
 
 
 def encode(docs: DataFrame, model_file: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Id, ``token_ids``, ``same_ids`` and ``restored`` for every row of ``docs``.
 
     ``same_ids`` tells whether the SentencePiece library gives the same ids, ``restored``
-    whether they decode to the text again. A NULL text counts as empty and has no ids. Each task encodes its batches with as many
+    whether they decode to the text again. A NULL text counts as empty and has no ids. Repeated rows are kept. Each task encodes its batches with as many
     threads as it has cores. Other columns are not read.
     """
     with open(model_file, "rb") as file:

@@ -1,5 +1,8 @@
 """Parity with the SentencePiece library and exact round trips."""
 
+import random
+
+import pyarrow as pa
 import sentencepiece
 from sentencepiece import sentencepiece_model_pb2
 
@@ -24,6 +27,19 @@ def test_ids_and_texts(spark, tokenizer_dir):
     assert sentencepiece_codec.encode(documents(spark, []), model_file).count() == 0
 
 
+def test_decoding_equals_the_library_for_every_id(tokenizer_dir):
+    with open(f"{tokenizer_dir}/piece_bpe_32k.model", "rb") as file:
+        model = file.read()
+    original, codec = sentencepiece.SentencePieceProcessor(model_proto=model), sentencepiece_codec.Codec(model)
+    rng = random.Random(8)
+    size = original.get_piece_size()
+    ids = [[], *([i] for i in range(size)), *([1, i] for i in range(0, size, 9)), [1, 306], [0, 306], [306, 0, 2, 306], [2, 1]]
+    ids += [[rng.choice([0, 1, 2, 200, rng.randrange(size)]) for _ in range(rng.randint(2, 9))] for _ in range(3000)]
+    decoded = codec.decode(pa.array(ids, pa.list_(pa.int32()))).to_pylist()
+    wrong = [(i, a, b) for i, a, b in zip(ids, decoded, original.decode(ids)) if a != b]
+    assert not wrong, wrong[:5]
+
+
 def test_unigram_model():
     """A small unigram model, written by hand, with byte fallback and white space clean-up."""
     proto = sentencepiece_model_pb2.ModelProto()
