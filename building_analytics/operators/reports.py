@@ -143,6 +143,22 @@ def approx_locality_count_by_region(df: DataFrame, rsd: float = 0.01) -> DataFra
     return df.groupBy("region").agg(F.approx_count_distinct("locality_name", rsd).alias("locality_count"))
 
 
+def approx_top_groups(df: DataFrame, key: str, k: int = 10, tracked: int = 10_000) -> DataFrame:
+    """The k most frequent texts of ``key`` with estimated counts, in memory that doesn't grow with the table.
+
+    Each task keeps a frequency sketch of at most ``tracked`` texts, and the sketches are merged. Estimates are off by at most
+    about 3.5 / ``tracked`` of the rows; texts rarer than that may be missing, so there can be fewer than k
+    rows. NULL is a group like any other.
+    """
+    # The sketch leaves out NULL, so every text gets a sign in front and NULL is the empty text.
+    marked = F.coalesce(F.concat(F.lit("="), F.col(key)), F.lit(""))
+    found = df.agg(F.call_function("approx_top_k", marked, F.lit(k), F.lit(tracked)).alias("found"))
+    items = found.select(F.explode("found").alias("f")).select(
+        F.when(F.col("f.item") != "", F.substr(F.col("f.item"), F.lit(2))).alias(key), F.col("f.count").alias("est_count")
+    )
+    return top_groups(items, key, count_col="est_count", k=k)
+
+
 def decade_counts(df: DataFrame, col: str = YEAR, by: list[str] | None = None, name: str = "building_count") -> DataFrame:
     """Rows per decade of ``col`` (optionally per extra keys); empty decades are absent."""
     by = by or []
@@ -198,6 +214,17 @@ def rows_at_extreme(df: DataFrame, which: str, by: str = "region", value: str =
     return joined.select(by, label, name)
 
 
+def rows_at_extremes(df: DataFrame, by: str = "region", value: str = "square", label: str = "full_address") -> tuple[DataFrame, DataFrame]:
+    """What ``rows_at_extreme`` gives for the minimum and for the maximum, from one aggregation and one more scan."""
+    shared_dir(df.sparkSession)
+    bounds = area_bounds(df, by, value).filter("min_square is not null").withColumnRenamed(by, "_group").checkpoint()
+    if bounds.count() <= BROADCAST_GROUPS:
+        bounds = F.broadcast(bounds)
+    extreme = (F.col(value) == F.col("min_square")) | (F.col(value) == F.col("max_square"))
+    ties = df.select(by, label, value).join(bounds, (F.col(by) == F.col("_group")) & extreme).checkpoint()
+    return tuple(ties.filter(F.col(value) == F.col(name)).select(by, label, name) for name in ("min_square", "max_square"))
+
+
 def extremes_all_pairs(smallest: DataFrame, largest: DataFrame, by: str = "region") -> DataFrame:
     """Pair every smallest row of a group with every largest row of it (m x n rows).
 

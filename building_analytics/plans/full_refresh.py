@@ -54,8 +54,7 @@ def stage_counts(raw: DataFrame) -> tuple[int, int]:
 
 def registry_reports(clean_df: DataFrame) -> dict[str, DataFrame]:
     """The job's reports over the clean registry, as lazy DataFrames."""
-    smallest = reports.rows_at_extreme(clean_df, "min")
-    largest = reports.rows_at_extreme(clean_df, "max")
+    smallest, largest = reports.rows_at_extremes(clean_df)
     return {
         "avg_year": reports.avg_year(clean_df),
         "median_year": reports.median_year(clean_df),

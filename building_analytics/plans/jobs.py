@@ -12,7 +12,7 @@ from __future__ import annotations
 import uuid
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -222,14 +222,8 @@ def top_localities(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_top_localities(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Ten most frequent locality names with their counts.
-
-    Counting is a distributed aggregation that spills to disk, so memory per
-    task stays bounded; the counts are therefore exact, which is within any
-    error bound, and only ten rows per task reach the final top-k.
-    """
-    counts = reports.count_by(clean_registry(spark, data_dir), "locality_name", name="est_count")
-    return reports.top_groups(counts, "locality_name", count_col="est_count")
+    """Ten most frequent locality names with estimated counts, from a sketch of fixed size."""
+    return reports.approx_top_groups(clean_registry(spark, data_dir), "locality_name")
 
 
 def top_localities_per_region(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -293,14 +287,12 @@ def region_largest_buildings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def region_area_extremes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every smallest paired with every largest building of each region."""
-    c = clean_registry(spark, data_dir)
-    return reports.extremes_all_pairs(reports.rows_at_extreme(c, "min"), reports.rows_at_extreme(c, "max"))
+    return reports.extremes_all_pairs(*reports.rows_at_extremes(clean_registry(spark, data_dir)))
 
 
 def region_area_extremes_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per region: smallest and largest area, their tie counts and the pairs the full report holds."""
-    c = clean_registry(spark, data_dir)
-    return reports.extremes_tie_counts(reports.rows_at_extreme(c, "min"), reports.rows_at_extreme(c, "max"))
+    return reports.extremes_tie_counts(*reports.rows_at_extremes(clean_registry(spark, data_dir)))
 
 
 def region_area_extremes_first(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -403,14 +395,14 @@ def jdbc_bulk_load(spark: SparkSession, data_dir: str, url: str | None = None, t
     of a database reachable by every executor.
     """
     url = url or f"jdbc:derby:memory:registry_{uuid.uuid4().hex[:10]};create=true"
-    published = published_registry(spark, data_dir)
+    seen = Observation("jdbc_bulk_load")
+    published = published_registry(spark, data_dir).observe(seen, F.count(F.lit(1)).alias("rows"))
     tables.write_jdbc(published, url, table, column_types=JDBC_COLUMN_TYPES)
     loaded = tables.jdbc_row_count(spark, url, table)
-    back = tables.read_jdbc(spark, url, table)
-    back = back.select(*[F.col(f.name.upper()).cast(f.dataType).alias(f.name) for f in PUBLISHED_SCHEMA.fields])
-    if loaded != published.count():
-        raise refresh.LoadMismatch(f"database holds {loaded} rows, published {published.count()}")
-    return back
+    if loaded != seen.get["rows"]:
+        raise refresh.LoadMismatch(f"database holds {loaded} rows, published {seen.get['rows']}")
+    back = tables.read_jdbc_ranges(spark, url, table, "house_id")
+    return back.select(*[F.col(f.name.upper()).cast(f.dataType).alias(f.name) for f in PUBLISHED_SCHEMA.fields])
 
 
 # ---------------------------------------------------------------- CSV files

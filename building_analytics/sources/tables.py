@@ -322,6 +322,16 @@ def read_jdbc(
     return reader.load()
 
 
+def read_jdbc_ranges(spark: SparkSession, url: str, table: str, column: str, properties: dict | None = None, connections: int | None = None) -> DataFrame:
+    """Read a database table over several connections, each taking a range of the integer ``column``."""
+    name = spark.sparkContext._jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(url).quoteIdentifier(column)
+    ends = read_jdbc(spark, url, f"(SELECT MIN({name}) AS low, MAX({name}) AS high FROM {table}) ends", properties).first()
+    if ends[0] is None or ends[0] == ends[1]:
+        return read_jdbc(spark, url, table, properties)
+    connections = connections or spark.sparkContext.defaultParallelism
+    return read_jdbc(spark, url, table, properties, column, (int(ends[0]), int(ends[1])), connections)
+
+
 def jdbc_row_count(spark: SparkSession, url: str, table: str, properties: dict | None = None) -> int:
     """Row count computed by the database itself."""
     q = f"(SELECT COUNT(*) AS n FROM {table}) counted"

@@ -53,3 +53,30 @@ def test_approx_distinct_towns(clean):
     close = sum(1 for k in exact if abs(got[k] - exact[k]) <= math.ceil(0.05 * exact[k]))
     assert close >= 0.95 * len(exact)
     assert all(abs(got[k] - exact[k]) <= math.ceil(0.15 * exact[k]) for k in exact)
+
+
+def check_top(rows, exact, n, k=10):
+    """The listed groups and counts keep within 0.001 of all rows, and none that is clearly frequent is missing."""
+    counts = sorted(exact.values(), reverse=True)
+    least = counts[k - 1] if len(counts) >= k else 0
+    assert [r["rank"] for r in rows] == list(range(1, len(rows) + 1)) and len(rows) <= k
+    assert [r["est_count"] for r in rows] == sorted((r["est_count"] for r in rows), reverse=True)
+    listed = {r["locality_name"]: r["est_count"] for r in rows}
+    assert len(listed) == len(rows)
+    assert all(abs(c - exact[name]) <= 0.001 * n and exact[name] >= least - 0.002 * n for name, c in listed.items())
+    assert {name for name, c in exact.items() if c > least + 0.002 * n} <= set(listed)
+
+
+def test_top_localities(spark, data_root):
+    for folder in ("sf0.01", "odd"):
+        exact = {r["locality_name"]: r["count"] for r in jobs.count_by_locality(spark, f"{data_root}/{folder}").collect()}
+        check_top(jobs.approx_top_localities(spark, f"{data_root}/{folder}").collect(), exact, sum(exact.values()))
+
+
+def test_top_groups_among_millions_of_names(spark):
+    n = 3_000_000
+    name = F.when(F.col("id") % 10 == 0, F.concat(F.lit("town "), F.floor(F.sqrt(F.col("id") % 900)))).when(F.col("id") % 50 != 1, F.concat(F.lit("="), "id"))
+    rows = spark.range(n).select(name.alias("locality_name"))
+    frequent = {r[0]: r[1] for r in rows.groupBy("locality_name").count().filter("count > 1").collect()}
+    assert frequent[None] == n // 50
+    check_top(reports.approx_top_groups(rows, "locality_name").collect(), frequent, n)
