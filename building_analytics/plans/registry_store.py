@@ -87,7 +87,8 @@ class RegistryStore:
             logged = self.spark.read.schema("delivery_id bigint, delivered_on date").parquet(self.applied_path)
             fresh = fresh.join(logged.filter(F.col("delivered_on").isin(days)).select("delivery_id"), "delivery_id", "left_anti")
         columns = [F.lit(version).alias("version"), F.lit(batch_id).cast("bigint").alias("batch_id")]
-        fresh.select("*", *columns).write.mode("append").partitionBy("delivered_on").parquet(self.applied_path)
+        # Sorted by day, so that a later merge skips the row groups of other days.
+        fresh.select("*", *columns).sortWithinPartitions("delivered_on").write.mode("append").parquet(self.applied_path)
 
     def compact(self) -> dict:
         """Fold the full version and its deltas into one new full version of the winners.
