@@ -17,7 +17,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from building_analytics.functions import parsing
-from building_analytics.operators import changes, cleaning, duplicates, matching, nearest, reports
+from building_analytics.operators import changes, cleaning, duplicates, matching, nearest, recovery, reports
+from building_analytics.operators import similar_addresses as similar
 from building_analytics.plans import full_refresh as refresh
 from building_analytics.schema import (
     DELIVERY_SCHEMA,
@@ -329,6 +330,35 @@ def same_building_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return duplicates.same_building_groups(house_records(spark, data_dir))
 
 
+def similar_addresses(spark: SparkSession, data_dir: str, max_edits: int = 2) -> DataFrame:
+    """Pairs of registry addresses that differ only by typing errors."""
+    return similar.similar_addresses(house_records(spark, data_dir), max_edits)
+
+
+def building_master(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """One consolidated record per address of the current registry, stored as a table that every run replaces."""
+    registry = changes.upsert_registry(house_records(spark, data_dir), house_deliveries(spark, data_dir))
+    root = target or tables.work_path(spark, "building_master")
+    tables.replace_table(recovery.building_master(registry), root, order_by="address_key")
+    return tables.read_table(spark, root)
+
+
+def rejected_row_recovery(spark: SparkSession, data_dir: str, stored: str | None = None, quarantine: str | None = None) -> DataFrame:
+    """Rows dropped for a missing region or full address that their other fields tell.
+
+    The stored table is replaced by the published rows with the recovered ones among them, so another run adds
+    nothing. The rows that stay rejected go to the quarantine table with the names of their missing fields.
+    """
+    root = tables.work_path(spark, "rejected_row_recovery")
+    raw = house_records(spark, data_dir)
+    filled, rejected = recovery.fill_missing_field(raw)
+    tables.replace_table(rejected, quarantine or f"{root}/quarantine", order_by=None)
+    recovered = recovery.recovered_rows(filled).checkpoint()
+    everything = cleaning.clean(raw).unionByName(recovered.drop("filled_field"))
+    tables.replace_table(cleaning.publish(everything), stored or f"{root}/stored")
+    return recovered
+
+
 # ---------------------------------------------------------------- stored table
 
 
@@ -598,6 +628,17 @@ def streaming_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     return store.read()
 
 
+def streaming_house_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keep the history of every house current from the stream of changes; return the history at the end."""
+    from building_analytics.plans.history_store import HistoryStore
+    from building_analytics.streaming.feed import upsert_stream
+
+    root = tables.work_path(spark, "streaming_house_history")
+    store = HistoryStore(spark, f"{root}/history")
+    upsert_stream(_feed_stream(spark, data_dir), store, f"{root}/checkpoint").awaitTermination()
+    return store.read()
+
+
 def streaming_windowed_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hourly change counts by change time, windows closed by a watermark."""
     from building_analytics.streaming.feed import windowed_changes

@@ -13,8 +13,8 @@ that is idempotent per micro-batch:
   unfinished batch and readers never see its partial files;
 * ``running_counts`` rewrites the complete counts as a new committed version
   of a stored table on every batch;
-* ``upsert_stream`` merges each batch into a ``RegistryStore``; the merge is
-  an idempotent per-house maximum, so a replayed batch changes nothing;
+* ``upsert_stream`` merges each batch into a ``RegistryStore`` or a ``HistoryStore``; both
+  merges are idempotent, so a replayed batch changes nothing;
 * ``windowed_changes`` counts changes per hour of change time in append mode:
   a window is written once the watermark has passed its end, and messages
   later than the watermark are dropped.
@@ -28,6 +28,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from building_analytics.functions.parsing import decade
 from building_analytics.operators.changes import published_changes
+from building_analytics.plans.history_store import HistoryStore
 from building_analytics.plans.registry_store import RegistryStore
 from building_analytics.schema import DELIVERY_SCHEMA
 from building_analytics.sources import tables
@@ -103,7 +104,7 @@ def running_counts(
 
 def upsert_stream(
     feed: DataFrame,
-    store: RegistryStore,
+    store: RegistryStore | HistoryStore,
     checkpoint: str,
     interval: str | None = None,
 ) -> StreamingQuery:
