@@ -18,6 +18,7 @@ from pyspark.sql.types import StructType
 
 from building_analytics.functions import parsing
 from building_analytics.operators import changes, cleaning, duplicates, matching, nearest, recovery, reports
+from building_analytics.operators import column_rules as rules
 from building_analytics.operators import similar_addresses as similar
 from building_analytics.plans import full_refresh as refresh
 from building_analytics.schema import (
@@ -335,6 +336,14 @@ def similar_addresses(spark: SparkSession, data_dir: str, max_edits: int = 2) ->
     return similar.similar_addresses(house_records(spark, data_dir), max_edits)
 
 
+def column_rules(spark: SparkSession, data_dir: str, max_share: float = 0.1, breakers: str | None = None) -> DataFrame:
+    """Columns that determine another column; the records that break each rule are stored as a table at ``breakers``."""
+    records = rules.distinct_records(house_records(spark, data_dir))
+    found = rules.find_rules(records, max_share)
+    tables.replace_table(rules.rule_breakers(records, found), breakers or tables.work_path(spark, "column_rules"), order_by=None)
+    return rules.rule_table(records, found)
+
+
 def building_master(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """One consolidated record per address of the current registry, stored as a table that every run replaces."""
     registry = changes.upsert_registry(house_records(spark, data_dir), house_deliveries(spark, data_dir))
