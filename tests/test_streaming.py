@@ -3,6 +3,7 @@
 import datetime as dt
 from collections import Counter
 
+import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
@@ -136,3 +137,12 @@ def test_ingest_restart_from_checkpoint(spark, sf01):
     stream.ingest_deliveries(source(), f"{root}/out", f"{root}/cp").awaitTermination()
     want = changes.published_changes(changes.dedup_deliveries(batch))
     assert rows(spark.read.parquet(f"{root}/out")) == rows(want)
+
+
+@pytest.mark.parametrize("job", ["streaming_decade_counts"])
+def test_tables_stored_as_folders_of_files(spark, sf001, job):
+    root = tables.work_path(spark, "test_stream_folders")
+    for table in ("house_deliveries", "source_files"):
+        spark.read.parquet(f"{sf001}/{table}.parquet").repartition(3).write.parquet(f"{root}/{table}.parquet")
+    got = rows(getattr(jobs, job)(spark, root))
+    assert got and got == rows(getattr(jobs, job)(spark, sf001))
