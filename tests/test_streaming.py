@@ -139,7 +139,7 @@ def test_ingest_restart_from_checkpoint(spark, sf01):
     assert rows(spark.read.parquet(f"{root}/out")) == rows(want)
 
 
-@pytest.mark.parametrize("job", ["streaming_decade_counts", "streaming_delivery_ingest", "streaming_file_ingest", "streaming_region_counts"])
+@pytest.mark.parametrize("job", ["streaming_decade_counts", "streaming_delivery_ingest", "streaming_file_ingest", "streaming_region_counts", "streaming_windowed_changes"])
 def test_tables_stored_as_folders_of_files(spark, sf001, job):
     root = tables.work_path(spark, "test_stream_folders")
     for table in ("house_deliveries", "source_files"):
