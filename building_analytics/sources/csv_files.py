@@ -21,7 +21,6 @@ text; typing is the job of cleaning.
 
 from __future__ import annotations
 
-import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -70,10 +69,11 @@ def decode_utf16(content: Column, declared: Column | None = None) -> Column:
     return _decoded(body, charset)
 
 
-@F.pandas_udf(T.StringType())
-def _decoded(content: pd.Series, charset: pd.Series) -> pd.Series:
-    """Text of each file."""
-    return pd.Series([None if c is None else bytes(c).decode(name, errors="replace") for c, name in zip(content, charset)], dtype=object)
+# Arrow batches hold thousands of rows whatever their size, too many whole files for a worker's memory; plain rows come in small groups.
+@F.udf(T.StringType(), useArrow=False)
+def _decoded(content: bytes | None, charset: str) -> str | None:
+    """Text of a file."""
+    return None if content is None else bytes(content).decode(charset, errors="replace")
 
 
 def split_records(text: Column) -> Column:

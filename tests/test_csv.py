@@ -258,3 +258,11 @@ def test_one_file_reads_alike_wherever_it_is_cut(spark, tmp_path, size):
             for k, v in before.items():
                 spark.conf.set(k, v)
         assert got == python_rows(text, columns)
+
+
+def test_whole_files_are_not_decoded_by_the_thousand(spark):
+    """An Arrow batch would bring all files of a task into the memory of its Python worker."""
+    files = spark.createDataFrame([(1, "UTF-16", "house_id\r\n7\r\n".encode("utf-16"))], "file_id int, encoding string, content binary")
+    scanned = csv_files.scan_registry_files(files)
+    assert "ArrowEvalPython" not in scanned._jdf.queryExecution().executedPlan().toString()
+    assert [r["house_id"] for r in scanned.collect()] == ["7"]
