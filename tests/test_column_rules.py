@@ -68,3 +68,16 @@ def test_job(spark, odd):
     got = {tuple(r) for r in jobs.column_rules(spark, odd, breakers=target).collect()}
     assert got == plain(rows, 0.1)
     assert tables.read_table(spark, target).count() == sum(r[3] for r in got)
+
+
+def test_hopeless_rules_are_given_up_early(spark, monkeypatch):
+    rng = random.Random(5)
+    rows = [(str(i), *[str(rng.randrange(40)) for _ in REGISTRY_COLUMNS[1:]]) for i in range(1000)]
+    records = column_rules.distinct_records(spark.createDataFrame(rows, RAW_SCHEMA))
+    counted, facts = [], column_rules._facts
+    monkeypatch.setattr(column_rules, "_facts", lambda records, rules: counted.append(len(rules)) or facts(records, rules))
+    rules = [((1,), 2), ((3,), 4), ((5,), 6)]
+    assert not column_rules._holding(records, rules, 0.1)
+    assert counted == [3]
+    assert column_rules._holding(records, [*rules, ((1,), 1)], 0.1) == {((1,), 1): (1000, 0)}
+    assert counted == [3, 4, 1]
