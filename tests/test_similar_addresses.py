@@ -6,8 +6,10 @@ import unicodedata
 from collections import Counter
 from itertools import combinations
 
+import pyarrow as pa
 import pytest
 
+from building_analytics.operators import similar_addresses as similar
 from building_analytics.operators.similar_addresses import similar_addresses
 from building_analytics.plans import jobs
 
@@ -71,3 +73,22 @@ def test_job(spark, odd):
 
 def test_empty_registry(spark):
     assert similar_addresses(spark.createDataFrame([], "full_address string")).count() == 0
+
+
+def test_fingerprints_are_not_sent(spark):
+    registry = spark.createDataFrame([("ул. Мира, д. 1",)], "full_address string")
+    plan = similar_addresses(registry)._jdf.queryExecution().executedPlan().toString()
+    assert "Generate" not in plan and "Join" not in plan
+
+
+def test_blocks_hold_whole_groups(monkeypatch):
+    keys = [(f"ул.{street}а{'б' * (i % 3)},д.{group}", 1, group) for group in range(9) for i in range(group + 1) for street in (f"мира{'вгдежзиклм'[i]}", "лесная")]
+    keys = sorted(set(keys), key=lambda k: k[2])
+    table = pa.table({c: [k[i] for k in keys] for i, c in enumerate(("key", "rows", "group"))})
+    pairs = lambda rows: [(r["key_1"], r["key_2"]) for b in similar._candidates(table.to_batches(rows), 2) for r in b.to_pylist()]
+    want = {frozenset(p) for p in pairs(1000)}
+    monkeypatch.setattr(similar, "BLOCK_ROWS", 5)
+    monkeypatch.setattr(similar, "SLICE_ROWS", 3)
+    for rows in (1, 4, 7, 1000):
+        got = pairs(rows)
+        assert want and {frozenset(p) for p in got} == want and len(got) == len(want)
